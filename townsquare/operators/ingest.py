@@ -38,8 +38,9 @@ def _any(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions, F.lit(False))
 
 
-def inbound_problem(topic: Column = F.col("topic")) -> Column:
+def inbound_problem() -> Column:
     """Reason an inbound row cannot be decoded as its topic's wire record; null when it can."""
+    topic = F.col("topic")
     per_entity = []
     for e in ENTITIES:
         record = F.col(INBOUND_COLUMN[e.name])
@@ -57,8 +58,9 @@ def inbound_problem(topic: Column = F.col("topic")) -> Column:
     return F.when(~known | topic.isNull(), F.lit(UNKNOWN_TOPIC)).otherwise(F.coalesce(*per_entity))
 
 
-def inbound_key(topic: Column = F.col("topic")) -> Column:
+def inbound_key() -> Column:
     """The record key of an inbound row (email for users, else id), null when there is none."""
+    topic = F.col("topic")
     return F.coalesce(
         *[F.when(topic == e.name, F.col(INBOUND_COLUMN[e.name])[e.wire_key]) for e in ENTITIES]
     )
