@@ -59,29 +59,26 @@ def field_problem(parsed: Column, name: str, integer_ok: bool = False) -> Column
 
 
 def first_problem(
-    body: Column, fields: Sequence[str], integer_ok: Sequence[str] = ()
+    body: Column, parsed: Column, fields: Sequence[str], integer_ok: Sequence[str] = ()
 ) -> tuple[Column, Column]:
-    """(reason, field) of the first failure of a body, both null when the body is accepted."""
-    parsed = parse(body)
+    """(reason, field) of the first failure of a body, both null when the body is accepted.
+
+    ``parsed`` is ``parse(body)``, computed once by the caller.
+    """
     problems = [(name, field_problem(parsed, name, name in integer_ok)) for name in fields]
-    field_reason = F.coalesce(*[p for _, p in problems]) if problems else F.lit(None).cast("string")
-    field_name = (
-        F.coalesce(*[F.when(p.isNotNull(), F.lit(name)) for name, p in problems])
-        if problems
-        else F.lit(None).cast("string")
-    )
+    field_reason = F.coalesce(*[p for _, p in problems])
+    field_name = F.coalesce(*[F.when(p.isNotNull(), F.lit(name)) for name, p in problems])
     obj = is_object(body, parsed)
     reason = F.when(~obj, F.lit(MALFORMED)).otherwise(field_reason)
     field = F.when(obj, field_name)
     return reason, field
 
 
-def string_field(body: Column, name: str, integer_ok: bool = False) -> Column:
+def string_field(parsed: Column, name: str, integer_ok: bool = False) -> Column:
     """A field's value as text: a JSON string as decoded, a JSON integer in plain decimal."""
-    parsed = parse(body)
-    text = F.try_variant_get(parsed, f"$.{name}", "string")
-    if not integer_ok:
-        return F.when(F.schema_of_variant(_field(parsed, name)) == "STRING", text)
     kind = F.schema_of_variant(_field(parsed, name))
+    text = F.when(kind == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))
+    if not integer_ok:
+        return text
     number = F.try_variant_get(parsed, f"$.{name}", "bigint").cast("string")
-    return F.when(kind == "STRING", text).when(kind.isin(*INTEGER_TYPES), number)
+    return F.when(kind.isin(*INTEGER_TYPES), number).otherwise(text)

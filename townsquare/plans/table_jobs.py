@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from townsquare.entities import LIKE, LOCATION, MESSAGE, POST, USER, Entity, entity as entity_named
 from townsquare.operators.project import to_response
-from townsquare.sources import fs, tables
+from townsquare.sources import avro, fs, tables
 from townsquare.sources.files import write_parquet
 from townsquare.functions.time import utc_date
 
@@ -127,3 +127,14 @@ ARCHIVE_SNAPSHOT_SQL = (
     "SELECT id, creation_time, author, city, country, CAST(creation_time AT TIME ZONE 'UTC' AS DATE) AS event_date "
     "FROM live_locations"
 )
+
+
+def avro_event_export(spark: SparkSession, root: str, entity: str = "like", out: str | None = None) -> DataFrame:
+    """Write a live table as Avro wire records and return the files read back.
+
+    Rows with a null value cannot be wire records; they are left out and their number is logged.
+    """
+    e = entity_named(entity)
+    out = out or fs.run_folder(spark, f"avro-{e.plural}")
+    avro.export_stored(tables.read_live(spark, root, e), e, out)
+    return avro.read_wire(spark, out, e)
