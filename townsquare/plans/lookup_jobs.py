@@ -63,7 +63,7 @@ def serve_lookups(spark: SparkSession, root: str) -> DataFrame:
 
 def _param_sql(name: str) -> str:
     """URL-decoded value of the first ``name=`` parameter of ``query`` (``+`` read as a space)."""
-    raw = f"list_filter(string_split(query, '&'), x -> starts_with(x, '{name}='))[1]"
+    raw = f"list_filter(string_split(query, '&'), lambda x: starts_with(x, '{name}='))[1]"
     return f"url_decode(replace(substr({raw}, {len(name) + 2}), '+', '%20'))"
 
 
