@@ -26,7 +26,7 @@ def live_purge(spark: SparkSession, root: str, entity: str = "post") -> DataFram
     e = entity_named(entity)
     if e.retain_live:
         raise ValueError("users are never purged from the live tier")
-    store = runs.seeded_store(spark, root, f"purge-{e.plural}", tiers=(tables.LIVE, tables.ARCHIVE), entities=(e,))
+    store = runs.store_over(spark, root, f"purge-{e.plural}")
     roll.purge(store, e)
     return store.read_live(e)
 
@@ -34,14 +34,14 @@ def live_purge(spark: SparkSession, root: str, entity: str = "post") -> DataFram
 def archive_rollover(spark: SparkSession, root: str, entity: str = "post") -> DataFrame:
     """Roll one entity's live table into its archive; return the archive after the run."""
     e = entity_named(entity)
-    store = runs.seeded_store(spark, root, f"rollover-{e.plural}", tiers=(tables.LIVE, tables.ARCHIVE), entities=(e,))
+    store = runs.store_over(spark, root, f"rollover-{e.plural}")
     roll.rollover(store, e)
     return store.read_archive(e)
 
 
 def archive_all(spark: SparkSession, root: str) -> DataFrame:
     """Roll all five entities into the archive; return ``(entity, tier, rows)`` after the run."""
-    store = runs.seeded_store(spark, root, "archive-all", tiers=(tables.LIVE, tables.ARCHIVE))
+    store = runs.store_over(spark, root, "archive-all")
     return roll.rollover_all(store)
 
 
@@ -50,7 +50,7 @@ def ingest_and_roll(spark: SparkSession, root: str) -> DataFrame:
 
     Returns ``(entity, tier, rows)`` at the end of the cycle.
     """
-    store = runs.seeded_store(spark, root, "ingest-and-roll", tiers=(tables.LIVE, tables.ARCHIVE))
+    store = runs.store_over(spark, root, "ingest-and-roll")
     runs.ingest(store, tables.read_inbound(spark, root))
     return roll.rollover_all(store, ENTITIES)
 

@@ -191,10 +191,9 @@ def read_rejects(store: TierStore, ledger_name: str = "ingest_status") -> DataFr
     return Ledger(store, ledger_name).read("rejects", REJECT_SCHEMA)
 
 
-def seeded_store(spark: SparkSession, root: str, label: str, tiers=("live",), entities=ENTITIES) -> TierStore:
-    """A new store in a run folder, holding a copy of the given tiers of ``root``'s tables."""
-    store = TierStore(spark, fs.run_folder(spark, label))
-    return store.seed(root, entities=entities, tiers=tiers)
+def store_over(spark: SparkSession, root: str, label: str) -> TierStore:
+    """A new store in a run folder whose starting state is the tables under ``root`` (read only)."""
+    return TierStore(spark, fs.run_folder(spark, label), base=root)
 
 
 def stored_rows(store: TierStore, entity: Entity, ledger_name: str = "ingest_status") -> DataFrame:

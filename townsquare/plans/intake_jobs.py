@@ -69,7 +69,7 @@ def request_to_live(spark: SparkSession, root: str) -> DataFrame:
     One row per accepted request: ``(request_id, topic, key, stored)``; the key is the email for
     users, else the new id. Earlier requests (smaller request id) win a key.
     """
-    store = ingest_runs.seeded_store(spark, root, "request-to-live")
+    store = ingest_runs.store_over(spark, root, "request-to-live")
     runs.intake(store, tables.read_requests(spark, root))
     status = ingest_runs.ingest(store, runs.events_as_inbound(store), ledger_name="request_ingest")
     return status.select(F.col("arrival_seq").alias("request_id"), "topic", "key", "stored")

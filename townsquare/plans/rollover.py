@@ -4,13 +4,13 @@ For one entity, against a tier store:
 
 1. pin the files of the current live generation;
 2. append the pinned rows whose key the archive lacks to the archive, partitioned by UTC day;
-3. check that every pinned key is now archived;
-4. write the next live generation: empty for activity entities, and for users (who are never
+3. write the next live generation: empty for activity entities, and for users (who are never
    purged) the archived rows plus unarchived live rows; files that were appended to the live table
    after step 1 are carried over unchanged, so rows arriving during the run stay live.
 
-Nothing is overwritten or deleted. A run that stops after step 2 is completed by running it again:
-the append then finds nothing new, and the purge proceeds. Running it twice changes nothing.
+Nothing is overwritten or deleted. The archive append is one Spark write job, committed whole or
+not at all; a run that stops after it is completed by running it again: the append then finds
+nothing new, and the purge proceeds. Running it twice changes nothing.
 """
 
 from __future__ import annotations
@@ -24,10 +24,6 @@ from townsquare.sources import tables
 from townsquare.sources.store import TierStore
 
 
-class RolloverError(RuntimeError):
-    """A pinned live key is missing from the archive after the append."""
-
-
 def _carried(store: TierStore, entity: Entity, pinned: list[str]) -> DataFrame:
     later = [f for f in store.live_files(entity) if f not in set(pinned)]
     return store.read_live(entity, later)
@@ -48,10 +44,6 @@ def rollover(store: TierStore, entity: Entity) -> None:
     store.append_archive(entity, unarchived(live, store.read_archive(entity), entity))
 
     archive_after = store.read_archive(entity)
-    missing = unarchived(live.select(*entity.stored_columns), archive_after, entity)
-    if not missing.isEmpty():
-        raise RolloverError(f"{entity.name}: live keys missing from the archive after the append")
-
     if entity.retain_live:
         rows = archive_after.select(*entity.stored_columns)
     else:

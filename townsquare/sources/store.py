@@ -10,6 +10,11 @@ and then commits it with a marker file; readers always use the newest committed
 crash mid-rewrite leaves the previous generation in force. Old generations stay on storage until
 an operator removes them.
 
+A store may sit on top of a read-only **base** folder of tables (for example a snapshot handed
+over by another system). The base archive is part of the archive; the base live table is part of
+the live table until the store writes a complete live generation of its own, and appends made
+before that go to a generation that extends the base. Nothing is ever written to the base.
+
 Appends and rewrites of one table must come from one writer at a time (the ingest stream and the
 rollover run one after the other), as a plain Parquet folder has no transactions.
 """
@@ -19,18 +24,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townsquare.entities import ENTITIES, Entity
+from townsquare.entities import Entity
 from townsquare.functions.time import utc_date
 from townsquare.sources import fs, tables
 from townsquare.sources.files import write_parquet
 
+# Marks a live generation that holds only additions to the base live table.
+EXTENDS_BASE = "_EXTENDS_BASE"
+
 
 class TierStore:
-    """Live and archive tables of all entities under one root folder."""
+    """Live and archive tables of all entities under one root folder, over an optional base."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else None
 
     # -- locations -------------------------------------------------------------------------
     def live_location(self, entity: Entity) -> str:
@@ -42,21 +51,36 @@ class TierStore:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _base_files(self, tier: str, entity: Entity) -> list[str]:
+        if self.base is None:
+            return []
+        path = tables.resolve(self.spark, tables.table_location(self.base, tier, entity))
+        if path is None:
+            return []
+        return fs.data_files(self.spark, path) if fs.is_dir(self.spark, path) else [path]
+
     # -- reads -----------------------------------------------------------------------------
     def live_generation(self, entity: Entity) -> str | None:
         return tables.current_generation(self.spark, self.live_location(entity))
 
     def live_files(self, entity: Entity) -> list[str]:
-        """Data files of the current live generation: a snapshot later appends do not change."""
+        """Data files of the live table now: a snapshot that later appends do not change."""
         generation = self.live_generation(entity)
-        return fs.data_files(self.spark, generation) if generation else []
+        own = fs.data_files(self.spark, generation) if generation else []
+        if generation is None or fs.exists(self.spark, f"{generation}/{EXTENDS_BASE}"):
+            return self._base_files(tables.LIVE, entity) + own
+        return own
 
     def read_live(self, entity: Entity, files: list[str] | None = None) -> DataFrame:
         """The live table, or exactly the given snapshot of its files."""
         return tables.read_files(self.spark, self.live_files(entity) if files is None else files, entity.stored)
 
     def read_archive(self, entity: Entity) -> DataFrame:
-        return tables.read_parquet(self.spark, self.archive_location(entity), entity.archive_schema)
+        own = tables.read_parquet(self.spark, self.archive_location(entity), entity.archive_schema)
+        base = self._base_files(tables.ARCHIVE, entity)
+        if not base:
+            return own
+        return tables.read_files(self.spark, base, entity.archive_schema).unionByName(own)
 
     # -- writes ----------------------------------------------------------------------------
     def _new_generation(self, entity: Entity) -> str:
@@ -68,42 +92,40 @@ class TierStore:
         ]
         return f"{location}/{tables.GENERATION_PREFIX}{(max(numbers) + 1) if numbers else 0:05d}"
 
-    def replace_live(self, entity: Entity, rows: DataFrame) -> str:
-        """Write ``rows`` as a new live generation and make it current once complete."""
+    def _write_generation(self, entity: Entity, rows: DataFrame, extends_base: bool) -> str:
         target = self._new_generation(entity)
         write_parquet(rows.select(*entity.stored_columns), target, mode="errorifexists")
+        if extends_base:
+            fs.touch(self.spark, f"{target}/{EXTENDS_BASE}")
         fs.touch(self.spark, f"{target}/{tables.GENERATION_COMMITTED}")
         return target
 
+    def replace_live(self, entity: Entity, rows: DataFrame) -> str:
+        """Write ``rows`` as the complete new live table and make it current once written."""
+        return self._write_generation(entity, rows, extends_base=False)
+
     def append_live(self, entity: Entity, rows: DataFrame) -> None:
-        """Append rows to the current live generation (starting the first one if needed)."""
+        """Append rows to the live table."""
         generation = self.live_generation(entity)
         if generation is None:
-            self.replace_live(entity, rows)
+            self._write_generation(entity, rows, extends_base=True)
             return
         write_parquet(rows.select(*entity.stored_columns), generation, mode="append")
 
     def append_archive(self, entity: Entity, rows: DataFrame) -> None:
-        """Append stored rows to the archive, partitioned by the UTC date of their creation time."""
+        """Append stored rows to the archive, partitioned by the UTC date of their creation time.
+
+        Rows are clustered by day before the write, so each task writes few day folders.
+        """
         dated = rows.select(*entity.stored_columns).withColumn("event_date", utc_date(F.col("creation_time")))
-        write_parquet(dated, self.archive_location(entity), mode="append", partition_by=("event_date",))
-
-    # -- provisioning ------------------------------------------------------------------------
-    def seed(
-        self,
-        source_root: str,
-        entities: tuple[Entity, ...] = ENTITIES,
-        tiers: tuple[str, ...] = (tables.LIVE, tables.ARCHIVE),
-    ) -> "TierStore":
-        """Copy the live and/or archive tables found under ``source_root`` into this store."""
-        for entity in entities:
-            if tables.LIVE in tiers:
-                self.replace_live(entity, tables.read_live(self.spark, source_root, entity))
-            if tables.ARCHIVE in tiers:
-                archive = tables.read_archive(self.spark, source_root, entity)
-                write_parquet(archive, self.archive_location(entity), mode="append", partition_by=("event_date",))
-        return self
-
-
-def open_store(spark: SparkSession, root: str) -> TierStore:
-    return TierStore(spark, root)
+        write_parquet(
+            dated.sortWithinPartitions("event_date"),
+            self.archive_location(entity),
+            mode="append",
+            partition_by=("event_date",),
+        )
+
+
+def over(spark: SparkSession, base: str, root: str) -> TierStore:
+    """A new store in ``root`` that reads the tables of ``base`` as its starting state."""
+    return TierStore(spark, root, base=base)

@@ -117,7 +117,7 @@ def stream_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | N
 
     One row per inbound row: ``(arrival_seq, topic, key, stored, confirmed)``.
     """
-    store = ingest_runs.seeded_store(spark, root, "stream-ingest")
+    store = ingest_runs.store_over(spark, root, "stream-ingest")
     location = f"{root.rstrip('/')}/inbound_events"
     start_ingest(store, location, store.folder("checkpoints/ingest"), max_files_per_trigger).awaitTermination()
     status = ingest_runs.Ledger(store, "ingest_status").read("status", ingest_runs.STATUS_SCHEMA)
