@@ -30,7 +30,7 @@ def test_stream_ingest_in_many_batches_equals_batch_ingest(spark, sf001, scratch
     query = stream_jobs.start_ingest(store, f"{scratch}/topic/inbound_events", f"{scratch}/ckpt", max_files_per_trigger=1)
     query.awaitTermination()
     assert query.lastProgress is not None
-    streamed = runs.Ledger(store, "ingest_status").read("status", runs.STATUS_SCHEMA)
+    streamed = runs.read_status(store)
     batch_store = TierStore(spark, f"{scratch}/batch", base=sf001)
     batched = runs.ingest(batch_store, inbound)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batched.collect()))
@@ -46,7 +46,7 @@ def test_stream_resumes_from_its_checkpoint(spark, sf001, scratch):
     stream_jobs.start_ingest(store, topic, f"{scratch}/ckpt").awaitTermination()
     write_parquet(inbound.where(F.col("arrival_seq") >= 60000).coalesce(1), topic, mode="append")
     stream_jobs.start_ingest(store, topic, f"{scratch}/ckpt").awaitTermination()
-    streamed = runs.Ledger(store, "ingest_status").read("status", runs.STATUS_SCHEMA)
+    streamed = runs.read_status(store)
     assert streamed.count() == inbound.count()
     assert streamed.select("arrival_seq").distinct().count() == inbound.count()
     batched = runs.ingest(TierStore(spark, f"{scratch}/batch", base=sf001), inbound)
@@ -58,7 +58,7 @@ def test_stream_intake_equals_batch_intake(spark, sf001, scratch):
     split_by(requests, "request_id", 3, f"{scratch}/log/api_requests")
     store = TierStore(spark, f"{scratch}/store")
     stream_jobs.start_intake(store, f"{scratch}/log/api_requests", f"{scratch}/ckpt", max_files_per_trigger=1).awaitTermination()
-    streamed = intake_runs.Ledger(store, intake_runs.INTAKE_LEDGER).read("status", intake_runs.STATUS_SCHEMA)
+    streamed = intake_runs.read_status(store)
     batched = intake_runs.intake(TierStore(spark, f"{scratch}/batch"), requests)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batched.collect()))
 

@@ -175,9 +175,15 @@ def new_rows_of(summary: DataFrame, entity: Entity, order: str) -> DataFrame:
     )
 
 
-def status_of(candidates: DataFrame, summary: DataFrame, entity: Entity, order: str) -> DataFrame:
+def status_of(
+    candidates: DataFrame, summary: DataFrame, entity: Entity, order: str, with_values: bool = False
+) -> DataFrame:
     """Per candidate: ``stored`` (it is the stored first arrival) and ``confirmed`` (it equals the
-    final live row of its key on every stored column; a null equals nothing)."""
+    final live row of its key on every stored column; a null equals nothing).
+
+    With ``with_values`` the candidate's stored columns are kept too, so the rows to store can be
+    read straight from the status of the stored candidates.
+    """
     k = entity.key
     values = [c for c in entity.stored_columns if c != k]
     joined = candidates.join(summary, k, "left")
@@ -189,19 +195,24 @@ def status_of(candidates: DataFrame, summary: DataFrame, entity: Entity, order:
         F.coalesce(F.col("_store") & (F.col(order) == F.col("_first_seq")), F.lit(False)).alias("stored"),
         F.coalesce(equal, F.lit(False)).alias("confirmed"),
         "record",
+        F.lit(None).cast("string").alias("reason"),
+        *(entity.stored_columns if with_values else []),
     )
 
 
-def ingest_entity(wire: DataFrame, live_before: DataFrame, entity: Entity, order: str = "arrival_seq"):
+def ingest_entity(
+    wire: DataFrame, live_before: DataFrame, entity: Entity, order: str = "arrival_seq", with_values: bool = False
+):
     """Plan insert-if-absent and verification for one entity's wire records.
 
     Returns ``(new_rows, status)``: the stored-shape rows to append (with ``order``), and one row
-    per record with ``order``, ``topic``, ``key``, ``stored``, ``confirmed`` and its wire JSON
-    ``record``.
+    per record with ``order``, ``topic``, ``key``, ``stored``, ``confirmed``, its wire JSON
+    ``record`` and a null ``reason`` (plus its stored columns with ``with_values``).
     """
     candidates = wire_to_stored(wire.withColumn("record", wire_json(entity)), entity, keep=(order, "topic", "record"))
     summary = key_summary(candidates.drop("topic", "record"), live_before, entity, order)
-    return new_rows_of(summary, entity, order), status_of(candidates, summary, entity, order)
+    status = status_of(candidates, summary, entity, order, with_values)
+    return new_rows_of(summary, entity, order), status
 
 
 def rejected_status(inbound: DataFrame) -> DataFrame:
@@ -216,6 +227,7 @@ def rejected_status(inbound: DataFrame) -> DataFrame:
             F.lit(False).alias("stored"),
             F.lit(False).alias("confirmed"),
             F.lit(None).cast("string").alias("record"),
+            "reason",
         )
     )
 

@@ -4,8 +4,9 @@ An ingest run processes the inbound rows the store has not processed yet, exactl
 
 1. the **ledger** (``ingest_status/``) holds the status row of every inbound row already
    processed; rows whose ``arrival_seq`` is in it are skipped, like a consumer's saved offset;
-2. the pending rows are decided against a pinned snapshot of each live table, and the status rows
-   and the rows to store are written to a new run folder, which is then committed with a marker;
+2. the pending rows are decided against a pinned snapshot of each live table, and the decisions
+   (status, reject reason and stored columns of every row) are written once to a new run folder,
+   which is then committed with a marker;
 3. the committed rows to store are appended to the live tables (an anti join against live makes
    the append idempotent) and the run is marked applied;
 4. the run folder also holds the run's confirmations (``confirmations/topic=<topic>/``) and
@@ -29,6 +30,7 @@ from townsquare.entities import ENTITIES, Entity
 from townsquare.operators import ingest as ops
 from townsquare.sources import fs
 from townsquare.sources.files import write_parquet
+from townsquare.plans.parallel import run_all
 from townsquare.sources.store import TierStore
 
 RUN_COMMITTED = "_RUN_COMMITTED"
@@ -94,42 +96,76 @@ def _stored_schema(entity: Entity, order: str) -> T.StructType:
     return T.StructType([T.StructField(order, T.LongType(), True)] + list(entity.stored.fields))
 
 
-def apply_run(store: TierStore, ledger: Ledger, run: str, order: str, entities=ENTITIES) -> None:
-    """Append a committed run's rows to the live tables, skipping keys live already holds."""
-    spark = store.spark
-    for e in entities:
-        staged = f"{run}/new_{e.plural}"
-        if not fs.exists(spark, staged):
-            continue
-        rows = spark.read.schema(_stored_schema(e, order)).parquet(staged)
+def _decided_schema() -> T.StructType:
+    """Status columns, the reject reason, and every entity's stored columns (null where n/a)."""
+    fields = list(STATUS_SCHEMA.fields) + [T.StructField("reason", T.StringType(), True)]
+    seen = {f.name for f in fields}
+    for e in ENTITIES:
+        for f in e.stored.fields:
+            if f.name not in seen:
+                fields.append(f)
+                seen.add(f.name)
+    return T.StructType(fields)
+
+
+DECIDED_SCHEMA = _decided_schema()
+
+
+def read_decided(ledger: Ledger) -> DataFrame:
+    """Every decided inbound row of the committed runs."""
+    return ledger.read("decided", DECIDED_SCHEMA)
+
+
+def read_status(store: TierStore, ledger_name: str = "ingest_status") -> DataFrame:
+    """``(arrival_seq, topic, key, stored, confirmed, record)`` of every processed inbound row."""
+    return read_decided(Ledger(store, ledger_name)).select(*STATUS_SCHEMA.fieldNames())
+
+
+def _stored_in(decided: DataFrame, entity: Entity) -> DataFrame:
+    return decided.where((F.col("topic") == entity.name) & F.col("stored")).select(
+        "arrival_seq", *entity.stored_columns
+    )
+
+
+def apply_run(store: TierStore, ledger: Ledger, run: str, entities=ENTITIES) -> None:
+    """Append a committed run's stored rows to the live tables, skipping keys live already holds."""
+    decided = store.spark.read.schema(DECIDED_SCHEMA).parquet(f"{run}/decided")
+
+    def append(e: Entity) -> None:
+        rows = _stored_in(decided, e)
         live_keys = ops.restrict_to_keys(store.read_live(e).select(e.key), rows, e.key)
         fresh = rows.join(live_keys, e.key, "left_anti")
         store.append_live(e, fresh.select(*e.stored_columns))
+
+    run_all([lambda e=e: append(e) for e in entities])
     ledger.mark_applied(run)
 
 
-def recover(store: TierStore, ledger: Ledger, order: str) -> None:
+def recover(store: TierStore, ledger: Ledger) -> None:
     """Finish every committed run whose rows were not yet appended to live."""
     for run in ledger.unapplied():
-        apply_run(store, ledger, run, order)
+        apply_run(store, ledger, run)
 
 
 def decide(
-    inbound: DataFrame, live: Callable[[Entity], DataFrame], entities=ENTITIES
+    inbound: DataFrame, live: Callable[[Entity], DataFrame], entities=ENTITIES, with_values: bool = False
 ) -> tuple[DataFrame, dict[Entity, DataFrame]]:
     """Status rows and rows to store for inbound rows, against each entity's live table before them.
 
     ``live`` gives the live table of an entity; it must be a fixed snapshot (a table that does
-    not change while the returned plans are evaluated).
+    not change while the returned plans are evaluated). Rejected rows carry their ``reason``.
     """
     statuses = []
     new_rows = {}
     for e in entities:
-        rows, status = ops.ingest_entity(ops.records(inbound, e), live(e), e)
+        rows, status = ops.ingest_entity(ops.records(inbound, e), live(e), e, with_values=with_values)
         statuses.append(status)
         new_rows[e] = rows
     statuses.append(ops.rejected_status(inbound))
-    return _union(statuses), new_rows
+    out = statuses[0]
+    for s in statuses[1:]:
+        out = out.unionByName(s, allowMissingColumns=True)
+    return out, new_rows
 
 
 def ingest(
@@ -138,30 +174,44 @@ def ingest(
     """Ingest every inbound row the store has not processed yet; return the status of all of them.
 
     Output: one row per ``arrival_seq`` of ``inbound`` with ``topic``, ``key``, ``stored``,
-    ``confirmed`` and the wire ``record`` as JSON. A run's status rows, rows to store,
-    confirmations (partitioned by topic) and rejects are committed together.
+    ``confirmed`` and the wire ``record`` as JSON.
+
+    The run's decisions are computed once and written as one table (``decided``: status, reject
+    reason and the stored columns of each row); the rows to store, the confirmations (partitioned
+    by topic) and the rejects are then read from it, and all of them are committed together.
     """
     spark = store.spark
     ledger = Ledger(store, ledger_name)
-    recover(store, ledger, "arrival_seq")
+    recover(store, ledger)
 
-    done = ledger.read("status", STATUS_SCHEMA).select("arrival_seq")
+    done = read_decided(ledger).select("arrival_seq")
     pending = inbound.join(done, "arrival_seq", "left_anti")
     pinned = {e: store.live_files(e) for e in entities}
-    status, new_rows = decide(pending, lambda e: store.read_live(e, pinned[e]), entities)
+    status, _ = decide(pending, lambda e: store.read_live(e, pinned[e]), entities, with_values=True)
 
     run = ledger.new_run()
-    write_parquet(status, f"{run}/status", mode="errorifexists")
-    for e, rows in new_rows.items():
-        write_parquet(rows.select("arrival_seq", *e.stored_columns), f"{run}/new_{e.plural}", mode="errorifexists")
-    written = spark.read.schema(STATUS_SCHEMA).parquet(f"{run}/status")
-    write_parquet(ops.confirmations(written), f"{run}/confirmations", mode="errorifexists", partition_by=("topic",))
-    write_parquet(ops.rejects(pending), f"{run}/rejects", mode="errorifexists")
+    decided_columns = [
+        F.col(f.name) if f.name in status.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in DECIDED_SCHEMA.fields
+    ]
+    write_parquet(status.select(*decided_columns), f"{run}/decided", mode="errorifexists")
+    decided = spark.read.schema(DECIDED_SCHEMA).parquet(f"{run}/decided")
+    run_all(
+        [
+            lambda: write_parquet(
+                ops.confirmations(decided), f"{run}/confirmations", mode="errorifexists", partition_by=("topic",)
+            ),
+            lambda: write_parquet(
+                decided.where(F.col("reason").isNotNull()).select("arrival_seq", "topic", "reason"),
+                f"{run}/rejects",
+                mode="errorifexists",
+            ),
+        ]
+    )
     ledger.commit(run)
-    apply_run(store, ledger, run, "arrival_seq", entities)
+    apply_run(store, ledger, run, entities)
 
-    everything = ledger.read("status", STATUS_SCHEMA)
-    return everything.join(inbound.select("arrival_seq"), "arrival_seq", "left_semi")
+    return read_status(store, ledger_name).join(inbound.select("arrival_seq"), "arrival_seq", "left_semi")
 
 
 CONFIRMATION_SCHEMA = T.StructType(
@@ -198,8 +248,7 @@ def store_over(spark: SparkSession, root: str, label: str) -> TierStore:
 
 def stored_rows(store: TierStore, entity: Entity, ledger_name: str = "ingest_status") -> DataFrame:
     """Every row the committed ingest runs of a store decided to append to an entity's live table."""
-    ledger = Ledger(store, ledger_name)
-    return ledger.read(f"new_{entity.plural}", _stored_schema(entity, "arrival_seq")).select(*entity.stored_columns)
+    return _stored_in(read_decided(Ledger(store, ledger_name)), entity).select(*entity.stored_columns)
 
 
 def live_status_flags(status: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Like ingest, an intake run keeps a ledger (``intake_status/``) of the requests it processed; a
 run handles only requests not in it. Each run folder holds, committed together:
 
-* ``status/``: ``(request_id, topic, status, reason)`` of every POST request it handled;
+* ``classified/``: every POST request it handled with its status, reject reason and field, and
+  the wire fields of an accepted request;
 * ``events_<topic>/``: the accepted requests' wire events, one folder per topic;
 * ``rejects/``: ``(request_id, path, reason, field)``, the quarantine.
 
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from townsquare.entities import ENTITIES, INBOUND_COLUMN, INBOUND_SCHEMA, Entity
 from townsquare.operators import intake as ops
 from townsquare.plans.ingest import Ledger
+from townsquare.plans.parallel import run_all
 from townsquare.sources.files import write_parquet
 from townsquare.sources.store import TierStore
 
@@ -48,23 +50,85 @@ def event_schema(entity: Entity) -> T.StructType:
     return T.StructType([T.StructField("request_id", T.LongType(), True)] + list(entity.wire.fields))
 
 
+def _classified_schema() -> T.StructType:
+    """Status, reject detail and every entity's wire fields (null where n/a), one row per request."""
+    fields = [
+        T.StructField("request_id", T.LongType(), True),
+        T.StructField("path", T.StringType(), True),
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("status", T.StringType(), True),
+        T.StructField("reason", T.StringType(), True),
+        T.StructField("field", T.StringType(), True),
+    ]
+    seen = {f.name for f in fields}
+    for e in ENTITIES:
+        for f in e.wire.fields:
+            if f.name not in seen:
+                fields.append(f)
+                seen.add(f.name)
+    return T.StructType(fields)
+
+
+CLASSIFIED_SCHEMA = _classified_schema()
+
+
+def _classified_rows(classified: DataFrame) -> DataFrame:
+    """Each request's status and, for an accepted one, its wire fields."""
+    parts = []
+    for e in ENTITIES:
+        accepted = classified.where((F.col("topic") == e.name) & (F.col("status") == ops.ACCEPTED))
+        parts.append(accepted.select("request_id", "path", "topic", "status", "reason", "field", *ops.wire_columns(e)))
+    parts.append(
+        classified.where(F.col("status") != ops.ACCEPTED).select("request_id", "path", "topic", "status", "reason", "field")
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.select(*CLASSIFIED_SCHEMA.fieldNames())
+
+
 def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
-    """Run intake over the POST requests not processed yet; return the status of every POST request."""
+    """Run intake over the POST requests not processed yet; return the status of every POST request.
+
+    The classification is computed once and written as one table; the per-topic event sinks and
+    the quarantine are then written from it, side by side, and committed with it.
+    """
+    spark = store.spark
     ledger = Ledger(store, ledger_name)
-    done = ledger.read("status", STATUS_SCHEMA).select("request_id")
+    done = ledger.read("classified", CLASSIFIED_SCHEMA).select("request_id")
     pending = requests.join(done, "request_id", "left_anti")
-    classified = ops.classify(pending)
 
     run = ledger.new_run()
-    write_parquet(ops.status_rows(classified), f"{run}/status", mode="errorifexists")
-    for e in ENTITIES:
-        write_parquet(ops.events(classified, e), f"{run}/events_{e.name}", mode="errorifexists")
-    write_parquet(ops.reject_rows(classified), f"{run}/rejects", mode="errorifexists")
+    write_parquet(_classified_rows(ops.classify(pending)), f"{run}/classified", mode="errorifexists")
+    classified = spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{run}/classified")
+    writes = [
+        lambda e=e: write_parquet(
+            classified.where((F.col("topic") == e.name) & (F.col("status") == ops.ACCEPTED)).select(
+                "request_id", *e.wire_fields
+            ),
+            f"{run}/events_{e.name}",
+            mode="errorifexists",
+        )
+        for e in ENTITIES
+    ]
+    writes.append(
+        lambda: write_parquet(
+            classified.where(F.col("status") == ops.REJECTED).select("request_id", "path", "reason", "field"),
+            f"{run}/rejects",
+            mode="errorifexists",
+        )
+    )
+    run_all(writes)
     ledger.commit(run)
     ledger.mark_applied(run)
 
     posts = requests.where(F.col("method") == "POST").select("request_id")
-    return ledger.read("status", STATUS_SCHEMA).join(posts, "request_id", "left_semi")
+    return read_status(store, ledger_name).join(posts, "request_id", "left_semi")
+
+
+def read_status(store: TierStore, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
+    """``(request_id, topic, status, reason)`` of every POST request intake has processed."""
+    return Ledger(store, ledger_name).read("classified", CLASSIFIED_SCHEMA).select(*STATUS_SCHEMA.fieldNames())
 
 
 def read_events(store: TierStore, entity: Entity, ledger_name: str = INTAKE_LEDGER) -> DataFrame:

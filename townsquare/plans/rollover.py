@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from townsquare.entities import ENTITIES, Entity
 from townsquare.operators.archive import unarchived
+from townsquare.plans.parallel import run_all
 from townsquare.sources import tables
 from townsquare.sources.store import TierStore
 
@@ -52,9 +53,11 @@ def rollover(store: TierStore, entity: Entity) -> None:
 
 
 def rollover_all(store: TierStore, entities: tuple[Entity, ...] = ENTITIES) -> DataFrame:
-    """Roll every entity (users first, posts last) and return ``(entity, tier, rows)`` counts."""
-    for e in entities:
-        rollover(store, e)
+    """Roll every entity and return ``(entity, tier, rows)`` counts.
+
+    The entities' tables are independent, so their rollovers run side by side.
+    """
+    run_all([lambda e=e: rollover(store, e) for e in entities])
     return tier_sizes(store, entities)
 
 

@@ -92,7 +92,7 @@ def json_export(spark: SparkSession, root: str, out: str | None = None) -> DataF
 def snapshot(live: DataFrame, entity: Entity, archive_path: str) -> None:
     """Write every live row to an archive folder, partitioned by the UTC date of its creation time."""
     dated = live.select(*entity.stored_columns).withColumn("event_date", utc_date(F.col("creation_time")))
-    write_parquet(dated, archive_path, mode="errorifexists", partition_by=("event_date",))
+    write_parquet(dated.hint("rebalance", "event_date"), archive_path, mode="errorifexists", partition_by=("event_date",))
 
 
 def archive_snapshot(spark: SparkSession, root: str, entity: str = "location", out: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -27,11 +28,39 @@ def session_conf(spark: SparkSession, conf: dict[str, str]):
                 spark.conf.set(k, v)
 
 
+_write_lock = threading.Lock()
+_writers = 0
+_saved: dict[str, str | None] = {}
+
+
+@contextmanager
+def write_settings(spark: SparkSession):
+    """``WRITE_CONF`` while at least one write is running, also across concurrent threads."""
+    global _writers, _saved
+    with _write_lock:
+        if _writers == 0:
+            _saved = {k: spark.conf.get(k, None) for k in WRITE_CONF}
+            for k, v in WRITE_CONF.items():
+                spark.conf.set(k, v)
+        _writers += 1
+    try:
+        yield
+    finally:
+        with _write_lock:
+            _writers -= 1
+            if _writers == 0:
+                for k, v in _saved.items():
+                    if v is None:
+                        spark.conf.unset(k)
+                    else:
+                        spark.conf.set(k, v)
+
+
 def write_parquet(
     df: DataFrame, path: str, mode: str = "append", partition_by: Sequence[str] = ()
 ) -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with session_conf(df.sparkSession, WRITE_CONF):
+    with write_settings(df.sparkSession):
         writer.parquet(path)

@@ -115,11 +115,12 @@ class TierStore:
     def append_archive(self, entity: Entity, rows: DataFrame) -> None:
         """Append stored rows to the archive, partitioned by the UTC date of their creation time.
 
-        Rows are clustered by day before the write, so each task writes few day folders.
+        The rows are rebalanced by day first: adaptive execution packs small days into a few tasks
+        and splits a large day over several, so each day gets few files and no task gets too much.
         """
         dated = rows.select(*entity.stored_columns).withColumn("event_date", utc_date(F.col("creation_time")))
         write_parquet(
-            dated.sortWithinPartitions("event_date"),
+            dated.hint("rebalance", "event_date"),
             self.archive_location(entity),
             mode="append",
             partition_by=("event_date",),

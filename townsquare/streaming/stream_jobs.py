@@ -120,7 +120,7 @@ def stream_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | N
     store = ingest_runs.store_over(spark, root, "stream-ingest")
     location = f"{root.rstrip('/')}/inbound_events"
     start_ingest(store, location, store.folder("checkpoints/ingest"), max_files_per_trigger).awaitTermination()
-    status = ingest_runs.Ledger(store, "ingest_status").read("status", ingest_runs.STATUS_SCHEMA)
+    status = ingest_runs.read_status(store)
     everything = tables.read_parquet(spark, location, INBOUND_SCHEMA).select("arrival_seq")
     return ingest_runs.live_status_flags(status.join(everything, "arrival_seq", "left_semi"))
 
@@ -148,5 +148,4 @@ def stream_intake(spark: SparkSession, root: str, max_files_per_trigger: int | N
     store = TierStore(spark, fs.run_folder(spark, "stream-intake"))
     location = f"{root.rstrip('/')}/api_requests"
     start_intake(store, location, store.folder("checkpoints/intake"), max_files_per_trigger).awaitTermination()
-    status = intake_runs.Ledger(store, intake_runs.INTAKE_LEDGER).read("status", intake_runs.STATUS_SCHEMA)
-    return status
+    return intake_runs.read_status(store)
