@@ -34,40 +34,99 @@ def topic_of(path: Column) -> Column:
     return F.coalesce(*[F.when(path == e.post_path, F.lit(e.name)) for e in ENTITIES])
 
 
+def _request_fields() -> list[str]:
+    seen: list[str] = []
+    for e in ENTITIES:
+        for f in e.request_fields:
+            if f not in seen:
+                seen.append(f)
+    return seen
+
+
 def classify(requests: DataFrame) -> DataFrame:
-    """POST requests with ``topic``, ``status``, ``reason``, ``field`` and the parsed body ``_body``."""
+    """POST requests with ``topic``, ``status``, ``reason``, ``field`` and the parsed body ``_body``.
+
+    Each request field is checked once per row (``_problem_<field>``), whatever the entity, and the
+    entity's field order then picks the first failure.
+    """
     posts = requests.where(F.col("method") == "POST").select(
         "*", topic_of(F.col("path")).alias("topic"), json_body.parse(F.col("body")).alias("_body")
     )
-    body, parsed = F.col("body"), F.col("_body")
-    reasons, fields = [], []
-    for e in ENTITIES:
-        reason, field = json_body.first_problem(body, parsed, e.request_fields, INTEGER_FIELDS)
-        reasons.append(F.when(F.col("topic") == e.name, reason))
-        fields.append(F.when(F.col("topic") == e.name, field))
-    reason = F.when(F.col("topic").isNull(), F.lit(UNKNOWN_PATH)).otherwise(F.coalesce(*reasons))
-    classified = posts.withColumn("reason", reason).withColumn("field", F.coalesce(*fields))
+    parsed = F.col("_body")
+    checked = posts.select(
+        "*",
+        json_body.is_object(F.col("body"), parsed).alias("_object"),
+        *[
+            json_body.field_problem(parsed, f, f in INTEGER_FIELDS).alias(f"_problem_{f}")
+            for f in _request_fields()
+        ],
+    )
+    topic = F.col("topic")
+    first_reason = F.coalesce(
+        *[F.when(topic == e.name, F.coalesce(*[F.col(f"_problem_{f}") for f in e.request_fields])) for e in ENTITIES]
+    )
+    first_field = F.coalesce(
+        *[
+            F.when(
+                topic == e.name,
+                F.coalesce(*[F.when(F.col(f"_problem_{f}").isNotNull(), F.lit(f)) for f in e.request_fields]),
+            )
+            for e in ENTITIES
+        ]
+    )
+    reason = (
+        F.when(topic.isNull(), F.lit(UNKNOWN_PATH))
+        .when(~F.col("_object"), F.lit(json_body.MALFORMED))
+        .otherwise(first_reason)
+    )
+    field = F.when(topic.isNotNull() & F.col("_object"), first_field)
+    classified = checked.select(
+        *[c for c in posts.columns], reason.alias("reason"), field.alias("field")
+    )
     return classified.withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     )
 
 
+def wide_events(classified: DataFrame) -> DataFrame:
+    """Every classified request with the wire fields of its event (null unless accepted).
+
+    One projection serves all entities: a wire field is taken from the branch of the request's
+    entity, so the body is decoded once per field and row.
+    """
+    accepted = F.col("status") == ACCEPTED
+    topic = F.col("topic")
+    names: list[str] = []
+    for e in ENTITIES:
+        for f in e.wire_fields:
+            if f not in names:
+                names.append(f)
+    cols = []
+    for name in names:
+        branches = []
+        for e in ENTITIES:
+            if name in e.wire_fields:
+                branches.append(F.when(topic == e.name, _wire_value(e, name)))
+        cols.append(F.when(accepted, F.coalesce(*branches)).alias(name))
+    return classified.select("request_id", "path", "topic", "status", "reason", "field", *cols)
+
+
+def _wire_value(entity: Entity, name: str) -> Column:
+    """Value of one wire field of an accepted request's event."""
+    if name == "id":
+        return name_based_uuid(F.col("request_id"), millis(F.col("received_at")), F.col("path"))
+    if name == "creationTime":
+        return millis(F.col("received_at"))
+    if name == "verified":
+        return F.lit(True)
+    if name == "deleted":
+        return F.lit(False)
+    return json_body.string_field(F.col("_body"), name, name in INTEGER_FIELDS)
+
+
 def wire_columns(entity: Entity) -> list[Column]:
     """Columns of an accepted request's wire event, in wire order."""
-    parsed = F.col("_body")
-    cols = []
-    for f in entity.wire_fields:
-        if f == "id":
-            cols.append(name_based_uuid(F.col("request_id"), millis(F.col("received_at")), F.col("path")).alias(f))
-        elif f == "creationTime":
-            cols.append(millis(F.col("received_at")).alias(f))
-        elif f == "verified":
-            cols.append(F.lit(True).alias(f))
-        elif f == "deleted":
-            cols.append(F.lit(False).alias(f))
-        else:
-            cols.append(json_body.string_field(parsed, f, f in INTEGER_FIELDS).alias(f))
-    return cols
+    return [_wire_value(entity, f).alias(f) for f in entity.wire_fields]
 
 
 def events(classified: DataFrame, entity: Entity) -> DataFrame:

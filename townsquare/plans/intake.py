@@ -74,17 +74,7 @@ CLASSIFIED_SCHEMA = _classified_schema()
 
 def _classified_rows(classified: DataFrame) -> DataFrame:
     """Each request's status and, for an accepted one, its wire fields."""
-    parts = []
-    for e in ENTITIES:
-        accepted = classified.where((F.col("topic") == e.name) & (F.col("status") == ops.ACCEPTED))
-        parts.append(accepted.select("request_id", "path", "topic", "status", "reason", "field", *ops.wire_columns(e)))
-    parts.append(
-        classified.where(F.col("status") != ops.ACCEPTED).select("request_id", "path", "topic", "status", "reason", "field")
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*CLASSIFIED_SCHEMA.fieldNames())
+    return ops.wide_events(classified).select(*CLASSIFIED_SCHEMA.fieldNames())
 
 
 def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
