@@ -25,9 +25,9 @@ from townsquare.sources import tables
 from townsquare.sources.store import TierStore
 
 
-def _carried(store: TierStore, entity: Entity, pinned: list[str]) -> DataFrame:
-    later = [f for f in store.live_files(entity) if f not in set(pinned)]
-    return store.read_live(entity, later)
+def _carried_files(store: TierStore, entity: Entity, pinned: list[str]) -> list[str]:
+    known = set(pinned)
+    return [f for f in store.live_files(entity) if f not in known]
 
 
 def purge(store: TierStore, entity: Entity) -> None:
@@ -35,7 +35,8 @@ def purge(store: TierStore, entity: Entity) -> None:
     pinned = store.live_files(entity)
     live = store.read_live(entity, pinned)
     kept = unarchived(live, store.read_archive(entity), entity)
-    store.replace_live(entity, kept.unionByName(_carried(store, entity, pinned)))
+    carried = store.read_live(entity, _carried_files(store, entity, pinned))
+    store.replace_live(entity, kept.unionByName(carried))
 
 
 def rollover(store: TierStore, entity: Entity) -> None:
@@ -44,12 +45,13 @@ def rollover(store: TierStore, entity: Entity) -> None:
     live = store.read_live(entity, pinned)
     store.append_archive(entity, unarchived(live, store.read_archive(entity), entity))
 
-    archive_after = store.read_archive(entity)
+    carried = _carried_files(store, entity, pinned)
     if entity.retain_live:
-        rows = archive_after.select(*entity.stored_columns)
+        rows = store.read_archive(entity).select(*entity.stored_columns)
+        store.replace_live(entity, rows.unionByName(store.read_live(entity, carried)))
     else:
-        rows = unarchived(live, archive_after, entity)
-    store.replace_live(entity, rows.unionByName(_carried(store, entity, pinned)))
+        # Every pinned row is archived now: its key was archived already, or it was just appended.
+        store.replace_live(entity, store.read_live(entity, carried) if carried else None)
 
 
 def rollover_all(store: TierStore, entities: tuple[Entity, ...] = ENTITIES) -> DataFrame:

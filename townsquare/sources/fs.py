@@ -47,6 +47,11 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to commit a folder after it is fully written)."""
     fs, hpath = _path(spark, path)

@@ -100,8 +100,16 @@ class TierStore:
         fs.touch(self.spark, f"{target}/{tables.GENERATION_COMMITTED}")
         return target
 
-    def replace_live(self, entity: Entity, rows: DataFrame) -> str:
-        """Write ``rows`` as the complete new live table and make it current once written."""
+    def replace_live(self, entity: Entity, rows: DataFrame | None) -> str:
+        """Write ``rows`` as the complete new live table and make it current once written.
+
+        ``None`` makes the live table empty without running a job.
+        """
+        if rows is None:
+            target = self._new_generation(entity)
+            fs.mkdirs(self.spark, target)
+            fs.touch(self.spark, f"{target}/{tables.GENERATION_COMMITTED}")
+            return target
         return self._write_generation(entity, rows, extends_base=False)
 
     def append_live(self, entity: Entity, rows: DataFrame) -> None:
