@@ -88,3 +88,23 @@ def _tier_sizes_sql() -> str:
 
 
 ARCHIVE_ALL_SQL = _tier_sizes_sql()
+
+
+def _cycle_sizes_sql() -> str:
+    from townsquare.plans.ingest_jobs import insert_sql
+
+    parts = []
+    for e in ENTITIES:
+        k = e.key
+        live_after_ingest = f"(SELECT {k} FROM live_{e.plural} UNION ALL SELECT {k} FROM ({insert_sql(e)}))"
+        archive_after = (
+            f"(SELECT {k} FROM archive_{e.plural} UNION ALL "
+            f"SELECT {k} FROM {live_after_ingest} WHERE {k} NOT IN (SELECT {k} FROM archive_{e.plural}))"
+        )
+        parts.append(f"SELECT '{e.name}' AS entity, 'archive' AS tier, count(*) AS rows FROM {archive_after}")
+        live_rows = f"(SELECT count(*) FROM {archive_after})" if e.retain_live else "0"
+        parts.append(f"SELECT '{e.name}' AS entity, 'live' AS tier, CAST({live_rows} AS BIGINT) AS rows")
+    return " UNION ALL ".join(parts)
+
+
+INGEST_AND_ROLL_SQL = _cycle_sizes_sql()

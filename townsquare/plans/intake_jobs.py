@@ -73,3 +73,58 @@ def request_to_live(spark: SparkSession, root: str) -> DataFrame:
     runs.intake(store, tables.read_requests(spark, root))
     status = ingest_runs.ingest(store, runs.events_as_inbound(store), ledger_name="request_ingest")
     return status.select(F.col("arrival_seq").alias("request_id"), "topic", "key", "stored")
+
+
+# Reference SQL (DuckDB dialect) for the classification of POST requests.
+
+
+def _classification_sql() -> str:
+    from townsquare.entities import ENTITIES
+    from townsquare.operators.intake import INTEGER_FIELDS
+
+    topic = "CASE path " + " ".join(f"WHEN '{e.post_path}' THEN '{e.name}'" for e in ENTITIES) + " END"
+
+    def check(field: str) -> str:
+        allowed = "('VARCHAR', 'BIGINT', 'UBIGINT')" if field in INTEGER_FIELDS else "('VARCHAR')"
+        return (
+            f"CASE WHEN NOT json_exists(jb, '$.{field}') THEN 'missing_field' "
+            f"WHEN json_type(jb, '$.{field}') = 'NULL' THEN 'null_field' "
+            f"WHEN json_type(jb, '$.{field}') NOT IN {allowed} THEN 'wrong_type' END"
+        )
+
+    def first(e, value) -> str:
+        return "coalesce(" + ", ".join(value(f) for f in e.request_fields) + ")"
+
+    reason = "CASE " + " ".join(f"WHEN topic = '{e.name}' THEN {first(e, check)}" for e in ENTITIES) + " END"
+    field = (
+        "CASE "
+        + " ".join(
+            f"WHEN topic = '{e.name}' THEN {first(e, lambda f: f'CASE WHEN ({check(f)}) IS NOT NULL THEN {chr(39)}{f}{chr(39)} END')}"
+            for e in ENTITIES
+        )
+        + " END"
+    )
+    return f"""
+WITH v AS (
+  SELECT request_id, path, {topic} AS topic,
+         CASE WHEN coalesce(json_valid(body), false) THEN body ELSE '{{}}' END AS jb,
+         coalesce(json_valid(body), false) AS valid
+  FROM api_requests WHERE method = 'POST'
+),
+p AS (SELECT *, valid AND json_type(jb) = 'OBJECT' AS obj FROM v),
+c AS (
+  SELECT request_id, path, topic,
+         CASE WHEN NOT obj THEN 'malformed' ELSE {reason} END AS reason,
+         CASE WHEN obj THEN {field} END AS field
+  FROM p
+)
+SELECT request_id, path, topic, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason, field
+FROM c
+"""
+
+
+CLASSIFICATION_SQL = _classification_sql()
+
+INTAKE_REQUESTS_SQL = f"SELECT request_id, topic, status, reason FROM ({CLASSIFICATION_SQL})"
+
+INTAKE_REJECTS_SQL = f"SELECT request_id, path, reason, field FROM ({CLASSIFICATION_SQL}) WHERE status = 'rejected'"

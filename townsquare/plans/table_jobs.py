@@ -138,3 +138,8 @@ def avro_event_export(spark: SparkSession, root: str, entity: str = "like", out:
     out = out or fs.run_folder(spark, f"avro-{e.plural}")
     avro.export_stored(tables.read_live(spark, root, e), e, out)
     return avro.read_wire(spark, out, e)
+
+AVRO_EVENT_EXPORT_SQL = (
+    "SELECT id, author, epoch_ms(creation_time) AS creationTime, post_id AS postId FROM live_likes "
+    "WHERE id IS NOT NULL AND author IS NOT NULL AND creation_time IS NOT NULL AND post_id IS NOT NULL"
+)

@@ -149,3 +149,17 @@ def stream_intake(spark: SparkSession, root: str, max_files_per_trigger: int | N
     location = f"{root.rstrip('/')}/api_requests"
     start_intake(store, location, store.folder("checkpoints/intake"), max_files_per_trigger).awaitTermination()
     return intake_runs.read_status(store)
+
+
+# Reference SQL (DuckDB dialect) for the default parameters.
+
+EVENT_STREAM_SOURCE_SQL = (
+    "SELECT arrival_seq, post_event.id AS id, post_event.creationTime AS creationTime, "
+    "post_event.author AS author, post_event.text AS text FROM inbound_events WHERE topic = 'post'"
+)
+
+EVENT_STREAM_SINK_SQL = (
+    "SELECT post_event.id AS id, post_event.creationTime AS creationTime, post_event.author AS author, "
+    "post_event.text AS text FROM inbound_events WHERE post_event IS NOT NULL AND post_event.id IS NOT NULL "
+    "AND post_event.creationTime IS NOT NULL AND post_event.author IS NOT NULL AND post_event.text IS NOT NULL"
+)
