@@ -11,10 +11,12 @@ T0 = ts("2024-01-01 00:00:00")
 
 
 def post(key, version, t=T0):
+    """A made-up post row."""
     return (key, t, "author", f"{key} {version}")
 
 
 def user(key, version):
+    """A made-up user row."""
     return (key, T0, version, "last", "nick", True)
 
 

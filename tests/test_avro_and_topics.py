@@ -17,6 +17,7 @@ def test_export_then_import_gives_the_table_back(spark, sf001, scratch, entity):
 
 
 def test_wire_shape_of_an_export(spark, scratch):
+    # Made-up messages, one with a null author.
     messages = frame(spark, MESSAGE, [("m", ts("2024-01-05 03:04:05.678"), "a", "r", "hi"), ("n", ts("2024-01-05 03:04:05"), None, "r", "x")])
     report = avro.export_stored(messages, MESSAGE, scratch)
     wire = avro.read_wire(spark, scratch, MESSAGE)

@@ -6,6 +6,7 @@ from townsquare.operators.project import to_response
 
 
 def test_time_rendering_drops_milliseconds(spark):
+    # A made-up like.
     likes = frame(spark, LIKE, [("l1", ts("2024-01-05 03:04:05.678"), "a", "p9")])
     row = to_response(likes, LIKE).collect()[0]
     assert row.creation_time == "Fri Jan 05 03:04:05 UTC 2024"
@@ -24,6 +25,7 @@ def test_rendering_ignores_the_session_time_zone(spark):
 
 
 def test_user_response_shape(spark):
+    # Made-up users, one with a null first name.
     users = frame(spark, USER, [("e@x", ts("2024-01-01 00:00:00"), "F", "L", "n", False), ("f@x", ts("2024-01-01 00:00:00"), None, "L", "n", True)])
     out = to_response(users, USER)
     assert out.columns == ["email", "creation_time", "firstName", "lastName", "nickname", "verified"]
