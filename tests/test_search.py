@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tests.helpers import collect, frame, ts
 from townsquare.entities import MESSAGE, POST
 from townsquare.operators import search
+from townsquare.operators.archive import merge_tiers
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +116,7 @@ def test_fresh_search_prefers_archived_rows(spark, no_messages):
         POST,
         [("x", ts("2024-01-02 00:00:00"), "a", "adidas clash"), ("y", ts("2024-01-02 00:00:00"), "a", "adidas new")],
     )
-    merged = search.merge_for_search(archive, live)
+    merged = merge_tiers(archive, live, POST)
     assert ids(search.search_mentions(no_messages, merged, "adidas")) == ["y"]
 
 

@@ -113,12 +113,6 @@ def wire_json(entity: Entity) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in entity.wire_fields]))
 
 
-def first_arrivals(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """The row with the smallest ``order`` for every ``key``."""
-    firsts = rows.groupBy(key).agg(F.min(order).alias(order))
-    return rows.join(firsts, [key, order], "left_semi")
-
-
 def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str, table_key: str | None = None) -> DataFrame:
     """Rows of a (large) table whose key is among ``keys``.
 
@@ -157,15 +151,6 @@ def key_summary(candidates: DataFrame, live: DataFrame, entity: Entity, order: s
     )
 
 
-def insert_if_absent(candidates: DataFrame, live: DataFrame, entity: Entity, order: str) -> DataFrame:
-    """Stored-shape rows to append: first arrival of every key that live does not hold yet.
-
-    ``candidates`` are stored-shape rows carrying an ``order`` column (arrival sequence or request
-    id). The result keeps ``order``.
-    """
-    return new_rows_of(key_summary(candidates, live, entity, order), entity, order)
-
-
 def new_rows_of(summary: DataFrame, entity: Entity, order: str) -> DataFrame:
     """The rows to append, from a key summary."""
     k = entity.key

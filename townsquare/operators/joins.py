@@ -21,12 +21,3 @@ def broadcast_chunks(small: DataFrame, max_rows: int) -> list[DataFrame]:
     bucket = F.pmod(F.xxhash64(*small.columns), F.lit(pieces))
     tagged = small.withColumn("_piece", bucket)
     return [F.broadcast(tagged.where(F.col("_piece") == i).drop("_piece")) for i in range(pieces)]
-
-
-def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when the side is checked to hold at most ``max_rows`` rows.
-
-    Beyond that the join is left to the planner (a shuffle join, adaptive at run time).
-    """
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side

@@ -8,12 +8,13 @@ no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townsquare.entities import Entity
 from townsquare.functions.text import strip_controls
 from townsquare.functions.urls import param
+from townsquare.operators.ingest import restrict_to_keys
 
 
 def request_keys(requests: DataFrame, entity: Entity) -> DataFrame:
@@ -39,26 +40,33 @@ def requested_keys(requests: DataFrame, entity: Entity) -> DataFrame:
 def tiered_lookup(keys: DataFrame, archive: DataFrame, live: DataFrame, entity: Entity) -> DataFrame:
     """Resolve distinct ``lookup_key`` values to ``(lookup_key, tier, <stored columns>)``.
 
-    Keys that are not found are absent from the result.
+    Keys that are not found are absent from the result. One pass over the archive: the requested
+    keys are joined to it on the lower-cased key (the keys are the small, broadcast side), the
+    matches are counted per key, and only keys without exactly one match are joined to the live
+    rows that carry a requested key.
     """
     k = entity.key
     stored = entity.stored_columns
     wanted = keys.select("lookup_key").distinct().withColumn("_folded", F.lower("lookup_key"))
-    candidates = archive.select(*stored).withColumn("_folded", F.lower(F.col(k)))
-    matched = wanted.join(candidates, "_folded")
-    # The join output is already clustered by _folded, so counting per (_folded, lookup_key)
-    # needs no second shuffle; each key has at most a handful of case-twin matches.
-    per_key = Window.partitionBy("_folded", "lookup_key")
-    from_archive = (
-        matched.withColumn("_matches", F.count(F.lit(1)).over(per_key))
-        .where(F.col("_matches") == 1)
-        .select("lookup_key", F.lit("archive").alias("tier"), *stored)
+    candidates = archive.select(F.lower(F.col(k)).alias("_folded"), F.struct(*stored).alias("_row"))
+    # An inner join keeps the requested keys the build side; every key is added once more with no
+    # row, so keys without an archive match still get a (zero) count.
+    matches = wanted.join(candidates, "_folded").select("_folded", "lookup_key", "_row")
+    every_key = wanted.select("_folded", "lookup_key", F.lit(None).cast(candidates.schema["_row"].dataType).alias("_row"))
+    per_key = (
+        matches.unionByName(every_key)
+        .groupBy("_folded", "lookup_key")
+        .agg(F.count("_row").alias("_matches"), F.first("_row", ignorenulls=True).alias("_archived"))
     )
-    unresolved = wanted.select("lookup_key").join(from_archive.select("lookup_key"), "lookup_key", "left_anti")
-    from_live = unresolved.join(live.select(*stored), unresolved["lookup_key"] == live[k]).select(
-        "lookup_key", F.lit("live").alias("tier"), *stored
+    in_live = restrict_to_keys(live.select(*stored), wanted.select(F.col("lookup_key").alias(k)), k)
+    live_rows = in_live.select(F.col(k).alias("_live_key"), F.struct(*stored).alias("_live"))
+    joined = per_key.join(
+        live_rows, (F.col("_matches") != 1) & (F.col("lookup_key") == F.col("_live_key")), "left"
     )
-    return from_archive.unionByName(from_live)
+    tier = F.when(F.col("_matches") == 1, F.lit("archive")).when(F.col("_live").isNotNull(), F.lit("live"))
+    row = F.when(F.col("_matches") == 1, F.col("_archived")).otherwise(F.col("_live"))
+    found = joined.select("lookup_key", tier.alias("tier"), row.alias("_found")).where(F.col("tier").isNotNull())
+    return found.select("lookup_key", "tier", *[F.col("_found")[c].alias(c) for c in stored])
 
 
 def serve(requests: DataFrame, archive: DataFrame, live: DataFrame, entity: Entity) -> DataFrame:

@@ -122,15 +122,3 @@ def many_brands(messages: DataFrame, posts: DataFrame, brands: Sequence[str]) ->
         return matched
 
     return per_kind(messages, "message").unionByName(per_kind(posts, "post"))
-
-
-def merge_for_search(archive: DataFrame, live: DataFrame, key: str = "id") -> DataFrame:
-    """Archive rows plus live rows whose key is not archived (the archived row wins a clash).
-
-    Only the archive keys that also occur in live are needed for the clash test, so the archive's
-    key column is semi-joined to the live keys first. The live tier holds only what arrived since
-    the last rollover; while its keys fit a broadcast the archive is scanned but never shuffled.
-    """
-    archived_live_keys = archive.select(key).join(live.select(key), key, "left_semi")
-    cols = [c for c in live.columns]
-    return archive.select(*cols).unionByName(live.join(archived_live_keys, key, "left_anti").select(*cols))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townsquare.entities import MESSAGE, POST
 from townsquare.operators import search
+from townsquare.operators.archive import merge_tiers
 from townsquare.operators.serve_search import serve_searches as answer_searches
 from townsquare.sources import tables
 
@@ -83,10 +84,8 @@ def search_response(
 
 def search_brand_fresh(spark: SparkSession, root: str, brand: str = DEFAULT_BRAND) -> DataFrame:
     """Search archived and live rows together, so rows stored since the last rollover are found."""
-    messages = search.merge_for_search(
-        tables.read_archive(spark, root, MESSAGE), tables.read_live(spark, root, MESSAGE)
-    )
-    posts = search.merge_for_search(tables.read_archive(spark, root, POST), tables.read_live(spark, root, POST))
+    messages = merge_tiers(tables.read_archive(spark, root, MESSAGE), tables.read_live(spark, root, MESSAGE), MESSAGE)
+    posts = merge_tiers(tables.read_archive(spark, root, POST), tables.read_live(spark, root, POST), POST)
     return search.search_mentions(messages, posts, brand)
 
 

@@ -133,8 +133,3 @@ class TierStore:
             mode="append",
             partition_by=("event_date",),
         )
-
-
-def over(spark: SparkSession, base: str, root: str) -> TierStore:
-    """A new store in ``root`` that reads the tables of ``base`` as its starting state."""
-    return TierStore(spark, root, base=base)
