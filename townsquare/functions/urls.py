@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def raw_param(query: Column, name: str) -> Column:
     """The undecoded value of the first ``name=`` parameter of a query string, or null when absent."""
     prefix = name + "="
-    match = F.try_element_at(F.filter(F.split(query, "&"), lambda part: part.startswith(prefix)), F.lit(1))
-    return F.when(match.isNotNull(), F.substring(match, len(prefix) + 1, 1 << 30))
+    matching = F.filter(F.split(query, "&"), lambda part: part.startswith(prefix))
+    values = F.transform(matching, lambda part: F.substring(part, len(prefix) + 1, 1 << 30))
+    return F.try_element_at(values, F.lit(1))
 
 
 def decode(value: Column) -> Column:
