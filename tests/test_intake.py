@@ -1,7 +1,7 @@
 import pytest
 
 from tests.helpers import ts
-from townsquare.entities import LIKE, POST, REQUEST_SCHEMA, USER
+from townsquare.entities import ENTITIES, LIKE, POST, REQUEST_SCHEMA, USER
 from townsquare.operators import intake
 from townsquare.plans import intake as runs
 from townsquare.sources.store import TierStore
@@ -54,11 +54,7 @@ def test_accepted_events(requests):
 def test_every_post_is_accepted_or_rejected_once(requests):
     classified = intake.classify(requests)
     accepted = set()
-    for e in (USER, POST, LIKE):
-        accepted |= {r.request_id for r in intake.events(classified, e).collect()}
-    from townsquare.entities import LOCATION, MESSAGE
-
-    for e in (MESSAGE, LOCATION):
+    for e in ENTITIES:
         accepted |= {r.request_id for r in intake.events(classified, e).collect()}
     rejected = {r.request_id for r in intake.reject_rows(classified).collect()}
     assert accepted.isdisjoint(rejected)

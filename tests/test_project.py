@@ -1,5 +1,3 @@
-import datetime as dt
-
 from tests.helpers import collect, duck, duck_rows, frame, ts
 from townsquare.entities import LIKE, USER
 from townsquare.operators.project import to_response
@@ -57,4 +55,3 @@ def test_missing_archive_reads_empty(spark, scratch):
     df = archive_scan(spark, scratch)
     assert df.count() == 0
     assert df.columns == ["id", "creation_time", "author", "receiver", "text", "event_date"]
-    assert isinstance(dt.date.today(), dt.date)

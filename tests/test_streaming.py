@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from townsquare.entities import INBOUND_SCHEMA, POST, REQUEST_SCHEMA
+from townsquare.entities import POST
 from townsquare.plans import ingest as runs
 from townsquare.plans import intake as intake_runs
 from townsquare.sources import tables
@@ -70,4 +70,3 @@ def test_subscription_positions(spark, sf001, scratch):
     assert earliest.columns == ["arrival_seq", "id", "creationTime", "author", "text"]
     latest = stream_jobs.event_stream_source(spark, sf001, "post", start="latest", work=f"{scratch}/b")
     assert latest.count() == 0
-    assert INBOUND_SCHEMA and REQUEST_SCHEMA
