@@ -96,3 +96,27 @@ LOOKUP_POSTS_SQL = lookup_sql(POST)
 LOOKUP_MESSAGES_SQL = lookup_sql(MESSAGE)
 LOOKUP_LIKES_SQL = lookup_sql(LIKE)
 LOOKUP_LOCATIONS_SQL = lookup_sql(LOCATION)
+
+
+def _serve_sql(entity: Entity) -> str:
+    k = entity.key
+    key = _param_sql(entity.lookup_param)
+    if entity.trim_lookup_key:
+        key = f"trim({key}, '{''.join(chr(c) for c in range(1, 0x21))}' || chr(0))"
+    return f"""
+SELECT r.request_id, '{entity.name}' AS entity,
+       CASE WHEN a.n = 1 OR l.{k} IS NOT NULL THEN 200 ELSE 404 END AS status,
+       CASE WHEN a.n = 1 THEN 'archive' WHEN l.{k} IS NOT NULL THEN 'live' END AS tier,
+       CASE WHEN a.n = 1 THEN a.found WHEN l.{k} IS NOT NULL THEN l.{k} END AS found_key
+FROM (SELECT request_id, {key} AS k FROM api_requests WHERE method = 'GET' AND path = '{entity.lookup_path}') r
+JOIN (
+  SELECT q.request_id, count(t.{k}) AS n, min(t.{k}) AS found
+  FROM (SELECT request_id, {key} AS k FROM api_requests WHERE method = 'GET' AND path = '{entity.lookup_path}') q
+  LEFT JOIN archive_{entity.plural} t ON lower(t.{k}) = lower(q.k)
+  GROUP BY q.request_id
+) a ON a.request_id = r.request_id
+LEFT JOIN live_{entity.plural} l ON l.{k} = r.k
+"""
+
+
+SERVE_LOOKUPS_SQL = " UNION ALL ".join(_serve_sql(e) for e in ENTITIES)

@@ -152,3 +152,55 @@ SEARCH_MANY_BRANDS_SQL = (
     "SELECT b.brand, 'post' AS kind, p.id, p.creation_time FROM archive_posts p JOIN brands b "
     "ON contains(lower(p.text), lower(b.brand))"
 )
+
+
+def _serve_searches_sql() -> str:
+    from townsquare.operators.serve_search import SEARCH_PATHS
+    from townsquare.plans.lookup_jobs import _param_sql
+
+    paths = ", ".join(f"'{p}'" for p in SEARCH_PATHS)
+
+    def day(col: str) -> str:
+        return (
+            f"CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+            f"THEN timezone('UTC', try_strptime({col}, '%Y-%m-%d')) END"
+        )
+
+    def hits(table: str) -> str:
+        return (
+            f"(SELECT count(*) FROM {table} x WHERE contains(lower(x.text), lower(c.brand)) "
+            "AND (c.lo IS NULL OR x.creation_time > c.lo) AND (c.hi IS NULL OR x.creation_time < c.hi))"
+        )
+
+    return f"""
+WITH s AS (
+  SELECT request_id, path, {_param_sql('brand')} AS brand, {_param_sql('q')} AS q,
+         {_param_sql('from')} AS f, {_param_sql('to')} AS t
+  FROM api_requests WHERE method = 'GET' AND path IN ({paths})
+),
+b AS (
+  SELECT request_id, brand,
+         CASE WHEN path = '/api/search/date/from' THEN q
+              WHEN path = '/api/search/date/any' AND f IS NOT NULL AND t IS NOT NULL THEN f END AS lo_text,
+         CASE WHEN path = '/api/search/date/to' THEN q
+              WHEN path = '/api/search/date/any' AND f IS NOT NULL AND t IS NOT NULL THEN t END AS hi_text
+  FROM s
+),
+c AS (SELECT *, {day('lo_text')} AS lo, {day('hi_text')} AS hi FROM b),
+d AS (
+  SELECT request_id,
+         CASE WHEN brand IS NULL OR length(brand) < 2 THEN 403
+              WHEN (lo_text IS NOT NULL AND lo IS NULL) OR (hi_text IS NOT NULL AND hi IS NULL) THEN 400 END AS pre,
+         CASE WHEN brand IS NOT NULL AND length(brand) >= 2 THEN {hits('archive_messages')} END AS m,
+         CASE WHEN brand IS NOT NULL AND length(brand) >= 2 THEN {hits('archive_posts')} END AS p
+  FROM c
+)
+SELECT request_id,
+       CAST(coalesce(pre, CASE WHEN m + p > 0 THEN 200 ELSE 404 END) AS INTEGER) AS status,
+       CASE WHEN pre IS NULL THEN m END AS message_hits,
+       CASE WHEN pre IS NULL THEN p END AS post_hits
+FROM d
+"""
+
+
+SERVE_SEARCHES_SQL = _serve_searches_sql()
