@@ -128,3 +128,77 @@ CLASSIFICATION_SQL = _classification_sql()
 INTAKE_REQUESTS_SQL = f"SELECT request_id, topic, status, reason FROM ({CLASSIFICATION_SQL})"
 
 INTAKE_REJECTS_SQL = f"SELECT request_id, path, reason, field FROM ({CLASSIFICATION_SQL}) WHERE status = 'rejected'"
+
+
+def _id_sql(t: str = "a") -> str:
+    """The name-based id of an accepted request (same formula as ``functions.ids``)."""
+    from townsquare.functions.ids import REQUEST_ID_NAMESPACE
+
+    h = (
+        f"md5(concat_ws('|', '{REQUEST_ID_NAMESPACE}', CAST({t}.request_id AS VARCHAR), "
+        f"CAST(epoch_ms({t}.received_at) AS VARCHAR), {t}.path))"
+    )
+    digit = f"(list_position(['0','1','2','3','4','5','6','7','8','9','a','b','c','d','e','f'], substr({h}, 17, 1)) - 1)"
+    variant = f"lower(printf('%x', ({digit} & 3) | 8))"
+    return (
+        f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-3' || substr({h}, 14, 3) || '-' || "
+        f"{variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12)"
+    )
+
+
+def _value_sql(name: str, t: str = "a") -> str:
+    from townsquare.operators.intake import INTEGER_FIELDS
+
+    if name == "id":
+        return _id_sql(t)
+    if name == "creationTime":
+        return f"epoch_ms({t}.received_at)"
+    if name == "verified":
+        return "true"
+    if name == "deleted":
+        return "false"
+    if name in INTEGER_FIELDS:
+        return (
+            f"CASE WHEN json_type({t}.body, '$.{name}') = 'VARCHAR' THEN json_extract_string({t}.body, '$.{name}') "
+            f"ELSE CAST(json_extract({t}.body, '$.{name}') AS VARCHAR) END"
+        )
+    return f"json_extract_string({t}.body, '$.{name}')"
+
+
+def intake_sql(entity: Entity) -> str:
+    cols = ", ".join(f"{_value_sql(f)} AS {f}" for f in entity.wire_fields)
+    return (
+        f"SELECT a.request_id, {cols} FROM api_requests a JOIN ({CLASSIFICATION_SQL}) c "
+        f"ON a.request_id = c.request_id WHERE c.topic = '{entity.name}' AND c.status = 'accepted'"
+    )
+
+
+INTAKE_USERS_SQL = intake_sql(USER)
+INTAKE_POSTS_SQL = intake_sql(POST)
+INTAKE_MESSAGES_SQL = intake_sql(MESSAGE)
+INTAKE_LIKES_SQL = intake_sql(LIKE)
+INTAKE_LOCATIONS_SQL = intake_sql(LOCATION)
+
+
+def _request_to_live_sql() -> str:
+    from townsquare.entities import ENTITIES
+
+    parts = []
+    for e in ENTITIES:
+        key = f"json_extract_string(a.body, '$.{e.key}')" if e is USER else _id_sql("a")
+        parts.append(
+            f"SELECT a.request_id, '{e.name}' AS topic, {key} AS key FROM api_requests a JOIN ({CLASSIFICATION_SQL}) c "
+            f"ON a.request_id = c.request_id WHERE c.topic = '{e.name}' AND c.status = 'accepted'"
+        )
+    accepted = " UNION ALL ".join(parts)
+    return f"""
+WITH acc AS ({accepted}),
+firsts AS (SELECT topic, key, min(request_id) AS first_id FROM acc GROUP BY topic, key)
+SELECT acc.request_id, acc.topic, acc.key,
+       (acc.request_id = firsts.first_id
+        AND NOT (acc.topic = 'user' AND acc.key IN (SELECT email FROM live_users))) AS stored
+FROM acc JOIN firsts ON acc.topic = firsts.topic AND acc.key = firsts.key
+"""
+
+
+REQUEST_TO_LIVE_SQL = _request_to_live_sql()
