@@ -144,3 +144,26 @@ def test_odd_rows_are_rejected_not_fatal(spark, data_root):
     flags = {r.arrival_seq: (r.stored, r.confirmed) for r in status.collect()}
     assert all(flags[s] == (False, False) for s in rejected)
     assert len(flags) == spark.read.parquet(f"{odd}/inbound_events.parquet").count()
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch, monkeypatch):
+    inbound = make_tables(spark, f"{scratch}/tables", MESSAGE)
+    store = TierStore(spark, f"{scratch}/store", base=f"{scratch}/tables")
+    real_apply = runs.apply_run
+    calls = []
+
+    def fail_first(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("stopped after the commit")  # a made-up failure for the test
+        return real_apply(*args, **kwargs)
+
+    monkeypatch.setattr(runs, "apply_run", fail_first)
+    with pytest.raises(RuntimeError):
+        runs.ingest_batch(store, inbound, 7)
+    assert store.read_live(MESSAGE).count() == 1
+    runs.ingest_batch(store, inbound, 7)
+    runs.ingest_batch(store, inbound, 7)
+    status = {r.arrival_seq: (r.stored, r.confirmed) for r in runs.read_status(store).collect()}
+    assert status == EXPECTED
+    assert store.read_live(MESSAGE).count() == 3

@@ -34,6 +34,7 @@ from townsquare.plans.parallel import run_all
 from townsquare.sources.store import TierStore
 
 RUN_COMMITTED = "_RUN_COMMITTED"
+BATCH_PREFIX = "batch-"
 RUN_APPLIED = "_RUN_APPLIED"
 
 STATUS_SCHEMA = T.StructType(
@@ -63,14 +64,35 @@ class Ledger:
         self.spark = store.spark
         self.folder = store.folder(name)
 
+    def committed(self, run: str) -> bool:
+        return fs.exists(self.spark, f"{run}/{RUN_COMMITTED}")
+
     def runs(self) -> list[str]:
-        """Committed run folders, oldest first."""
+        """Committed run folders, oldest first (for a micro-batch, its first committed attempt)."""
         found = []
         for child, directory in fs.children(self.spark, self.folder):
-            if directory and fs.exists(self.spark, f"{child}/{RUN_COMMITTED}"):
+            if not directory:
+                continue
+            if child.rstrip("/").rsplit("/", 1)[-1].startswith(BATCH_PREFIX):
+                attempts = self.batch_runs_in(child)
+                found.extend(attempts[:1])
+            elif self.committed(child):
                 found.append(child)
         return sorted(found)
 
+    def batch_folder(self, batch_id: int) -> str:
+        return f"{self.folder}/{BATCH_PREFIX}{batch_id:012d}"
+
+    def batch_runs_in(self, folder: str) -> list[str]:
+        return sorted(c for c, directory in fs.children(self.spark, folder) if directory and self.committed(c))
+
+    def batch_runs(self, batch_id: int) -> list[str]:
+        """Committed attempts of one micro-batch; only that batch's folder is listed."""
+        return self.batch_runs_in(self.batch_folder(batch_id))
+
+    def new_batch_run(self, batch_id: int) -> str:
+        return f"{self.batch_folder(batch_id)}/attempt-{uuid.uuid4().hex[:12]}"
+
     def unapplied(self) -> list[str]:
         return [r for r in self.runs() if not fs.exists(self.spark, f"{r}/{RUN_APPLIED}")]
 
@@ -168,28 +190,16 @@ def decide(
     return out, new_rows
 
 
-def ingest(
-    store: TierStore, inbound: DataFrame, entities=ENTITIES, ledger_name: str = "ingest_status"
-) -> DataFrame:
-    """Ingest every inbound row the store has not processed yet; return the status of all of them.
+def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame, entities) -> None:
+    """Decide ``pending`` against a pinned snapshot of live, write and commit the run, then apply it.
 
-    Output: one row per ``arrival_seq`` of ``inbound`` with ``topic``, ``key``, ``stored``,
-    ``confirmed`` and the wire ``record`` as JSON.
-
-    The run's decisions are computed once and written as one table (``decided``: status, reject
-    reason and the stored columns of each row); the rows to store, the confirmations (partitioned
-    by topic) and the rejects are then read from it, and all of them are committed together.
+    The decisions are computed once and written as one table (``decided``: status, reject reason
+    and the stored columns of each row); the rows to store, the confirmations (partitioned by
+    topic) and the rejects are then read from it, and all of them are committed together.
     """
     spark = store.spark
-    ledger = Ledger(store, ledger_name)
-    recover(store, ledger)
-
-    done = read_decided(ledger).select("arrival_seq")
-    pending = inbound.join(done, "arrival_seq", "left_anti")
     pinned = {e: store.live_files(e) for e in entities}
     status, _ = decide(pending, lambda e: store.read_live(e, pinned[e]), entities, with_values=True)
-
-    run = ledger.new_run()
     decided_columns = [
         F.col(f.name) if f.name in status.columns else F.lit(None).cast(f.dataType).alias(f.name)
         for f in DECIDED_SCHEMA.fields
@@ -211,9 +221,42 @@ def ingest(
     ledger.commit(run)
     apply_run(store, ledger, run, entities)
 
+
+def ingest(
+    store: TierStore, inbound: DataFrame, entities=ENTITIES, ledger_name: str = "ingest_status"
+) -> DataFrame:
+    """Ingest every inbound row the store has not processed yet; return the status of all of them.
+
+    Output: one row per ``arrival_seq`` of ``inbound`` with ``topic``, ``key``, ``stored``,
+    ``confirmed`` and the wire ``record`` as JSON. Rows already in the ledger are skipped (an anti
+    join with every committed run), so a whole table can be ingested again safely.
+    """
+    ledger = Ledger(store, ledger_name)
+    recover(store, ledger)
+    done = read_decided(ledger).select("arrival_seq")
+    pending = inbound.join(done, "arrival_seq", "left_anti")
+    _write_run(store, ledger, ledger.new_run(), pending, entities)
     return read_status(store, ledger_name).join(inbound.select("arrival_seq"), "arrival_seq", "left_semi")
 
 
+def ingest_batch(
+    store: TierStore, batch: DataFrame, batch_id: int, entities=ENTITIES, ledger_name: str = "ingest_status"
+) -> None:
+    """Ingest one micro-batch of a stream exactly once.
+
+    The stream's checkpoint hands out disjoint batches and replays a failed one with the same id,
+    so only this batch's own folder is consulted: a committed attempt is completed (its rows
+    appended if that had not happened) and nothing is decided again. No history is scanned.
+    """
+    ledger = Ledger(store, ledger_name)
+    done = ledger.batch_runs(batch_id)
+    if done:
+        if not fs.exists(store.spark, f"{done[0]}/{RUN_APPLIED}"):
+            apply_run(store, ledger, done[0], entities)
+        return
+    _write_run(store, ledger, ledger.new_batch_run(batch_id), batch, entities)
+
+
 CONFIRMATION_SCHEMA = T.StructType(
     [
         T.StructField("arrival_seq", T.LongType(), True),

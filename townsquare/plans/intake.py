@@ -77,18 +77,9 @@ def _classified_rows(classified: DataFrame) -> DataFrame:
     return ops.wide_events(classified).select(*CLASSIFIED_SCHEMA.fieldNames())
 
 
-def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
-    """Run intake over the POST requests not processed yet; return the status of every POST request.
-
-    The classification is computed once and written as one table; the per-topic event sinks and
-    the quarantine are then written from it, side by side, and committed with it.
-    """
+def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame) -> None:
+    """Classify ``pending`` once, write the run's tables side by side, and commit them together."""
     spark = store.spark
-    ledger = Ledger(store, ledger_name)
-    done = ledger.read("classified", CLASSIFIED_SCHEMA).select("request_id")
-    pending = requests.join(done, "request_id", "left_anti")
-
-    run = ledger.new_run()
     write_parquet(_classified_rows(ops.classify(pending)), f"{run}/classified", mode="errorifexists")
     classified = spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{run}/classified")
     writes = [
@@ -112,10 +103,28 @@ def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDG
     ledger.commit(run)
     ledger.mark_applied(run)
 
+
+def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
+    """Run intake over the POST requests not processed yet; return the status of every POST request.
+
+    Requests already in the ledger are skipped (an anti join with every committed run).
+    """
+    ledger = Ledger(store, ledger_name)
+    done = ledger.read("classified", CLASSIFIED_SCHEMA).select("request_id")
+    pending = requests.join(done, "request_id", "left_anti")
+    _write_run(store, ledger, ledger.new_run(), pending)
     posts = requests.where(F.col("method") == "POST").select("request_id")
     return read_status(store, ledger_name).join(posts, "request_id", "left_semi")
 
 
+def intake_batch(store: TierStore, batch: DataFrame, batch_id: int, ledger_name: str = INTAKE_LEDGER) -> None:
+    """Run intake over one micro-batch exactly once; a replayed batch finds its committed run."""
+    ledger = Ledger(store, ledger_name)
+    if ledger.batch_runs(batch_id):
+        return
+    _write_run(store, ledger, ledger.new_batch_run(batch_id), batch)
+
+
 def read_status(store: TierStore, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
     """``(request_id, topic, status, reason)`` of every POST request intake has processed."""
     return Ledger(store, ledger_name).read("classified", CLASSIFIED_SCHEMA).select(*STATUS_SCHEMA.fieldNames())

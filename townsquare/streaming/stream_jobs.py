@@ -2,8 +2,8 @@
 
 Each job reads its input table as a stream with Structured Streaming's file source and keeps a
 checkpoint, so a stopped job resumes where it left off. Ingest and intake run their batch logic in
-``foreachBatch``; the run ledgers make every micro-batch take effect exactly once, so a batch that
-is replayed after a failure changes nothing.
+``foreachBatch``, with one ledger folder per batch id: a batch replayed after a failure finds its
+committed run and changes nothing, and no micro-batch reads the history of earlier ones.
 
 The jobs here drain what is available (``trigger(availableNow=True)``) and return their result
 read back; ``start_*`` functions return the running query for continuous use.
@@ -105,7 +105,7 @@ def start_ingest(
     stream = topics.table_stream(spark, inbound_location, INBOUND_SCHEMA, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_runs.ingest(store, batch)
+        ingest_runs.ingest_batch(store, batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -133,7 +133,7 @@ def start_intake(
     stream = topics.table_stream(spark, requests_location, REQUEST_SCHEMA, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        intake_runs.intake(store, batch)
+        intake_runs.intake_batch(store, batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
