@@ -93,11 +93,11 @@ def search_response(hits: DataFrame) -> DataFrame:
         ).alias("m"),
         F.struct("id", "author", render_time(F.col("creation_time")).alias("creation_time"), "text").alias("p"),
     )
-    gathered = shown.agg(
-        F.collect_list(F.when(F.col("kind") == "message", F.col("m"))).alias("messages"),
-        F.collect_list(F.when(F.col("kind") == "post", F.col("p"))).alias("posts"),
+    # Sorted by id so the same hits always give the same record.
+    return shown.agg(
+        F.sort_array(F.collect_list(F.when(F.col("kind") == "message", F.col("m")))).alias("messages"),
+        F.sort_array(F.collect_list(F.when(F.col("kind") == "post", F.col("p")))).alias("posts"),
     )
-    return gathered
 
 
 def many_brands(messages: DataFrame, posts: DataFrame, brands: Sequence[str]) -> DataFrame:
