@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from townsquare.entities import Entity
-from townsquare.operators.ingest import restrict_to_keys
+from townsquare.operators.joins import restrict_to_keys
 
 
 def archived_live_keys(archive: DataFrame, live: DataFrame, entity: Entity) -> DataFrame:

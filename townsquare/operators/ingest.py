@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from townsquare.entities import ENTITIES, INBOUND_COLUMN, Entity
 from townsquare.functions.time import from_millis
+from townsquare.operators.joins import restrict_to_keys
 
 UNKNOWN_TOPIC = "unknown_topic"
 MISSING_RECORD = "missing_record"
@@ -113,19 +114,6 @@ def wire_json(entity: Entity) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in entity.wire_fields]))
 
 
-def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str, table_key: str | None = None) -> DataFrame:
-    """Rows of a (large) table whose key is among ``keys``.
-
-    Written as a semi join with the candidate keys as the build side. The planner broadcasts them
-    when their estimated size (bounded by the size of the input they come from) is under the
-    broadcast threshold, so a big live table is scanned but not shuffled; otherwise both sides
-    are shuffled on the key, and adaptive execution may still switch to a broadcast at run time.
-    """
-    table_key = table_key or key
-    wanted = keys.select(F.col(key).alias(table_key)).distinct()
-    return table.join(wanted, table_key, "left_semi")
-
-
 def key_summary(candidates: DataFrame, live: DataFrame, entity: Entity, order: str) -> DataFrame:
     """One row per candidate key: its first arrival, whether it gets stored, and its final value.
 

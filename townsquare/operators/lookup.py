@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from townsquare.entities import Entity
 from townsquare.functions.text import strip_controls
 from townsquare.functions.urls import param
-from townsquare.operators.ingest import restrict_to_keys
+from townsquare.operators.joins import restrict_to_keys
 
 
 def request_keys(requests: DataFrame, entity: Entity) -> DataFrame:

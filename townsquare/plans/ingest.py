@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from townsquare.entities import ENTITIES, Entity
 from townsquare.operators import ingest as ops
+from townsquare.operators.joins import restrict_to_keys
 from townsquare.sources import fs
 from townsquare.sources.files import write_parquet
 from townsquare.plans.parallel import run_all
@@ -155,7 +156,7 @@ def apply_run(store: TierStore, ledger: Ledger, run: str, entities=ENTITIES) ->
 
     def append(e: Entity) -> None:
         rows = _stored_in(decided, e)
-        live_keys = ops.restrict_to_keys(store.read_live(e).select(e.key), rows, e.key)
+        live_keys = restrict_to_keys(store.read_live(e).select(e.key), rows, e.key)
         fresh = rows.join(live_keys, e.key, "left_anti")
         store.append_live(e, fresh.select(*e.stored_columns))
 
