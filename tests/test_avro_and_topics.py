@@ -32,3 +32,15 @@ def test_sink_drops_records_that_do_not_fit(spark, sf001, scratch):
     posts = inbound.where(F.col("topic") == "post").count()
     assert report == {"written": posts, "left_out": inbound.count() - posts}
     assert topics.read_topic(spark, scratch, POST).count() == posts
+
+
+def test_streaming_publisher_writes_each_record_once(spark, sf001, scratch):
+    from townsquare.entities import INBOUND_SCHEMA
+
+    stream = topics.table_stream(spark, f"{sf001}/inbound_events", INBOUND_SCHEMA)
+    query = topics.publish_stream(topics.inbound_records(stream, POST), POST, f"{scratch}/sink", f"{scratch}/ckpt")
+    query.processAllAvailable()
+    query.stop()
+    posts = tables.read_inbound(spark, sf001).where(F.col("topic") == "post")
+    got = topics.read_published(spark, f"{scratch}/sink", POST)
+    assert collect(got) == collect(topics.inbound_records(posts, POST))

@@ -11,6 +11,8 @@ consumed and a restart resumes after them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,9 @@ from pyspark.sql import types as T
 from townsquare.entities import INBOUND_COLUMN, Entity
 from townsquare.sources import avro, fs
 
+# Marks a completed micro-batch attempt (and the micro-batch) of a streaming publisher.
+PUBLISHED = "_PUBLISHED"
+
 
 def topic_folder(sink_root: str, topic: str) -> str:
     return f"{sink_root.rstrip('/')}/{topic}"
@@ -33,6 +38,40 @@ def publish(records: DataFrame, entity: Entity, sink_root: str, topic: str | Non
     return avro.write_wire(records, entity, target, mode="append")
 
 
+def publish_stream(records: DataFrame, entity: Entity, sink_root: str, checkpoint: str, topic: str | None = None):
+    """Publish a stream of wire records to a topic folder; returns the running streaming query.
+
+    Each micro-batch is written to its own ``batch=<id>`` folder, and a replayed batch whose folder
+    is already complete is skipped, so every record is published once.
+    """
+    target = topic_folder(sink_root, topic or entity.name)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{target}/batch={batch_id}"
+        if fs.exists(batch.sparkSession, f"{folder}/{PUBLISHED}"):
+            return
+        attempt = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
+        avro.write_wire(batch, entity, attempt)
+        fs.touch(batch.sparkSession, f"{attempt}/{PUBLISHED}")
+        fs.touch(batch.sparkSession, f"{folder}/{PUBLISHED}")
+
+    return records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).start()
+
+
+def read_published(spark: SparkSession, sink_root: str, entity: Entity, topic: str | None = None) -> DataFrame:
+    """Records a streaming publisher wrote: one completed attempt per micro-batch."""
+    target = topic_folder(sink_root, topic or entity.name)
+    paths = []
+    for batch_folder, directory in fs.children(spark, target):
+        if not directory or not fs.exists(spark, f"{batch_folder}/{PUBLISHED}"):
+            continue
+        attempts = sorted(c for c, d in fs.children(spark, batch_folder) if d and fs.exists(spark, f"{c}/{PUBLISHED}"))
+        paths.extend(attempts[:1])
+    if not paths:
+        return spark.createDataFrame([], entity.wire)
+    return spark.read.format(avro.AVRO_FORMAT).option("avroSchema", avro.avro_schema(entity)).load(paths)
+
+
 def inbound_records(inbound: DataFrame, entity: Entity) -> DataFrame:
     """The entity's record column of inbound rows, flattened to wire fields (null when absent)."""
     record = F.col(INBOUND_COLUMN[entity.name])
