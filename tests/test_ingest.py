@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.helpers import ts, write_table
-from townsquare.entities import ENTITIES, INBOUND_COLUMN, INBOUND_SCHEMA, MESSAGE, USER, Entity
+from townsquare.entities import ENTITIES, INBOUND_COLUMN, INBOUND_SCHEMA, MESSAGE, POST, USER, Entity
 from townsquare.operators import ingest as ops
 from townsquare.plans import ingest as runs
 from townsquare.sources import avro
@@ -167,3 +167,15 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch, monkeypatch):
     status = {r.arrival_seq: (r.stored, r.confirmed) for r in runs.read_status(store).collect()}
     assert status == EXPECTED
     assert store.read_live(MESSAGE).count() == 3
+
+
+def test_archived_only_key_is_stored_again(spark, scratch):
+    """Insert-if-absent consults the live tier only; the archive is not read."""
+    from townsquare.functions.time import utc_date
+
+    inbound = make_tables(spark, f"{scratch}/tables", POST)
+    archived = avro.stored_from_wire(spark.createDataFrame([wire(POST, "k1", "archived")], POST.wire), POST)
+    write_table(spark, f"{scratch}/tables", "archive_posts", archived.withColumn("event_date", utc_date(F.col("creation_time"))))
+    store = TierStore(spark, f"{scratch}/store", base=f"{scratch}/tables")
+    status = {r.arrival_seq: r.stored for r in runs.ingest(store, inbound).collect()}
+    assert status[1] is True
