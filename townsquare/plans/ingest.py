@@ -69,17 +69,19 @@ class Ledger:
         return fs.exists(self.spark, f"{run}/{RUN_COMMITTED}")
 
     def runs(self) -> list[str]:
-        """Committed run folders, oldest first (for a micro-batch, its first committed attempt)."""
-        found = []
-        for child, directory in fs.children(self.spark, self.folder):
-            if not directory:
-                continue
-            if child.rstrip("/").rsplit("/", 1)[-1].startswith(BATCH_PREFIX):
-                attempts = self.batch_runs_in(child)
-                found.extend(attempts[:1])
-            elif self.committed(child):
-                found.append(child)
-        return sorted(found)
+        """Committed run folders, oldest first (for a micro-batch, its first committed attempt).
+
+        Found with two glob listings of the commit markers rather than one check per folder.
+        """
+        def parent(marker: str) -> str:
+            return marker.rstrip("/").rsplit("/", 1)[0]
+
+        whole = [parent(m) for m in fs.glob(self.spark, f"{self.folder}/run-*/{RUN_COMMITTED}")]
+        first_attempts: dict[str, str] = {}
+        for m in fs.glob(self.spark, f"{self.folder}/{BATCH_PREFIX}*/*/{RUN_COMMITTED}"):
+            attempt = parent(m)
+            first_attempts.setdefault(parent(attempt), attempt)
+        return sorted(whole + list(first_attempts.values()))
 
     def batch_folder(self, batch_id: int) -> str:
         return f"{self.folder}/{BATCH_PREFIX}{batch_id:012d}"
@@ -95,7 +97,9 @@ class Ledger:
         return f"{self.batch_folder(batch_id)}/attempt-{uuid.uuid4().hex[:12]}"
 
     def unapplied(self) -> list[str]:
-        return [r for r in self.runs() if not fs.exists(self.spark, f"{r}/{RUN_APPLIED}")]
+        applied = {m.rstrip("/").rsplit("/", 1)[0] for m in fs.glob(self.spark, f"{self.folder}/*/{RUN_APPLIED}")}
+        applied |= {m.rstrip("/").rsplit("/", 1)[0] for m in fs.glob(self.spark, f"{self.folder}/*/*/{RUN_APPLIED}")}
+        return [r for r in self.runs() if r not in applied]
 
     def new_run(self) -> str:
         # Run folders sort in creation order: a zero-padded count of existing entries, then a unique tag.
@@ -103,7 +107,7 @@ class Ledger:
         return f"{self.folder}/run-{n:08d}-{uuid.uuid4().hex[:8]}"
 
     def read(self, part: str, schema: T.StructType) -> DataFrame:
-        paths = [f"{r}/{part}" for r in self.runs() if fs.exists(self.spark, f"{r}/{part}")]
+        paths = [f"{r}/{part}" for r in self.runs()]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

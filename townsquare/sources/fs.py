@@ -33,6 +33,13 @@ def children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(str(s.getPath().toString()), bool(s.isDirectory())) for s in fs.listStatus(hpath)]
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern, in one listing call; empty when nothing matches."""
+    fs, hpath = _path(spark, pattern)
+    found = fs.globStatus(hpath)
+    return [] if found is None else sorted(str(s.getPath().toString()) for s in found)
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Every data file under a folder, recursively, skipping hidden and bookkeeping entries."""
     out: list[str] = []
