@@ -2,8 +2,8 @@
 
 An ingest run processes the inbound rows the store has not processed yet, exactly once:
 
-1. the **ledger** (``ingest_status/``) holds the status row of every inbound row already
-   processed; rows whose ``arrival_seq`` is in it are skipped, like a consumer's saved offset;
+1. the **ledger** (``ingest_status/``) holds the committed runs; each records the largest
+   ``arrival_seq`` it decided, and the next run reads only later rows, like a consumer's offset;
 2. the pending rows are decided against a pinned snapshot of each live table, and the decisions
    (status, reject reason and stored columns of every row) are written once to a new run folder,
    which is then committed with a marker;
@@ -36,6 +36,8 @@ from townsquare.sources.store import TierStore
 
 RUN_COMMITTED = "_RUN_COMMITTED"
 BATCH_PREFIX = "batch-"
+# Marker naming the largest arrival sequence a committed run decided (its offset).
+OFFSET_PREFIX = "_OFFSET_"
 RUN_APPLIED = "_RUN_APPLIED"
 
 STATUS_SCHEMA = T.StructType(
@@ -112,9 +114,23 @@ class Ledger:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, run: str) -> None:
+    def commit(self, run: str, offset: int | None = None) -> None:
+        """Commit a run; ``offset`` (the largest order value it decided) is recorded beside it."""
+        if offset is not None:
+            fs.touch(self.spark, f"{run}/{OFFSET_PREFIX}{offset}")
         fs.touch(self.spark, f"{run}/{RUN_COMMITTED}")
 
+    def offset(self) -> int | None:
+        """The largest offset of the committed runs, or None before the first one."""
+        committed = set(self.runs())
+        values = [
+            int(m.rsplit(OFFSET_PREFIX, 1)[1])
+            for pattern in (f"{self.folder}/*/{OFFSET_PREFIX}*", f"{self.folder}/*/*/{OFFSET_PREFIX}*")
+            for m in fs.glob(self.spark, pattern)
+            if m.rstrip("/").rsplit("/", 1)[0] in committed
+        ]
+        return max(values) if values else None
+
     def mark_applied(self, run: str) -> None:
         fs.touch(self.spark, f"{run}/{RUN_APPLIED}")
 
@@ -211,6 +227,7 @@ def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame, e
     ]
     write_parquet(status.select(*decided_columns), f"{run}/decided", mode="errorifexists")
     decided = spark.read.schema(DECIDED_SCHEMA).parquet(f"{run}/decided")
+    offset = decided.agg(F.max("arrival_seq")).first()[0]
     run_all(
         [
             lambda: write_parquet(
@@ -223,7 +240,7 @@ def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame, e
             ),
         ]
     )
-    ledger.commit(run)
+    ledger.commit(run, offset)
     apply_run(store, ledger, run, entities)
 
 
@@ -233,13 +250,17 @@ def ingest(
     """Ingest every inbound row the store has not processed yet; return the status of all of them.
 
     Output: one row per ``arrival_seq`` of ``inbound`` with ``topic``, ``key``, ``stored``,
-    ``confirmed`` and the wire ``record`` as JSON. Rows already in the ledger are skipped (an anti
-    join with every committed run), so a whole table can be ingested again safely.
+    ``confirmed`` and the wire ``record`` as JSON.
+
+    Inbound rows are a topic's log, ingested in arrival order: every committed run records the
+    largest ``arrival_seq`` it decided (its offset), and a run reads only the rows after the
+    newest offset - a filter that reaches the Parquet scan - so a whole table can be ingested
+    again, or in pieces, without comparing it with the history of earlier runs.
     """
     ledger = Ledger(store, ledger_name)
     recover(store, ledger)
-    done = read_decided(ledger).select("arrival_seq")
-    pending = inbound.join(done, "arrival_seq", "left_anti")
+    offset = ledger.offset()
+    pending = inbound if offset is None else inbound.where(F.col("arrival_seq") > F.lit(offset))
     _write_run(store, ledger, ledger.new_run(), pending, entities)
     return read_status(store, ledger_name).join(inbound.select("arrival_seq"), "arrival_seq", "left_semi")
 

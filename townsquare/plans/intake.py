@@ -100,18 +100,19 @@ def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame) -
         )
     )
     run_all(writes)
-    ledger.commit(run)
+    ledger.commit(run, classified.agg(F.max("request_id")).first()[0])
     ledger.mark_applied(run)
 
 
 def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
     """Run intake over the POST requests not processed yet; return the status of every POST request.
 
-    Requests already in the ledger are skipped (an anti join with every committed run).
+    The log is taken in request-id order: each committed run records the largest request id it
+    handled, and a run reads only later requests.
     """
     ledger = Ledger(store, ledger_name)
-    done = ledger.read("classified", CLASSIFIED_SCHEMA).select("request_id")
-    pending = requests.join(done, "request_id", "left_anti")
+    offset = ledger.offset()
+    pending = requests if offset is None else requests.where(F.col("request_id") > F.lit(offset))
     _write_run(store, ledger, ledger.new_run(), pending)
     posts = requests.where(F.col("method") == "POST").select("request_id")
     return read_status(store, ledger_name).join(posts, "request_id", "left_semi")
