@@ -69,20 +69,66 @@ def tiered_lookup(keys: DataFrame, archive: DataFrame, live: DataFrame, entity:
     return found.select("lookup_key", "tier", *[F.col("_found")[c].alias(c) for c in stored])
 
 
-def serve(requests: DataFrame, archive: DataFrame, live: DataFrame, entity: Entity) -> DataFrame:
-    """One answer per lookup request: ``(request_id, entity, status, tier, found_key)``.
+def serve_all(requests: DataFrame, archives: dict, lives: dict) -> DataFrame:
+    """One answer per lookup request of any entity: ``(request_id, entity, status, tier, found_key)``.
 
-    Keys are resolved once each, then the answers are joined back to the requests, so a key asked
-    for many times is looked up once.
+    All entities share one plan keyed by ``(entity, key)``: the requested keys are read from the
+    log in one pass, joined (as the broadcast side) to the key columns of every archive at once,
+    counted per key, and the keys without exactly one archive match are joined to the live keys.
+    ``archives`` and ``lives`` map each entity to its tier tables.
     """
-    asked = request_keys(requests, entity)
-    found = tiered_lookup(requested_keys(requests, entity), archive, live, entity).select(
-        "lookup_key", "tier", F.col(entity.key).alias("found_key")
+    entities = list(archives)
+    path = F.col("path")
+    entity = F.coalesce(*[F.when(path == e.lookup_path, F.lit(e.name)) for e in entities])
+    key = F.coalesce(
+        *[
+            F.when(
+                path == e.lookup_path,
+                strip_controls(param(F.col("query"), e.lookup_param)) if e.trim_lookup_key else param(F.col("query"), e.lookup_param),
+            )
+            for e in entities
+        ]
     )
-    answered = asked.join(found, "lookup_key", "left")
+    asked = requests.where((F.col("method") == "GET") & path.isin(*[e.lookup_path for e in entities])).select(
+        "request_id", entity.alias("entity"), key.alias("lookup_key")
+    )
+    wanted = (
+        asked.where(F.col("lookup_key").isNotNull())
+        .select("entity", "lookup_key")
+        .distinct()
+        .withColumn("_folded", F.lower("lookup_key"))
+    )
+
+    def union(frames):
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    archived = union(
+        [archives[e].select(F.lit(e.name).alias("entity"), F.lower(F.col(e.key)).alias("_folded"), F.col(e.key).alias("_key")) for e in entities]
+    )
+    matches = wanted.join(archived, ["entity", "_folded"]).select("entity", "_folded", "lookup_key", "_key")
+    every_key = wanted.select("entity", "_folded", "lookup_key", F.lit(None).cast("string").alias("_key"))
+    per_key = (
+        matches.unionByName(every_key)
+        .groupBy("entity", "_folded", "lookup_key")
+        .agg(F.count("_key").alias("_matches"), F.first("_key", ignorenulls=True).alias("_archived"))
+    )
+    live_keys = union([lives[e].select(F.lit(e.name).alias("entity"), F.col(e.key).alias("lookup_key")) for e in entities])
+    in_live = live_keys.join(wanted.select("entity", "lookup_key"), ["entity", "lookup_key"], "left_semi").withColumn(
+        "_in_live", F.lit(True)
+    )
+    resolved = per_key.join(in_live, ["entity", "lookup_key"], "left").select(
+        "entity",
+        "lookup_key",
+        F.when(F.col("_matches") == 1, F.lit("archive")).when(F.col("_in_live"), F.lit("live")).alias("tier"),
+        F.when(F.col("_matches") == 1, F.col("_archived")).when(F.col("_in_live"), F.col("lookup_key")).alias("found_key"),
+    )
+    answered = asked.join(resolved, ["entity", "lookup_key"], "left")
     return answered.select(
         "request_id",
-        F.lit(entity.name).alias("entity"),
+        "entity",
         F.when(F.col("tier").isNotNull(), F.lit(200)).otherwise(F.lit(404)).cast("int").alias("status"),
         "tier",
         "found_key",

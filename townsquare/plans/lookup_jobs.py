@@ -47,15 +47,11 @@ def lookup_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def serve_lookups(spark: SparkSession, root: str) -> DataFrame:
     """One answer per GET lookup request: ``(request_id, entity, status, tier, found_key)``."""
-    requests = tables.read_requests(spark, root)
-    answers = [
-        lookup.serve(requests, tables.read_archive(spark, root, e), tables.read_live(spark, root, e), e)
-        for e in ENTITIES
-    ]
-    out = answers[0]
-    for a in answers[1:]:
-        out = out.unionByName(a)
-    return out
+    return lookup.serve_all(
+        tables.read_requests(spark, root),
+        {e: tables.read_archive(spark, root, e) for e in ENTITIES},
+        {e: tables.read_live(spark, root, e) for e in ENTITIES},
+    )
 
 
 # Reference SQL (DuckDB dialect) for the lookups: the requested keys, then the two-tier rule.
