@@ -69,3 +69,22 @@ def test_serve_searches_matches_brute_force(spark, sf001):
         expected[rid] = (200 if sum(counts) else 404, counts[0], counts[1])
     got = {r.request_id: (r.status, r.message_hits, r.post_hits) for r in serve_searches(spark, sf001).collect()}
     assert got == expected
+
+
+def test_brands_beyond_the_broadcast_limit_give_the_same_answers(spark, sf001, monkeypatch):
+    from townsquare.operators import serve_search
+
+    whole = sorted(map(tuple, serve_searches(spark, sf001).collect()))
+    monkeypatch.setattr(serve_search, "MAX_BROADCAST_BRANDS", 3)
+    chunked = sorted(map(tuple, serve_searches(spark, sf001).collect()))
+    assert chunked == whole
+
+
+def test_broadcast_chunks_cover_every_row_once(spark):
+    from townsquare.operators.joins import broadcast_chunks
+
+    df = spark.range(50).selectExpr("cast(id as string) as needle")
+    pieces = broadcast_chunks(df, 7)
+    assert len(pieces) == 8
+    seen = [r.needle for p in pieces for r in p.collect()]
+    assert sorted(seen) == sorted(str(i) for i in range(50))
