@@ -69,13 +69,16 @@ def tiered_lookup(keys: DataFrame, archive: DataFrame, live: DataFrame, entity:
     return found.select("lookup_key", "tier", *[F.col("_found")[c].alias(c) for c in stored])
 
 
-def serve_all(requests: DataFrame, archives: dict, lives: dict) -> DataFrame:
+def serve_all(
+    requests: DataFrame, archives: dict, lives: dict, carry: tuple[str, ...] = (), keep_key: bool = False
+) -> DataFrame:
     """One answer per lookup request of any entity: ``(request_id, entity, status, tier, found_key)``.
 
     All entities share one plan keyed by ``(entity, key)``: the requested keys are read from the
     log in one pass, joined (as the broadcast side) to the key columns of every archive at once,
     counted per key, and the keys without exactly one archive match are joined to the live keys.
-    ``archives`` and ``lives`` map each entity to its tier tables.
+    ``archives`` and ``lives`` map each entity to its tier tables; ``carry`` names request columns
+    to pass through, and ``keep_key`` adds the requested ``lookup_key``.
     """
     entities = list(archives)
     path = F.col("path")
@@ -90,7 +93,7 @@ def serve_all(requests: DataFrame, archives: dict, lives: dict) -> DataFrame:
         ]
     )
     asked = requests.where((F.col("method") == "GET") & path.isin(*[e.lookup_path for e in entities])).select(
-        "request_id", entity.alias("entity"), key.alias("lookup_key")
+        "request_id", *carry, entity.alias("entity"), key.alias("lookup_key")
     )
     wanted = (
         asked.where(F.col("lookup_key").isNotNull())
@@ -132,4 +135,6 @@ def serve_all(requests: DataFrame, archives: dict, lives: dict) -> DataFrame:
         F.when(F.col("tier").isNotNull(), F.lit(200)).otherwise(F.lit(404)).cast("int").alias("status"),
         "tier",
         "found_key",
+        *carry,
+        *(["lookup_key"] if keep_key else []),
     )

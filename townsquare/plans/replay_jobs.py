@@ -83,30 +83,24 @@ def replay(requests: DataFrame, live: dict, archive: dict) -> DataFrame:
         stored=F.coalesce(F.col("stored"), F.lit(False)),
     )
 
-    lookups = []
-    for e in ENTITIES:
-        asked = lookup.request_keys(positioned, e).join(positioned.select("request_id", POSITION), "request_id")
-        static = lookup.tiered_lookup(lookup.requested_keys(positioned, e), archive[e], live[e], e).select(
-            "lookup_key", "tier", F.col(e.key).alias("found_key")
-        )
-        answered = asked.join(static, "lookup_key", "left")
-        earlier = stored_events[e]
-        joined = answered.join(
-            earlier,
-            (F.col("tier").isNull())
-            & (F.col("lookup_key") == F.col("_event_key"))
-            & (F.col("_event_pos") < F.col(POSITION)),
-            "left",
-        )
-        tier = F.coalesce(F.col("tier"), F.when(F.col("_event_key").isNotNull(), F.lit("live")))
-        found = F.coalesce(F.col("found_key"), F.col("_event_key"))
-        resolved = joined.select(
-            "request_id", F.lit(e.name).alias("entity"), tier.alias("tier"), found.alias("key")
-        )
-        lookups.append(resolved)
-    found = lookups[0]
-    for f in lookups[1:]:
-        found = found.unionByName(f)
+    served = lookup.serve_all(positioned, archive, live, carry=(POSITION,), keep_key=True)
+    earlier = stored_events[ENTITIES[0]].withColumn("_event_entity", F.lit(ENTITIES[0].name))
+    for e in ENTITIES[1:]:
+        earlier = earlier.unionByName(stored_events[e].withColumn("_event_entity", F.lit(e.name)))
+    joined = served.join(
+        earlier,
+        F.col("tier").isNull()
+        & (F.col("entity") == F.col("_event_entity"))
+        & (F.col("lookup_key") == F.col("_event_key"))
+        & (F.col("_event_pos") < F.col(POSITION)),
+        "left",
+    )
+    found = joined.select(
+        "request_id",
+        "entity",
+        F.coalesce(F.col("tier"), F.when(F.col("_event_key").isNotNull(), F.lit("live"))).alias("tier"),
+        F.coalesce(F.col("found_key"), F.col("_event_key")).alias("key"),
+    )
     gets = positioned.join(found, "request_id")
     gets = _answer(
         gets,
