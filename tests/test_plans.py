@@ -39,3 +39,12 @@ def test_ingest_plans_use_no_python(spark, sf001):
     from townsquare.plans.ingest_jobs import planned_status
 
     assert "Python" not in plan(planned_status(spark, sf001))
+
+
+def test_serving_lookups_scans_each_archive_once(spark, sf001):
+    from townsquare.plans.lookup_jobs import serve_lookups
+
+    text = plan(serve_lookups(spark, sf001))
+    for table in ("users", "posts", "messages", "likes", "locations"):
+        assert text.count(f"archive_{table}.parquet]") == 1, table
+    assert "Python" not in text
