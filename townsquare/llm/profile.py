@@ -46,7 +46,7 @@ def _word_hashes(words: list[str]) -> np.ndarray:
     return chunk.hashes(chunk.starts, chunk.ends)
 
 
-def _seen_before(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def seen_before(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item: does its document hold an equal one earlier, and does it hold an equal one at all?"""
     keys = texts.mix(hashes + owner.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
     order = np.argsort(keys, kind="stable")
@@ -74,17 +74,17 @@ def describe(chunk: texts.Chunk, common: np.ndarray, common_order: np.ndarray) -
     filled = words_before[breaks] > words_before[line_starts]
     line_starts, line_ends = line_starts[filled], breaks[filled]
     line_owner = chunk.owner(line_starts)
-    repeated_line, _ = _seen_before(line_owner, chunk.hashes(line_starts, line_ends))
+    repeated_line, _ = seen_before(line_owner, chunk.hashes(line_starts, line_ends))
 
     covered = np.zeros(len(hashes), bool)
     if len(hashes) > 2:
         whole = owner[2:] == owner[:-2]
         windows = (hashes[:-2] * np.uint64(3) + hashes[1:-1]) * np.uint64(5) + hashes[2:]
         found = np.zeros(len(windows), bool)
-        found[whole] = _seen_before(owner[:-2][whole], windows[whole])[1]
+        found[whole] = seen_before(owner[:-2][whole], windows[whole])[1]
         for shift in range(3):
             covered[shift : len(hashes) - 2 + shift] |= found
-    earlier_word, _ = _seen_before(owner, hashes)
+    earlier_word, _ = seen_before(owner, hashes)
 
     lowered = chunk.hashes(starts, ends, texts.lower_ascii(data))
     at = np.minimum(np.searchsorted(common, lowered), len(common) - 1)
