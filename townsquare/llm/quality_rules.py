@@ -18,17 +18,12 @@ MAX_CHAR_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.75
 
 
-def js_distance(counts: Column, reference: Column, size: int) -> Column:
+def js_distance(counts: Column, reference: Column) -> Column:
     """Jensen-Shannon distance, base 2, between a histogram and a reference of shares; null for an empty one."""
-    total = reduce(add, [F.get(counts, F.lit(i)) for i in range(size)]).cast("double")
-    terms = F.zip_with(
-        counts,
-        reference,
-        lambda c, q: F.when(c > 0, c / total * F.log2(2 * c / total / (c / total + q))).otherwise(0.0)
-        + F.when(q > 0, q * F.log2(2 * q / (c / total + q))).otherwise(0.0),
-    )
-    divergence = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2
-    return F.when(total > 0, F.sqrt(F.greatest(divergence, F.lit(0.0))))
+    part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
+    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, b: a + b)
+    divergence = lambda n: total(F.zip_with(counts, reference, lambda c, q: part(c / n, q) + part(q, c / n))) / 2
+    return texts.let(total(counts), lambda n: F.when(n > 0, F.sqrt(F.greatest(divergence(n), F.lit(0.0)))))
 
 
 def references(profiles: DataFrame) -> DataFrame:
@@ -60,8 +55,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     counts = texts.stored(spark, measured.select("doc_id.doc_id", "doc_id.lang", *measured.columns[1:]), "quality-profiles")
     known = F.broadcast(references(counts))  # a row per language
     distance = {
-        "char_distance": js_distance(F.col("char_classes"), F.col("chars"), len(profile.CLASSES)),
-        "word_distance": js_distance(F.col("common_words"), F.col("words"), len(profile.COMMON_WORDS)),
+        "char_distance": js_distance(F.col("char_classes"), F.col("chars")),
+        "word_distance": js_distance(F.col("common_words"), F.col("words")),
     }
     n_common = F.aggregate("common_words", F.lit(0), lambda a, b: a + b)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -6,8 +6,6 @@ built from SQL functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from townsquare.llm import texts
@@ -36,11 +34,6 @@ FALSE_TEXT = 0.05
 
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of a value that is computed once, however often `body` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Every leftmost non-overlapping match: start and end in code points, and the string of a group.
 
@@ -60,7 +53,7 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 
         return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.expr(ranges).alias("out")), step)["out"]
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, walk(found)).otherwise(F.expr(ranges)))
+    return texts.let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, walk(found)).otherwise(F.expr(ranges)))
 
 
 def form_spans(text: Column, kind: str) -> Column:
@@ -111,8 +104,8 @@ def random_candidates(text: Column) -> Column:
         alphabet = F.lit(None)
         for form, letters in reversed(ENCODINGS.items()):
             alphabet = F.when(x["string"].rlike(form), F.lit(letters)).otherwise(alphabet)
-        half = let(alphabet, lambda letters: distance_from_random(x["string"], letters) / 2)
-        log_p = let(half, lambda h: (F.log1p(h + h * h / 2) - h) / F.log(F.lit(10.0)))
+        half = texts.let(alphabet, lambda letters: distance_from_random(x["string"], letters) / 2)
+        log_p = texts.let(half, lambda h: (F.log1p(h + h * h / 2) - h) / F.log(F.lit(10.0)))
         return F.struct(
             x["start"].alias("start"), x["end"].alias("end"), F.greatest(log_p, F.lit(-30.0)).alias("log_p"),
             F.least(F.floor(F.log2(F.length(x["string"]))), F.lit(10)).cast("int").alias("length_class"),

@@ -6,7 +6,7 @@ same in every process, so results from different executors can be compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,11 @@ def stored(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def held_out(id_column: Column) -> Column:
     """True for the fifth of the ids that no classifier learns from."""
     return F.crc32(id_column.cast("string").cast("binary")) % 5 == 0
