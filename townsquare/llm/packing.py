@@ -35,6 +35,7 @@ CACHE_WORDS = 1_000_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: What Python takes for white space and the tokenizer doesn't.
 SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
+PUNCTUATION = frozenset(",.")
 
 
 class WordTokenizer:
@@ -50,12 +51,19 @@ class WordTokenizer:
     def encode(self, batch: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         for at in range(0, len(batch), 256):
-            words = [[text] if not SEPARATORS.isdisjoint(text) else text.split() for text in batch[at : at + 256]]
+            # Case makes no difference to the tokenizer; it does to the number of distinct words.
+            lowered = [text.lower() if text.isascii() and "<|" not in text else text for text in batch[at : at + 256]]
+            words = [[text] if not SEPARATORS.isdisjoint(text) else text.split() for text in lowered]
             if len(self.known) > CACHE_WORDS:
                 self.known.clear()
-            missing = list(set().union(*words).difference(self.known))
-            encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(missing, encoded, strict=True))
+            missing = set().union(*words).difference(self.known)
+            # Letters and the punctuation behind them are encoded apart, so only the letters need be new.
+            marked = [word for word in missing if word[-1:] in PUNCTUATION and word[:-1].isalpha() and word[:-1].isascii()]
+            parts = missing.difference(marked).union((word[:-1] for word in marked), PUNCTUATION).difference(self.known)
+            ordered = list(parts)
+            encoded = self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)
+            self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(ordered, encoded, strict=True))
+            self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
             for text in words:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, text)), "<u4")
 

@@ -22,8 +22,8 @@ from townsquare.llm.suffix_array import firsts, suffix_arrays
 STRING_BYTES, GRAM_BYTES = 50, 20
 #: What strings with the anchor can reach on either side of it, and half of that.
 REACH, HALF = STRING_BYTES - GRAM_BYTES, (STRING_BYTES - GRAM_BYTES) // 2
-#: Text whose anchors are compared in one task, and bytes whose suffixes are sorted at once.
-BUCKET_BYTES, SORT_BYTES = 64 << 20, 200_000
+#: Text whose anchors are compared in one task; bytes, or long texts, whose suffixes are sorted at once.
+BUCKET_BYTES, SORT_BYTES, SORT_TEXTS = 64 << 20, 200_000, 16
 
 #: around: hash of all the strings can reach; left, right: of the half nearest to the gram, with it.
 ANCHOR = np.dtype([("gram", "<u8"), ("around", "<u4"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("at", "<i4")])
@@ -116,7 +116,9 @@ def repeated_strings(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Suffix arrays bring equal strings together: the suffixes that start a whole string are compared
     with their neighbours, and a run of equal ones is a repeat for all but its smallest id.
     """
-    contexts = contexts[np.argsort(contexts["gram"], kind="stable")]
+    # By size of the gram's group: sorting takes as many steps as the largest text of a batch has groups.
+    _, gram, users = np.unique(contexts["gram"], return_inverse=True, return_counts=True)
+    contexts = contexts[np.lexsort((gram, users[gram]))]
     width = STRING_BYTES + REACH
     data = np.zeros((len(contexts), width + 1), np.uint8)  # the last column ends each context
     data[:, :width] = contexts["bytes"]
@@ -125,8 +127,9 @@ def repeated_strings(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     found = []
     at = 0
     while at < len(heads):
-        # Whole texts, one for each gram, up to SORT_BYTES.
-        stop = max(at + 1, np.searchsorted(heads, heads[at] + SORT_BYTES // (width + 1)))
+        # Whole texts, one for each gram: SORT_BYTES of them, or SORT_TEXTS if they are long.
+        size = (heads[at + 1] if at + 1 < len(heads) else len(contexts)) - heads[at]
+        stop = max(at + 1, np.searchsorted(heads, heads[at] + max(SORT_BYTES // (width + 1), SORT_TEXTS * size)))
         begin, end = heads[at] * (width + 1), (heads[stop] if stop < len(heads) else len(contexts)) * (width + 1)
         order = suffix_arrays(data[begin:end], (heads[at:stop] - heads[at]) * (width + 1)) + begin
         row, offset = np.divmod(order, width + 1)

@@ -105,7 +105,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
         weights, bias = train(list(batches))
         yield pa.RecordBatch.from_arrays([pa.array([np.append(weights, bias).astype(np.float32).tobytes()])], ["model"])
 
-    model = np.frombuffer(rows.repartition(1).mapInArrow(run, "model binary").first().model, np.float32)
+    fitted = rows.repartition(1).mapInArrow(run, "model binary").first()
+    if fitted is None:  # no rows, so no task ran
+        return train([])
+    model = np.frombuffer(fitted.model, np.float32)
     return model[:-1].astype(float), float(model[-1])
 
 
