@@ -98,3 +98,27 @@ def test_archive_jobs_match_reference_sql(spark, sf001, job_name):
 
     sql = getattr(jobs, job_name.upper() + "_SQL")
     assert collect(getattr(jobs, job_name)(spark, sf001)) == duck_rows(duck(sf001), sql)
+
+
+@pytest.mark.parametrize("name", ["post", "user"])
+def test_rows_arriving_during_the_rewrite_stay_live(spark, scratch, name, monkeypatch):
+    """A made-up row is appended after the new live table's content is decided, before it is committed."""
+    from townsquare.entities import entity as entity_named
+    from townsquare.plans import rollover
+    from townsquare.sources.store import TierStore
+
+    entity, store = entity_named(name), TierStore(spark, scratch)
+    row = lambda key: spark.range(1).select(
+        *(F.lit(key if f.name == entity.key else None).cast(f.dataType).alias(f.name) if f.name != "creation_time" else F.timestamp_seconds(F.lit(1)).alias(f.name) for f in entity.stored.fields)
+    )
+    store.append_live(entity, row("early"))
+    write = TierStore.replace_live
+
+    def slow(self, e, rows, replaced):
+        store.append_live(e, row("late"))
+        return write(self, e, rows, replaced)
+
+    monkeypatch.setattr(TierStore, "replace_live", slow)
+    rollover.rollover(store, entity)
+    live = {r[entity.key] for r in store.read_live(entity).collect()}
+    assert live == ({"early", "late"} if entity.retain_live else {"late"})

@@ -21,8 +21,9 @@ WRONG_TYPE = "wrong_type"
 # White space JSON allows around values.
 JSON_SPACE = " \t\r\n"
 
-# Variant types of a JSON number written without fraction or exponent.
-INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Variant types of a JSON number written without fraction or exponent; the last is for more than 64 bits.
+# A shorter decimal without a scale was written with a fraction of zero.
+INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 
 def parse(body: Column) -> Column:
@@ -31,13 +32,22 @@ def parse(body: Column) -> Column:
 
 
 def is_object(body: Column, parsed: Column) -> Column:
-    """True when the whole body is one JSON object (nothing but white space after it)."""
+    """True when the whole body is one JSON object (nothing but white space after it).
+
+    The parser ignores what follows a complete value. Inside an array or an object that is an
+    error, or a second element; a body that closes either bracket early fails in the other.
+    """
     trimmed = F.btrim(body, F.lit(JSON_SPACE))
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
     return F.coalesce(
         parsed.isNotNull()
         & F.schema_of_variant(parsed).startswith("OBJECT")
         & trimmed.startswith("{")
-        & trimmed.endswith("}"),
+        & trimmed.endswith("}")
+        & listed.isNotNull()
+        & F.try_variant_get(listed, "$[1]", "variant").isNull()
+        & held.isNotNull(),
         F.lit(False),
     )
 
@@ -50,11 +60,11 @@ def field_problem(parsed: Column, name: str, integer_ok: bool = False) -> Column
     """Reason a field fails (missing, null or wrong type), or null when it is acceptable."""
     value = _field(parsed, name)
     kind = F.schema_of_variant(value)
-    allowed = ("STRING",) + (INTEGER_TYPES if integer_ok else ())
+    allowed = (kind == "STRING") | kind.rlike(INTEGER_TYPES) if integer_ok else kind == "STRING"
     return (
         F.when(value.isNull(), F.lit(MISSING_FIELD))
         .when(F.is_variant_null(value), F.lit(NULL_FIELD))
-        .when(~kind.isin(*allowed), F.lit(WRONG_TYPE))
+        .when(~allowed, F.lit(WRONG_TYPE))
     )
 
 
@@ -80,5 +90,5 @@ def string_field(parsed: Column, name: str, integer_ok: bool = False) -> Column:
     text = F.when(kind == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))
     if not integer_ok:
         return text
-    number = F.try_variant_get(parsed, f"$.{name}", "bigint").cast("string")
-    return F.when(kind.isin(*INTEGER_TYPES), number).otherwise(text)
+    number = F.try_variant_get(parsed, f"$.{name}", "decimal(38,0)").cast("string")
+    return F.when(kind.rlike(INTEGER_TYPES), number).otherwise(text)

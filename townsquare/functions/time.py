@@ -11,9 +11,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Rendering of a creation time in responses: English day and month names, UTC, no milliseconds.
-RESPONSE_TIME_FORMAT = "EEE MMM dd HH:mm:ss 'UTC' yyyy"
-
 _DAY = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
@@ -25,7 +22,11 @@ def utc_wall_clock(ts: Column) -> Column:
 
 def render_time(ts: Column) -> Column:
     """Render a timestamp like ``Fri Jan 05 03:04:05 UTC 2024`` (UTC, milliseconds dropped)."""
-    return F.date_format(utc_wall_clock(ts), RESPONSE_TIME_FORMAT)
+    # Only the day is formatted as a date. A wall-clock time that the session zone skips when its
+    # clocks change would be moved, so the time of day is taken from the plain text form.
+    day = utc_date(ts)
+    clock = F.regexp_extract(utc_wall_clock(ts).cast("string"), r" (\d\d:\d\d:\d\d)", 1)
+    return F.concat(F.date_format(day, "EEE MMM dd "), clock, F.date_format(day, " 'UTC' yyyy"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -78,18 +78,31 @@ class Ledger:
             first_attempts.setdefault(parent(attempt), attempt)
         return sorted(whole + list(first_attempts.values()))
 
-    def batch_folder(self, batch_id: int) -> str:
-        return f"{self.folder}/{BATCH_PREFIX}{batch_id:012d}"
+    def batch_folder(self, batch_id: int, stream: str = "") -> str:
+        """Batches are numbered from 0 for each checkpoint, so the stream's own id is part of the name."""
+        return f"{self.folder}/{BATCH_PREFIX}{batch_id:012d}" + (f"-{stream}" if stream else "")
+
+    def without_decided(self, rows: DataFrame, part: str, schema: T.StructType, order: str) -> DataFrame:
+        """The rows no committed run has decided yet.
+
+        Rows past the largest decided order value go straight through; only those up to it, which
+        may have arrived late or belong to topics left out before, are compared with the history.
+        """
+        offset = self.offset()
+        if offset is None:
+            return rows
+        late = rows.where(F.col(order) <= F.lit(offset)).join(self.read(part, schema).select(order), order, "left_anti")
+        return rows.where(F.col(order) > F.lit(offset)).unionByName(late)
 
     def batch_runs_in(self, folder: str) -> list[str]:
         return sorted(c for c, directory in fs.children(self.spark, folder) if directory and self.committed(c))
 
-    def batch_runs(self, batch_id: int) -> list[str]:
+    def batch_runs(self, batch_id: int, stream: str = "") -> list[str]:
         """Committed attempts of one micro-batch; only that batch's folder is listed."""
-        return self.batch_runs_in(self.batch_folder(batch_id))
+        return self.batch_runs_in(self.batch_folder(batch_id, stream))
 
-    def new_batch_run(self, batch_id: int) -> str:
-        return f"{self.batch_folder(batch_id)}/attempt-{uuid.uuid4().hex[:12]}"
+    def new_batch_run(self, batch_id: int, stream: str = "") -> str:
+        return f"{self.batch_folder(batch_id, stream)}/attempt-{uuid.uuid4().hex[:12]}"
 
     def unapplied(self) -> list[str]:
         applied = {m.rstrip("/").rsplit("/", 1)[0] for m in fs.glob(self.spark, f"{self.folder}/*/{RUN_APPLIED}")}
@@ -245,35 +258,32 @@ def ingest(
     Output: one row per ``arrival_seq`` of ``inbound`` with ``topic``, ``key``, ``stored``,
     ``confirmed`` and the wire ``record`` as JSON.
 
-    Inbound rows are a topic's log, ingested in arrival order: every committed run records the
-    largest ``arrival_seq`` it decided (its offset), and a run reads only the rows after the
-    newest offset - a filter that reaches the Parquet scan - so a whole table can be ingested
-    again, or in pieces, without comparing it with the history of earlier runs.
+    A whole table can be ingested again or in pieces, in any order: every committed run records the
+    largest ``arrival_seq`` it decided, and only rows up to it are looked up in earlier decisions.
     """
     ledger = Ledger(store, ledger_name)
     recover(store, ledger)
-    offset = ledger.offset()
-    pending = inbound if offset is None else inbound.where(F.col("arrival_seq") > F.lit(offset))
+    pending = ledger.without_decided(inbound, "decided", DECIDED_SCHEMA, "arrival_seq")
     _write_run(store, ledger, ledger.new_run(), pending, entities)
     return read_status(store, ledger_name).join(inbound.select("arrival_seq"), "arrival_seq", "left_semi")
 
 
 def ingest_batch(
-    store: TierStore, batch: DataFrame, batch_id: int, entities=ENTITIES, ledger_name: str = "ingest_status"
+    store: TierStore, batch: DataFrame, batch_id: int, entities=ENTITIES, ledger_name: str = "ingest_status", stream: str = ""
 ) -> None:
-    """Ingest one micro-batch of a stream exactly once.
+    """Ingest one micro-batch of a stream exactly once; ``stream`` tells several streams into one store apart.
 
     The stream's checkpoint hands out disjoint batches and replays a failed one with the same id,
     so only this batch's own folder is consulted: a committed attempt is completed (its rows
     appended if that had not happened) and nothing is decided again. No history is scanned.
     """
     ledger = Ledger(store, ledger_name)
-    done = ledger.batch_runs(batch_id)
+    done = ledger.batch_runs(batch_id, stream)
     if done:
         if not fs.exists(store.spark, f"{done[0]}/{RUN_APPLIED}"):
             apply_run(store, ledger, done[0], entities)
         return
-    _write_run(store, ledger, ledger.new_batch_run(batch_id), batch, entities)
+    _write_run(store, ledger, ledger.new_batch_run(batch_id, stream), batch, entities)
 
 
 CONFIRMATION_SCHEMA = T.StructType(

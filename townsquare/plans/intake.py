@@ -107,23 +107,22 @@ def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame) -
 def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
     """Run intake over the POST requests not processed yet; return the status of every POST request.
 
-    The log is taken in request-id order: each committed run records the largest request id it
-    handled, and a run reads only later requests.
+    Requests past the largest id handled so far go straight through; earlier ones are processed
+    unless a committed run has classified them.
     """
     ledger = Ledger(store, ledger_name)
-    offset = ledger.offset()
-    pending = requests if offset is None else requests.where(F.col("request_id") > F.lit(offset))
+    pending = ledger.without_decided(requests, "classified", CLASSIFIED_SCHEMA, "request_id")
     _write_run(store, ledger, ledger.new_run(), pending)
     posts = requests.where(F.col("method") == "POST").select("request_id")
     return read_status(store, ledger_name).join(posts, "request_id", "left_semi")
 
 
-def intake_batch(store: TierStore, batch: DataFrame, batch_id: int, ledger_name: str = INTAKE_LEDGER) -> None:
+def intake_batch(store: TierStore, batch: DataFrame, batch_id: int, ledger_name: str = INTAKE_LEDGER, stream: str = "") -> None:
     """Run intake over one micro-batch exactly once; a replayed batch finds its committed run."""
     ledger = Ledger(store, ledger_name)
-    if ledger.batch_runs(batch_id):
+    if ledger.batch_runs(batch_id, stream):
         return
-    _write_run(store, ledger, ledger.new_batch_run(batch_id), batch)
+    _write_run(store, ledger, ledger.new_batch_run(batch_id, stream), batch)
 
 
 def read_status(store: TierStore, ledger_name: str = INTAKE_LEDGER) -> DataFrame:

@@ -5,8 +5,8 @@ For one entity, against a tier store:
 1. pin the files of the current live generation;
 2. append the pinned rows whose key the archive lacks to the archive, partitioned by UTC day;
 3. write the next live generation: empty for activity entities, and for users (who are never
-   purged) the archived rows plus unarchived live rows; files that were appended to the live table
-   after step 1 are carried over unchanged, so rows arriving during the run stay live.
+   purged) the archived rows. It lists the files it replaces; files that were appended to the live
+   table after step 1 aren't among them, so rows arriving during the run stay live.
 
 Nothing is overwritten or deleted. The archive append is one Spark write job, committed whole or
 not at all; a run that stops after it is completed by running it again: the append then finds
@@ -25,18 +25,12 @@ from townsquare.sources import tables
 from townsquare.sources.store import TierStore
 
 
-def _carried_files(store: TierStore, entity: Entity, pinned: list[str]) -> list[str]:
-    known = set(pinned)
-    return [f for f in store.live_files(entity) if f not in known]
-
-
 def purge(store: TierStore, entity: Entity) -> None:
     """Rewrite an entity's live table without the rows whose key is archived."""
     pinned = store.live_files(entity)
     live = store.read_live(entity, pinned)
     kept = unarchived(live, store.read_archive(entity), entity)
-    carried = store.read_live(entity, _carried_files(store, entity, pinned))
-    store.replace_live(entity, kept.unionByName(carried))
+    store.replace_live(entity, kept, pinned)
 
 
 def rollover(store: TierStore, entity: Entity) -> None:
@@ -44,14 +38,11 @@ def rollover(store: TierStore, entity: Entity) -> None:
     pinned = store.live_files(entity)
     live = store.read_live(entity, pinned)
     store.append_archive(entity, unarchived(live, store.read_archive(entity), entity))
-
-    carried = _carried_files(store, entity, pinned)
     if entity.retain_live:
-        rows = store.read_archive(entity).select(*entity.stored_columns)
-        store.replace_live(entity, rows.unionByName(store.read_live(entity, carried)))
+        store.replace_live(entity, store.read_archive(entity).select(*entity.stored_columns), pinned)
     else:
         # Every pinned row is archived now: its key was archived already, or it was just appended.
-        store.replace_live(entity, store.read_live(entity, carried) if carried else None)
+        store.replace_live(entity, None, pinned)
 
 
 def rollover_all(store: TierStore, entities: tuple[Entity, ...] = ENTITIES) -> DataFrame:

@@ -31,6 +31,8 @@ from townsquare.sources.files import write_parquet
 
 # Marks a live generation that holds only additions to the base live table.
 EXTENDS_BASE = "_EXTENDS_BASE"
+# Lists the files that a live generation took the place of.
+REPLACED = "_REPLACED"
 
 
 class TierStore:
@@ -69,7 +71,12 @@ class TierStore:
         own = fs.data_files(self.spark, generation) if generation else []
         if generation is None or fs.exists(self.spark, f"{generation}/{EXTENDS_BASE}"):
             return self._base_files(tables.LIVE, entity) + own
-        return own
+        if not fs.exists(self.spark, f"{generation}/{REPLACED}"):
+            return own
+        # Files added to the previous generation while this one was written are still live.
+        previous, *replaced = fs.read_text(self.spark, f"{generation}/{REPLACED}").split("\n")
+        known = set(replaced)
+        return own + [f for f in (fs.data_files(self.spark, previous) if previous else []) if f not in known]
 
     def read_live(self, entity: Entity, files: list[str] | None = None) -> DataFrame:
         """The live table, or exactly the given snapshot of its files."""
@@ -77,10 +84,10 @@ class TierStore:
 
     def read_archive(self, entity: Entity) -> DataFrame:
         own = tables.read_parquet(self.spark, self.archive_location(entity), entity.archive_schema)
-        base = self._base_files(tables.ARCHIVE, entity)
-        if not base:
+        if self.base is None:
             return own
-        return tables.read_files(self.spark, base, entity.archive_schema).unionByName(own)
+        # By folder, not by file: the day is in the folders' names, and days can be skipped.
+        return tables.read_archive(self.spark, self.base, entity).unionByName(own)
 
     # -- writes ----------------------------------------------------------------------------
     def _new_generation(self, entity: Entity) -> str:
@@ -92,25 +99,32 @@ class TierStore:
         ]
         return f"{location}/{tables.GENERATION_PREFIX}{(max(numbers) + 1) if numbers else 0:05d}"
 
-    def _write_generation(self, entity: Entity, rows: DataFrame, extends_base: bool) -> str:
+    def _write_generation(
+        self, entity: Entity, rows: DataFrame, extends_base: bool, replaced: list[str] | None = None
+    ) -> str:
+        previous = self.live_generation(entity)
         target = self._new_generation(entity)
         write_parquet(rows.select(*entity.stored_columns), target, mode="errorifexists")
         if extends_base:
             fs.touch(self.spark, f"{target}/{EXTENDS_BASE}")
+        if replaced is not None:
+            fs.write_text(self.spark, f"{target}/{REPLACED}", "\n".join([previous or "", *replaced]))
         fs.touch(self.spark, f"{target}/{tables.GENERATION_COMMITTED}")
         return target
 
-    def replace_live(self, entity: Entity, rows: DataFrame | None) -> str:
-        """Write ``rows`` as the complete new live table and make it current once written.
+    def replace_live(self, entity: Entity, rows: DataFrame | None, replaced: list[str]) -> str:
+        """Write ``rows`` in place of the files ``replaced`` and make them current once written.
 
-        ``None`` makes the live table empty without running a job.
+        Rows appended to the live table in the meantime are in other files and stay live. ``None``
+        replaces the files by nothing, without running a job.
         """
         if rows is None:
-            target = self._new_generation(entity)
+            previous, target = self.live_generation(entity), self._new_generation(entity)
             fs.mkdirs(self.spark, target)
+            fs.write_text(self.spark, f"{target}/{REPLACED}", "\n".join([previous or "", *replaced]))
             fs.touch(self.spark, f"{target}/{tables.GENERATION_COMMITTED}")
             return target
-        return self._write_generation(entity, rows, extends_base=False)
+        return self._write_generation(entity, rows, extends_base=False, replaced=replaced)
 
     def append_live(self, entity: Entity, rows: DataFrame) -> None:
         """Append rows to the live table."""

@@ -11,6 +11,7 @@ consumed and a restart resumes after them.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +39,21 @@ def publish(records: DataFrame, entity: Entity, sink_root: str, topic: str | Non
     return avro.write_wire(records, entity, target, mode="append")
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Structured Streaming keeps in a checkpoint, the same after every restart."""
+    return json.loads(fs.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
 def publish_stream(records: DataFrame, entity: Entity, sink_root: str, checkpoint: str, topic: str | None = None):
     """Publish a stream of wire records to a topic folder; returns the running streaming query.
 
-    Each micro-batch is written to its own ``batch=<id>`` folder, and a replayed batch whose folder
+    Each micro-batch is written to its own folder, named by the stream and the batch, and a replayed batch whose folder
     is already complete is skipped, so every record is published once.
     """
     target = topic_folder(sink_root, topic or entity.name)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{target}/batch={batch_id}"
+        folder = f"{target}/batch={stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
         if fs.exists(batch.sparkSession, f"{folder}/{PUBLISHED}"):
             return
         attempt = f"{folder}/attempt={uuid.uuid4().hex[:12]}"

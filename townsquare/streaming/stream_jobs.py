@@ -105,7 +105,7 @@ def start_ingest(
     stream = topics.table_stream(spark, inbound_location, INBOUND_SCHEMA, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_runs.ingest_batch(store, batch, batch_id)
+        ingest_runs.ingest_batch(store, batch, batch_id, stream=topics.stream_id(spark, checkpoint))
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -133,7 +133,7 @@ def start_intake(
     stream = topics.table_stream(spark, requests_location, REQUEST_SCHEMA, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        intake_runs.intake_batch(store, batch, batch_id)
+        intake_runs.intake_batch(store, batch, batch_id, stream=topics.stream_id(spark, checkpoint))
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
