@@ -8,7 +8,7 @@ together with those around the same gram, and equal surroundings only once.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,63 +22,91 @@ from townsquare.llm.suffix_array import firsts, suffix_arrays
 STRING_BYTES, GRAM_BYTES = 50, 20
 #: What strings with the anchor can reach on either side of it, and half of that.
 REACH, HALF = STRING_BYTES - GRAM_BYTES, (STRING_BYTES - GRAM_BYTES) // 2
-#: Text whose anchors are compared in one task; bytes, or long texts, whose suffixes are sorted at once.
-BUCKET_BYTES, SORT_BYTES, SORT_TEXTS = 64 << 20, 200_000, 16
-
-#: around: hash of all the strings can reach; left, right: of the half nearest to the gram, with it.
-ANCHOR = np.dtype([("gram", "<u8"), ("around", "<u4"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("at", "<i4")])
-PROBE = np.dtype([("gram", "<u8"), ("at", "<i4")])
-#: Surroundings of an anchor: the bytes before `at - REACH` and after the text are PAD, which no UTF-8 text has.
-CONTEXT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("bytes", "u1", STRING_BYTES + REACH)])
-PAD = 0xFF
-
-
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each `width` neighbours."""
+#: Text whose anchors are compared in one task; bytes whose suffixes are sorted at once, or as many long texts.
+BUCKET_BYTES, SORT_BYTES, SORT_TEXTS = 16 << 20, 800_000, 16
+
+#: An anchor stands for the strings whose least gram it is; together they reach `before` and `after` bytes
+#: beyond it. around: hash of all they reach; left, right: of the half nearest to the gram.
+ANCHOR = np.dtype(
+    [("gram", "<u8"), ("around", "<u4"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("at", "<i4"), ("before", "u1"), ("after", "u1")]
+)
+PROBE = np.dtype([("gram", "<u8"), ("at", "<i4"), ("before", "u1"), ("after", "u1")])
+#: Surroundings of an anchor without its gram: REACH bytes on each side, 0 beyond `before` and `after`.
+CONTEXT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("before", "u1"), ("after", "u1"), ("bytes", "u1", 2 * REACH)])
+#: Stands for the gram when suffixes are sorted; no UTF-8 text has this byte.
+GRAM_MARK = 0xFF
+
+
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """For each `width` neighbours, where their least value is; the first of equal ones."""
+    places = np.arange(len(values), dtype=np.int32)
     reached = 1
-    while 2 * reached <= width:
-        values = np.minimum(values[:-reached], values[reached:])
-        reached *= 2
-    return np.minimum(values[: len(values) - width + reached], values[width - reached :])
+    while reached < width:
+        step = min(reached, width - reached)
+        later = values[step:] < values[:-step]
+        places = np.where(later, places[step:], places[:-step])
+        values = np.minimum(values[step:], values[:-step])
+        reached += step
+    return places
 
 
 def anchors(chunk: texts.Chunk, ids: np.ndarray) -> np.ndarray:
-    """ANCHOR rows of a chunk's documents. Every string of STRING_BYTES inside a document has one in it."""
+    """ANCHOR rows of a chunk's documents. Every string of STRING_BYTES inside a document belongs to one."""
     size = len(chunk.data)
     if size < STRING_BYTES:
         return np.empty(0, ANCHOR)
     starts = np.arange(size - GRAM_BYTES + 1)
     grams = chunk.hashes(starts, starts + GRAM_BYTES)
-    least = _least(grams, REACH + 1)
+    places = least_places(grams, REACH + 1)
     long = chunk.ends - chunk.starts >= STRING_BYTES
-    change = np.zeros(len(least) + 1, np.int8)
+    change = np.zeros(len(places) + 1, np.int8)
     change[chunk.starts[long]] = 1
     change[(chunk.ends - STRING_BYTES + 1)[long]] -= 1
-    # The greatest least value of the strings around a gram is its own if it is the least in any.
-    inverse = np.where(np.cumsum(change[:-1]) > 0, ~least, ~np.uint64(0))
-    edge = np.full(REACH, ~np.uint64(0))
-    at = np.flatnonzero(~_least(np.concatenate([edge, inverse, edge]), REACH + 1)[: len(grams)] == grams)
+    # Strings that cross documents belong to no anchor; the others' anchors ascend with them.
+    places = np.where(np.cumsum(change[:-1], dtype=np.int8) > 0, places, -1)
+    cuts = np.flatnonzero(firsts(places))
+    lasts = np.append(cuts[1:], len(places)) - 1
+    inside = places[cuts] >= 0
+    low, high = cuts[inside], lasts[inside] + STRING_BYTES
+    at = places[low].astype(np.int64)
     owner = chunk.owner(at)
-    first, last = chunk.starts[owner], chunk.ends[owner]
     found = np.empty(len(at), ANCHOR)
-    found["gram"], found["doc"], found["at"] = grams[at], ids[owner], at - first
-    reach = lambda before, after: (np.maximum(at - before, first), np.minimum(at + GRAM_BYTES + after, last))
-    bounds = [reach(REACH, REACH), reach(HALF, 0), reach(0, HALF)]
-    hashes = chunk.hashes(np.concatenate([b[0] for b in bounds]), np.concatenate([b[1] for b in bounds])).reshape(3, -1)
-    found["around"], found["left"], found["right"] = hashes
+    found["gram"], found["doc"], found["at"] = grams[at], ids[owner], at - chunk.starts[owner]
+    found["before"], found["after"] = at - low, high - at - GRAM_BYTES
+    bounds = [(low, high), (np.maximum(at - HALF, low), at), (at + GRAM_BYTES, np.minimum(at + GRAM_BYTES + HALF, high))]
+    found["around"], found["left"], found["right"] = (chunk.hashes(*b) for b in bounds)
     return found
 
 
+def packed(rows: np.ndarray) -> bytes:
+    """Rows column by column, which compresses better."""
+    return b"".join(rows[name].tobytes() for name in rows.dtype.names)
+
+
+def unpacked(blobs: Iterable[bytes], kind: np.dtype) -> np.ndarray:
+    """The rows of several `packed` results."""
+    parts = []
+    for blob in blobs:
+        rows, at = np.empty(len(blob) // kind.itemsize, kind), 0
+        for name in kind.names:
+            rows[name] = np.frombuffer(blob, kind[name], len(rows), at)
+            at += kind[name].itemsize * len(rows)
+        parts.append(rows)
+    return np.concatenate(parts) if parts else np.empty(0, kind)
+
+
 def split_repeats(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted anchors, and which of them have the same surroundings in a document with a smaller id."""
-    found = found[np.lexsort((found["doc"], found["around"], found["gram"]))]
-    new = firsts(found["gram"], found["around"])
+    # `around` differs wherever the reach does, but for a chance that `before` and `after` rule out.
+    found = found[np.lexsort((found["doc"], found["after"], found["before"], found["around"], found["gram"]))]
+    new = firsts(found["gram"], found["around"], found["before"], found["after"])
     return found, found["doc"] > found["doc"][np.flatnonzero(new)][np.cumsum(new) - 1] if len(found) else np.empty(0, bool)
 
 
 def covered(anchor: np.ndarray) -> np.ndarray:
-    """Byte ranges (start, end) that the strings with an anchor fill; the text's bounds cut them later."""
-    return np.stack([anchor["at"] - REACH, anchor["at"] + STRING_BYTES], axis=1).astype("<i4")
+    """Byte ranges (start, end) that an anchor's strings fill."""
+    at = anchor["at"]
+    return np.stack([at - anchor["before"], at + GRAM_BYTES + anchor["after"]], axis=1).astype("<i4")
 
 
 def by_document(docs: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
@@ -88,69 +116,99 @@ def by_document(docs: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list
     return docs[order][cuts], [[part.tobytes() for part in np.split(v[order], cuts[1:])] if len(cuts) else [] for v in values]
 
 
+def in_several(rows: np.ndarray, side: str) -> np.ndarray:
+    """Which anchors have the same gram and the same half next to it in more than one document."""
+    order = np.lexsort((rows[side], rows["gram"]))
+    heads = np.flatnonzero(firsts(rows["gram"][order], rows[side][order]))
+    shared = np.zeros(len(rows), bool)
+    if len(heads):
+        docs = rows["doc"][order]
+        several = np.minimum.reduceat(docs, heads) != np.maximum.reduceat(docs, heads)
+        shared[order] = np.repeat(several, np.diff(np.append(heads, len(order))))
+    return shared
+
+
 def compare_anchors(frame: pd.DataFrame) -> pd.DataFrame:
     """Of one bucket's anchors: ranges that are repeats for sure, and anchors whose surroundings must be compared."""
-    found, repeat = split_repeats(np.frombuffer(b"".join(frame["anchors"]), ANCHOR))
-    sure = np.concatenate([np.frombuffer(b"".join(frame["repeats"]), ANCHOR), found[repeat]])
+    found, repeat = split_repeats(unpacked(frame["anchors"], ANCHOR))
+    sure = np.concatenate([unpacked(frame["repeats"], ANCHOR), found[repeat]])
     rest = found[~repeat]
-    # A string reaches at least HALF of the way on one side, so a partner shares that half and the gram.
-    shared = np.zeros(len(rest), bool)
-    for side in ("left", "right"):
-        order = np.lexsort((rest["doc"], rest[side], rest["gram"]))
-        new = firsts(rest["gram"][order], rest[side][order]) if len(order) else np.empty(0, bool)
-        heads = np.flatnonzero(new)
-        last = np.append(heads[1:], len(order)) - 1
-        several = rest["doc"][order[heads]] != rest["doc"][order[last]]
-        shared[order] |= several[np.cumsum(new) - 1]
-    rest = rest[shared]
+    # A string fills the half before its gram or more than the half after it, so a partner shares one of them.
+    left, right = rest["before"] >= HALF, rest["after"] > HALF
+    left[left], right[right] = in_several(rest[left], "left"), in_several(rest[right], "right")
+    # Where only one half is shared, only the strings that fill it can repeat.
+    rest["after"] = np.where(right, rest["after"], np.minimum(rest["after"], REACH - HALF))
+    rest["before"] = np.where(left, rest["before"], np.minimum(rest["before"], HALF - 1))
+    rest = rest[left | right]
     probes = np.empty(len(rest), PROBE)
-    probes["gram"], probes["at"] = rest["gram"], rest["at"]
+    for name in PROBE.names:
+        probes[name] = rest[name]
     ids, (known,) = by_document(sure["doc"], covered(sure))
     others, (open_,) = by_document(rest["doc"], probes)
     return pd.concat([pd.DataFrame({"doc_id": ids, "ranges": known, "probes": None}), pd.DataFrame({"doc_id": others, "ranges": None, "probes": open_})])
 
 
+def same_contexts(contexts: np.ndarray) -> np.ndarray:
+    """Which contexts are wholly equal to one of a document with a smaller id."""
+    weights = texts.mix(np.arange(1, 2 * REACH + 1, dtype=np.uint64)) | np.uint64(1)
+    key = texts.mix((contexts["bytes"] * weights).sum(axis=1, dtype=np.uint64))
+    order = np.lexsort((contexts["doc"], contexts["after"], contexts["before"], key, contexts["gram"]))
+    new = firsts(*(column[order] for column in (contexts["gram"], key, contexts["before"], contexts["after"])))
+    docs = contexts["doc"][order]
+    same = np.zeros(len(contexts), bool)
+    if len(order):
+        same[order] = docs > docs[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return same
+
+
 def repeated_strings(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(doc, start) of every string in the surroundings of equal grams that a smaller document has too.
 
     Suffix arrays bring equal strings together: the suffixes that start a whole string are compared
     with their neighbours, and a run of equal ones is a repeat for all but its smallest id.
     """
+    if not len(contexts):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     # By size of the gram's group: sorting takes as many steps as the largest text of a batch has groups.
     _, gram, users = np.unique(contexts["gram"], return_inverse=True, return_counts=True)
     contexts = contexts[np.lexsort((gram, users[gram]))]
-    width = STRING_BYTES + REACH
-    data = np.zeros((len(contexts), width + 1), np.uint8)  # the last column ends each context
-    data[:, :width] = contexts["bytes"]
-    data = data.ravel()
-    heads = np.flatnonzero(firsts(contexts["gram"])) if len(contexts) else np.empty(0, np.int64)
+    before, after = (contexts[name].astype(np.int64) for name in ("before", "after"))
+    # Each context is what is before the gram, a mark for the gram, what is after it, and an end.
+    data = np.zeros((len(contexts), 2 * REACH + 2), np.uint8)
+    data[:, :REACH], data[:, REACH], data[:, REACH + 1 : -1] = contexts["bytes"][:, :REACH], GRAM_MARK, contexts["bytes"][:, REACH:]
+    column = np.arange(data.shape[1])
+    data = data[((column >= REACH - before[:, None]) & (column <= REACH + after[:, None])) | (column == data.shape[1] - 1)]
+    begins = np.concatenate([[0], np.cumsum(before + after + 2)])
+    heads = begins[np.append(np.flatnonzero(firsts(contexts["gram"])), len(contexts))]
+    strings = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(REACH, np.uint8)), REACH + 1)
     found = []
     at = 0
-    while at < len(heads):
+    while at < len(heads) - 1:
         # Whole texts, one for each gram: SORT_BYTES of them, or SORT_TEXTS if they are long.
-        size = (heads[at + 1] if at + 1 < len(heads) else len(contexts)) - heads[at]
-        stop = max(at + 1, np.searchsorted(heads, heads[at] + max(SORT_BYTES // (width + 1), SORT_TEXTS * size)))
-        begin, end = heads[at] * (width + 1), (heads[stop] if stop < len(heads) else len(contexts)) * (width + 1)
-        order = suffix_arrays(data[begin:end], (heads[at:stop] - heads[at]) * (width + 1)) + begin
-        row, offset = np.divmod(order, width + 1)
-        order, row, offset = (x[offset <= REACH] for x in (order, row, offset))
-        strings = np.lib.stride_tricks.sliding_window_view(data, STRING_BYTES)[order]
-        whole = (strings[:, 0] != PAD) & (strings[:, -1] != PAD)
-        strings, row, offset = strings[whole], row[whole], offset[whole]
-        if len(row):
-            gram = contexts["gram"][row]
-            new = np.append(True, (gram[1:] != gram[:-1]) | (strings[1:] != strings[:-1]).any(axis=1))
-            docs = contexts["doc"][row]
-            least = np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1]
-            repeat = docs > least
-            found.append((docs[repeat], (contexts["at"][row] - REACH + offset)[repeat]))
+        size = max(SORT_BYTES, SORT_TEXTS * (heads[at + 1] - heads[at]))
+        stop = min(max(at + 1, np.searchsorted(heads, heads[at] + size)), len(heads) - 1)
+        order = suffix_arrays(data[heads[at] : heads[stop]], heads[at:stop] - heads[at]) + heads[at]
+        first, last = np.searchsorted(begins, (heads[at], heads[stop]))
+        row = np.repeat(np.arange(first, last), np.diff(begins[first : last + 1]))[order - heads[at]]
+        offset = order - begins[row]
+        whole = offset <= before[row] + after[row] - REACH
+        order, row, offset = order[whole], row[whole], offset[whole]
+        gram, string = contexts["gram"][row], strings[order]
+        new = np.append(True, (gram[1:] != gram[:-1]) | (string[1:] != string[:-1]).any(axis=1))
+        docs = contexts["doc"][row]
+        least = np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1]
+        repeat = docs > least
+        found.append((docs[repeat], (contexts["at"][row] - before[row] + offset)[repeat]))
         at = stop
-    return tuple(np.concatenate([f[n] for f in found]) if found else np.empty(0, np.int64) for n in range(2))
+    return tuple(np.concatenate([f[n] for f in found]) for n in range(2))
 
 
 def compare_contexts(frame: pd.DataFrame) -> pd.DataFrame:
-    docs, starts = repeated_strings(np.frombuffer(b"".join(frame["contexts"]), CONTEXT))
-    ids, (found,) = by_document(docs, np.stack([starts, starts + STRING_BYTES], axis=1).astype("<i4"))
+    contexts = np.frombuffer(b"".join(frame["contexts"]), CONTEXT)
+    same = same_contexts(contexts)
+    docs, starts = repeated_strings(contexts[~same])
+    found = np.concatenate([covered(contexts[same]), np.stack([starts, starts + STRING_BYTES], axis=1).astype("<i4")])
+    ids, (found,) = by_document(np.concatenate([contexts["doc"][same], docs]), found)
     return pd.DataFrame({"doc_id": ids, "ranges": found})
 
 
@@ -176,7 +234,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             for chunk in texts.chunks(batch["text"]):
                 found, repeat = split_repeats(anchors(chunk, ids[chunk.first :]))
                 repeats = dict(dealt(found[repeat], buckets))
-                rows = [(b, part[np.argsort(part["doc"], kind="stable")].tobytes(), repeats.get(b, part[:0]).tobytes()) for b, part in dealt(found[~repeat], buckets)]
+                new = dict(dealt(found[~repeat], buckets))
+                rows = [(b, *(packed(np.sort(part.get(b, found[:0]), order=["doc", "at"])) for part in (new, repeats))) for b in new]
                 columns = zip(*rows, strict=True) if rows else [[]] * 3
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["bucket", "anchors", "repeats"])
 
@@ -188,10 +247,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             rows = []
             for number, text, probes in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["probes"].to_pylist(), strict=True):
                 probes = np.frombuffer(b"".join(probes), PROBE)
-                padded = np.pad(np.frombuffer(text.encode(), np.uint8), (REACH, STRING_BYTES), constant_values=PAD)
+                padded = np.pad(np.frombuffer(text.encode(), np.uint8), REACH)
                 context = np.empty(len(probes), CONTEXT)
-                context["gram"], context["doc"], context["at"] = probes["gram"], number, probes["at"]
-                context["bytes"] = np.lib.stride_tricks.sliding_window_view(padded, STRING_BYTES + REACH)[probes["at"]]
+                context["doc"] = number
+                for name in PROBE.names:
+                    context[name] = probes[name]
+                around = np.lib.stride_tricks.sliding_window_view(padded, STRING_BYTES + REACH)[probes["at"]]
+                sides = np.concatenate([around[:, :REACH], around[:, -REACH:]], axis=1)
+                place = np.arange(2 * REACH)
+                context["bytes"] = np.where((place >= REACH - probes["before"][:, None]) & (place < REACH + probes["after"][:, None]), sides, 0)
                 rows.append(context)
             parts = list(dealt(np.concatenate(rows), buckets)) if rows else []
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in parts], pa.int64()), pa.array([p.tobytes() for _, p in parts], pa.binary())], ["bucket", "contexts"])
