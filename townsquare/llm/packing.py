@@ -32,10 +32,30 @@ WELL_FILLED = 0.995
 #: Entries of a word cache before it starts anew, which bounds a worker's memory.
 CACHE_WORDS = 1_000_000
 
+#: How the vocabulary marks a token that ends a word, and the new words encoded as one line.
+WORD_END, LINE_WORDS = "</w>", 64
+
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: What Python takes for white space and the tokenizer doesn't.
 SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
-PUNCTUATION = frozenset(",.")
+#: Marks that the tokenizer splits from the letters before them. The apostrophe isn't one: it can begin a suffix.
+PUNCTUATION = ",.;:!?#$%&*)"
+
+
+def plain(word: str) -> bool:
+    """Whether a word is only letters that stay letters in lower case, so that the tokenizer never splits it first."""
+    return word.isalpha() and (word.isascii() or max(word) <= "\xff")
+
+
+def lowered(text: str) -> str:
+    """The text in lower case where that makes no difference to the tokenizer; it does to the number of distinct words."""
+    if "<|" in text:  # special tokens
+        return text
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:  # other letters may change in number or be composed first
+        return text
+    return text.lower()
 
 
 class WordTokenizer:
@@ -47,23 +67,36 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def learn(self, words: set[str]) -> None:
+        """Encodes new words. Plain ones go many at a time, and their ids are told apart by the tokens that end a word."""
+        letters = [word for word in words if plain(word)]
+        lines = [" ".join(letters[at : at + LINE_WORDS]) for at in range(0, len(letters), LINE_WORDS)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.array([number for line in encoded for number in line.ids], "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        self.known.update((word, data[start:end]) for word, start, end in zip(letters, [0, *ends][: len(ends)], ends, strict=True))
+        others = list(words.difference(letters))
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(others, encoded, strict=True))
 
     def encode(self, batch: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
         for at in range(0, len(batch), 256):
-            # Case makes no difference to the tokenizer; it does to the number of distinct words.
-            lowered = [text.lower() if text.isascii() and "<|" not in text else text for text in batch[at : at + 256]]
-            words = [[text] if not SEPARATORS.isdisjoint(text) else text.split() for text in lowered]
+            cased = map(lowered, batch[at : at + 256])
+            words = [[text] if not SEPARATORS.isdisjoint(text) else text.split() for text in cased]
             if len(self.known) > CACHE_WORDS:
                 self.known.clear()
             missing = set().union(*words).difference(self.known)
             # Letters and the punctuation behind them are encoded apart, so only the letters need be new.
-            marked = [word for word in missing if word[-1:] in PUNCTUATION and word[:-1].isalpha() and word[:-1].isascii()]
-            parts = missing.difference(marked).union((word[:-1] for word in marked), PUNCTUATION).difference(self.known)
-            ordered = list(parts)
-            encoded = self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)
-            self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(ordered, encoded, strict=True))
-            self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
+            stems = {word: word.rstrip(PUNCTUATION) for word in missing if word[-1] in PUNCTUATION}
+            marked = {word: (stem, word[len(stem) :]) for word, stem in stems.items() if plain(stem)}
+            self.learn(missing.difference(marked).union(*marked.values()).difference(self.known))
+            self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in marked.items())
             for text in words:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, text)), "<u4")
 
