@@ -114,7 +114,7 @@ def test_rejects_reasons(spark):
     inbound = spark.createDataFrame(rows, INBOUND_SCHEMA)
     got = {r.arrival_seq: r.reason for r in ops.rejects(inbound).collect()}
     assert got == {1: "unknown_topic", 2: "missing_record", 3: "null_field", 4: "ambiguous_record"}
-    assert [r.arrival_seq for r in ops.records(inbound, ENTITIES[-1]).collect()] == [5]
+    assert [r.arrival_seq for r in ops.decoded(inbound).where("reason IS NULL").collect()] == [5]
 
 
 def test_ingest_jobs_match_reference_sql(spark, sf001):

@@ -35,10 +35,19 @@ def test_lookup_broadcasts_the_requested_keys_not_the_archive(spark, sf001):
     assert text.count("archive_posts.parquet]") == 1
 
 
-def test_ingest_plans_use_no_python(spark, sf001):
+def test_ingest_decides_all_entities_in_one_pass(spark, sf001):
     from townsquare.plans.ingest_jobs import planned_status
 
-    assert "Python" not in plan(planned_status(spark, sf001))
+    text = plan(planned_status(spark, sf001))
+    assert "Python" not in text and "SortAggregate" not in text
+    # The rows, the first arrivals and the (twice used) smallest arrival of each key.
+    assert text.count("inbound_events.parquet]") <= 4
+
+
+def test_replay_reads_the_log_a_few_times(spark, sf001):
+    from townsquare.plans.replay_jobs import replay_request_log
+
+    assert plan(replay_request_log(spark, sf001)).count("api_requests.parquet]") < 14
 
 
 def test_serving_lookups_scans_each_archive_once(spark, sf001):

@@ -71,20 +71,24 @@ def test_serve_searches_matches_brute_force(spark, sf001):
     assert got == expected
 
 
-def test_brands_beyond_the_broadcast_limit_give_the_same_answers(spark, sf001, monkeypatch):
-    from townsquare.operators import serve_search
+def test_brands_with_odd_characters_are_found_literally(spark):
+    from tests.helpers import frame, ts
+    from townsquare.entities import MESSAGE, POST, REQUEST_SCHEMA
+    from townsquare.operators.serve_search import serve_searches as answer
 
-    whole = sorted(map(tuple, serve_searches(spark, sf001).collect()))
-    monkeypatch.setattr(serve_search, "MAX_BROADCAST_BRANDS", 3)
-    chunked = sorted(map(tuple, serve_searches(spark, sf001).collect()))
-    assert chunked == whole
+    t = ts("2026-03-02 00:00:00")
+    texts = ["aaa", "AA 😀😀!", "x.*y", "", None, "a"]
+    posts = frame(spark, POST, [(str(n), t, "a", text) for n, text in enumerate(texts)])
+    messages = frame(spark, MESSAGE, [])
+    queries = ["brand=aa", "brand=%F0%9F%98%80%F0%9F%98%80", "brand=.*", "brand=zz", "brand=a", "brand=aa&q=2026-03-02"]
+    paths = ["/api/search"] * 5 + ["/api/search/date/from"]
+    requests = spark.createDataFrame([(n, t, "GET", p, q, None) for n, (p, q) in enumerate(zip(paths, queries))], REQUEST_SCHEMA)
+    got = {r.request_id: (r.status, r.post_hits) for r in answer(requests, messages, posts).collect()}
+    assert got == {0: (200, 2), 1: (200, 1), 2: (200, 1), 3: (404, 0), 4: (403, None), 5: (404, 0)}
 
 
-def test_broadcast_chunks_cover_every_row_once(spark):
-    from townsquare.operators.joins import broadcast_chunks
+def test_no_text_is_compared_with_every_brand(spark, sf001):
+    from tests.test_plans import plan
 
-    df = spark.range(50).selectExpr("cast(id as string) as needle")
-    pieces = broadcast_chunks(df, 7)
-    assert len(pieces) == 8
-    seen = [r.needle for p in pieces for r in p.collect()]
-    assert sorted(seen) == sorted(str(i) for i in range(50))
+    text = plan(serve_searches(spark, sf001))
+    assert "NestedLoop" not in text and "Cartesian" not in text

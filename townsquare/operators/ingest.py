@@ -12,10 +12,9 @@ Inbound rows carry one wire record each, in the struct column named by their top
   its key that equals it on every stored column (a message's ``deleted`` flag is not stored and
   not compared; a null never equals anything). Exact repeats of a stored record are confirmed again.
 
-Every step is a join or an aggregation keyed on the record key. Each key is summarised once (its
-first arrival, with partial aggregation before the shuffle, and its live row, found by a semi join
-that scans but does not shuffle a big live table), and every record is then compared with its key's
-summary in one join, which adaptive execution splits when one key is very frequent.
+Every step is a join or an aggregation keyed on topic and record key, for all entities at once. Each
+key is summarised (its first arrival and its live row), and every record is then compared with its
+key's summary in one join, which adaptive execution splits when one key is very frequent.
 """
 
 from __future__ import annotations
@@ -27,13 +26,16 @@ from pyspark.sql import functions as F
 
 from townsquare.entities import ENTITIES, INBOUND_COLUMN, Entity
 from townsquare.functions.time import from_millis
-from townsquare.operators.joins import restrict_to_keys
 
 UNKNOWN_TOPIC = "unknown_topic"
 MISSING_RECORD = "missing_record"
 NULL_FIELD = "null_field"
 AMBIGUOUS_RECORD = "ambiguous_record"
 
+#: Every stored column of any entity, and those compared in verification: all but the keys.
+STORED_TYPES = {f.name: f.dataType for e in ENTITIES for f in e.stored.fields}
+COMPARED = [c for c in STORED_TYPES if c not in {e.key for e in ENTITIES}]
+
 
 def _any(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions, F.lit(False))
@@ -77,131 +79,73 @@ def rejects(inbound: DataFrame) -> DataFrame:
     return with_problems(inbound).where(F.col("reason").isNotNull()).select("arrival_seq", "topic", "reason")
 
 
-def entity_problem(entity: Entity) -> Column:
-    """Reason a row of this entity's topic is not a valid record; null when it is one."""
-    record = F.col(INBOUND_COLUMN[entity.name])
-    fields_null = _any([record[f].isNull() for f in entity.wire_fields])
-    others = _any([F.col(INBOUND_COLUMN[o.name]).isNotNull() for o in ENTITIES if o is not entity])
-    return (
-        F.when(record.isNull(), F.lit(MISSING_RECORD))
-        .when(fields_null, F.lit(NULL_FIELD))
-        .when(others, F.lit(AMBIGUOUS_RECORD))
-    )
+def decoded(inbound: DataFrame, entities: tuple[Entity, ...] = ENTITIES, order: str = "arrival_seq") -> DataFrame:
+    """Inbound rows of all entities in one shape, each row read once.
 
+    Columns: ``order``, topic, key, reason (null for valid records), record (the wire record as
+    JSON) and the stored columns of every entity, null where an entity has no such column or the
+    row is rejected. Valid records of entities not listed are left out.
+    """
+    judged = with_problems(inbound)
+    valid, topic = F.col("reason").isNull(), F.col("topic")
 
-def records(inbound: DataFrame, entity: Entity) -> DataFrame:
-    """``(arrival_seq, topic, <wire fields>)`` of the valid inbound records of one entity."""
-    mine = inbound.where((F.col("topic") == entity.name) & entity_problem(entity).isNull())
-    return mine.select(
-        "arrival_seq", "topic", *[F.col(INBOUND_COLUMN[entity.name])[f].alias(f) for f in entity.wire_fields]
-    )
+    def of_topic(values: dict[str, Column]) -> Column:
+        return F.coalesce(*[F.when(valid & (topic == name), value) for name, value in values.items()])
 
+    def stored(e: Entity, column: str) -> Column:
+        record = F.col(INBOUND_COLUMN[e.name])
+        return from_millis(record["creationTime"]) if column == "creation_time" else record[dict(e.stored_from_wire)[column]]
 
-def wire_to_stored(wire: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Wire records in the stored shape (creation time from epoch milliseconds), keeping ``keep``."""
-    mapping = dict(entity.stored_from_wire)
-    cols = []
-    for c in entity.stored_columns:
-        if c == "creation_time":
-            cols.append(from_millis(F.col("creationTime")).alias(c))
-        else:
-            cols.append(F.col(mapping[c]).alias(c))
-    return wire.select(*keep, *cols)
+    columns = {c: {e.name: stored(e, c) for e in ENTITIES if c in e.stored_columns} for c in STORED_TYPES}
+    record = {e.name: F.to_json(F.struct(*[F.col(INBOUND_COLUMN[e.name])[f].alias(f) for f in e.wire_fields])) for e in ENTITIES}
+    return judged.where(~valid | topic.isin(*[e.name for e in entities])).select(
+        order, "topic", "key", "reason", of_topic(record).alias("record"), *[of_topic(v).alias(c) for c, v in columns.items()]
+    )
 
 
-def wire_json(entity: Entity) -> Column:
-    """The wire record as JSON text: wire field names in wire order, values unchanged."""
-    return F.to_json(F.struct(*[F.col(f) for f in entity.wire_fields]))
+def live_values(lives: dict[Entity, DataFrame]) -> DataFrame:
+    """``(topic, key, _live)`` of every live row; ``_live`` holds the compared columns of all entities."""
+    frames = []
+    for e, live in lives.items():
+        values = [(F.col(c) if c in e.stored_columns else F.lit(None).cast(STORED_TYPES[c])).alias(c) for c in COMPARED]
+        frames.append(live.select(F.lit(e.name).alias("topic"), F.col(e.key).alias("key"), F.struct(*values).alias("_live")))
+    return reduce(DataFrame.unionByName, frames)
 
 
-def key_summary(candidates: DataFrame, live: DataFrame, entity: Entity, order: str) -> DataFrame:
-    """One row per candidate key: its first arrival, whether it gets stored, and its final value.
+def decide(inbound: DataFrame, lives: dict[Entity, DataFrame], order: str = "arrival_seq") -> DataFrame:
+    """Insert-if-absent and verification of inbound rows against the live tables before them.
 
-    Columns: the key, ``_first_seq`` (smallest ``order``), ``_store`` (the key is absent from
-    live, so the first arrival is stored) and ``_final`` (a struct of the other stored columns:
-    the live row's values when live holds the key, else the first arrival's).
+    Returns the rows of ``decoded`` with ``stored`` (the first arrival of a key live lacks) and
+    ``confirmed`` (equal to the final live row of its key on every stored column; a null equals
+    nothing). ``order`` must be unique. Rows with ``stored`` are the ones to append.
 
-    The first arrival comes from a grouped ``min_by``, aggregated partially before the shuffle, so
-    a key that arrives millions of times is reduced to one row per task first.
+    All entities are decided together, keyed by topic and key. Only the smallest ``order`` of each
+    key is aggregated, so a key that arrives millions of times costs one number per task; the values
+    of that arrival are then fetched by a join.
     """
-    k = entity.key
-    values = [c for c in entity.stored_columns if c != k]
-    firsts = candidates.groupBy(k).agg(
-        F.min(order).alias("_first_seq"), F.min_by(F.struct(*values), F.col(order)).alias("_first")
+    rows = decoded(inbound, tuple(lives), order)
+    valid = rows.where("reason IS NULL")
+    by_key = ["topic", "key"]
+    firsts = valid.groupBy(*by_key).agg(F.min(order).alias("_first_seq"))
+    arrived = valid.select(*by_key, F.col(order).alias("_first_seq"), F.struct(*COMPARED).alias("_first")).join(
+        firsts, [*by_key, "_first_seq"]
     )
-    in_live = restrict_to_keys(live.select(k, F.struct(*values).alias("_live")), firsts, k)
-    joined = firsts.join(in_live, k, "left")
-    return joined.select(
-        k,
-        "_first_seq",
-        F.col("_live").isNull().alias("_store"),
-        F.when(F.col("_live").isNull(), F.col("_first")).otherwise(F.col("_live")).alias("_final"),
+    # The keys that arrived are the small side here, so live tables are scanned but not shuffled.
+    in_live = live_values(lives).join(firsts, by_key)
+    final = arrived.join(in_live, [*by_key, "_first_seq"], "left").select(
+        *by_key, "_first_seq", F.col("_live").isNull().alias("_absent"), F.coalesce("_live", "_first").alias("_final")
     )
-
-
-def new_rows_of(summary: DataFrame, entity: Entity, order: str) -> DataFrame:
-    """The rows to append, from a key summary."""
-    k = entity.key
-    return summary.where("_store").select(
-        F.col("_first_seq").alias(order),
-        *[F.col(c) if c == k else F.col("_final")[c].alias(c) for c in entity.stored_columns],
-    )
-
-
-def status_of(
-    candidates: DataFrame, summary: DataFrame, entity: Entity, order: str, with_values: bool = False
-) -> DataFrame:
-    """Per candidate: ``stored`` (it is the stored first arrival) and ``confirmed`` (it equals the
-    final live row of its key on every stored column; a null equals nothing).
-
-    With ``with_values`` the candidate's stored columns are kept too, so the rows to store can be
-    read straight from the status of the stored candidates.
-    """
-    k = entity.key
-    values = [c for c in entity.stored_columns if c != k]
-    joined = candidates.join(summary, k, "left")
-    equal = reduce(lambda a, b: a & b, [F.col(c) == F.col("_final")[c] for c in values])
-    return joined.select(
-        order,
-        "topic",
-        F.col(k).alias("key"),
-        F.coalesce(F.col("_store") & (F.col(order) == F.col("_first_seq")), F.lit(False)).alias("stored"),
-        F.coalesce(equal, F.lit(False)).alias("confirmed"),
-        "record",
-        F.lit(None).cast("string").alias("reason"),
-        *(entity.stored_columns if with_values else []),
-    )
-
-
-def ingest_entity(
-    wire: DataFrame, live_before: DataFrame, entity: Entity, order: str = "arrival_seq", with_values: bool = False
-):
-    """Plan insert-if-absent and verification for one entity's wire records.
-
-    Returns ``(new_rows, status)``: the stored-shape rows to append (with ``order``), and one row
-    per record with ``order``, ``topic``, ``key``, ``stored``, ``confirmed``, its wire JSON
-    ``record`` and a null ``reason`` (plus its stored columns with ``with_values``).
-    """
-    candidates = wire_to_stored(wire.withColumn("record", wire_json(entity)), entity, keep=(order, "topic", "record"))
-    summary = key_summary(candidates.drop("topic", "record"), live_before, entity, order)
-    status = status_of(candidates, summary, entity, order, with_values)
-    return new_rows_of(summary, entity, order), status
-
-
-def rejected_status(inbound: DataFrame) -> DataFrame:
-    """Status rows for rejected inbound rows: never stored, never confirmed."""
-    return (
-        with_problems(inbound)
-        .where(F.col("reason").isNotNull())
-        .select(
-            "arrival_seq",
-            "topic",
-            "key",
-            F.lit(False).alias("stored"),
-            F.lit(False).alias("confirmed"),
-            F.lit(None).cast("string").alias("record"),
-            "reason",
-        )
+    same = [
+        F.when(F.col("topic").isin(*[e.name for e in ENTITIES if c in e.stored_columns]), F.col(c) == F.col("_final")[c]).otherwise(True)
+        for c in COMPARED
+    ]
+    accepted = F.col("reason").isNull()
+    stored = accepted & F.col("_absent") & (F.col(order) == F.col("_first_seq"))
+    confirmed = accepted & reduce(lambda a, b: a & b, same)
+    return rows.join(final, by_key, "left").select(
+        *rows.columns,
+        F.coalesce(stored, F.lit(False)).alias("stored"),
+        F.coalesce(confirmed, F.lit(False)).alias("confirmed"),
     )
 
 

@@ -2,27 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_chunks(small: DataFrame, max_rows: int) -> list[DataFrame]:
-    """Split a side into broadcast-hinted pieces of about ``max_rows`` rows each.
-
-    The row count is checked first (one small job); up to ``max_rows`` the side is broadcast whole,
-    beyond it the rows are spread by hash over enough pieces that each stays near the limit.
-    """
-    n = small.count()
-    if n <= max_rows:
-        return [F.broadcast(small)]
-    pieces = math.ceil(n / max_rows)
-    bucket = F.pmod(F.xxhash64(*small.columns), F.lit(pieces))
-    tagged = small.withColumn("_piece", bucket)
-    return [F.broadcast(tagged.where(F.col("_piece") == i).drop("_piece")) for i in range(pieces)]
-
-
 def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str, table_key: str | None = None) -> DataFrame:
     """Rows of a (large) table whose key is among ``keys``.
 

@@ -4,32 +4,30 @@ Each request names a brand and optional day bounds. Rather than scanning the arc
 request, the job:
 
 1. takes the distinct lower-cased brands of the valid requests;
-2. tests every archived message and post against those brands in one pass and counts the hits per
-   (brand, kind, UTC day, exactly-at-midnight) - a table no bigger than brands x days x 4;
-3. answers each distinct (brand, start day, end day) from those daily counts, and joins the answers
-   back to the requests.
-
-The brand list is broadcast to the scan only after its size is checked; beyond that size the
-brands are processed in broadcast-sized chunks, one scan per chunk.
+2. splits every archived text into its distinct pairs of neighbouring characters and joins them to
+   the first pair of each brand, so that a text only meets brands that may be in it; those are then
+   searched for in full, and hits are counted per brand and day;
+3. adds the counts up over time, so that the hits between two days are the difference of two totals,
+   and looks up both totals of each request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townsquare.functions.text import MIN_BRAND_LENGTH
-from townsquare.functions.time import day_start, utc_date
+from townsquare.functions.time import day_start
 from townsquare.functions.urls import param
-from townsquare.operators.joins import broadcast_chunks
 
 SEARCH_PATHS = ("/api/search", "/api/search/date/from", "/api/search/date/to", "/api/search/date/any")
 
-# Brands broadcast to the archive scan at once.
-MAX_BROADCAST_BRANDS = 5000
+DAY_MICROS = 86_400_000_000
+# Places in time before and after all days, for searches without a bound.
+ALWAYS, NEVER = -(1 << 40), 1 << 40
 
 
-def parse_search_requests(requests: DataFrame) -> DataFrame:
+def parse_search_requests(requests: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``(request_id, brand, start_day, end_day)`` of every search request, values URL-decoded.
 
     ``/date/from`` takes its start day from ``q``, ``/date/to`` its end day from ``q``, and
@@ -45,6 +43,7 @@ def parse_search_requests(requests: DataFrame) -> DataFrame:
     end = F.when(path == "/api/search/date/to", q).when((path == "/api/search/date/any") & both, end_any)
     return requests.where((F.col("method") == "GET") & path.isin(*SEARCH_PATHS)).select(
         "request_id",
+        *carry,
         param(F.col("query"), "brand").alias("brand"),
         start.alias("start_day"),
         end.alias("end_day"),
@@ -66,69 +65,58 @@ def classify(searches: DataFrame) -> DataFrame:
     )
 
 
-def daily_hits(messages: DataFrame, posts: DataFrame, needles: DataFrame) -> DataFrame:
-    """Hit counts per (needle, kind, UTC day, at midnight) for every distinct lower-cased brand."""
+def place(time: Column) -> Column:
+    """Where a time lies among the days' midnights: even numbers are midnights, odd ones the day after each."""
+    micros = F.unix_micros(time)
+    into_day = F.pmod(micros, F.lit(DAY_MICROS))
+    return ((micros - into_day) * 2 / DAY_MICROS).cast("long") + (into_day > 0).cast("long")
 
-    def per_kind(df: DataFrame, kind: str, brands: DataFrame) -> DataFrame:
-        rows = df.select(F.lower("text").alias("_text"), "creation_time")
-        hits = rows.join(brands, F.col("_text").contains(F.col("needle")))
-        day = utc_date(F.col("creation_time"))
-        midnight = F.unix_micros("creation_time") % (86400 * 1_000_000) == 0
-        return hits.groupBy(
-            "needle", F.lit(kind).alias("kind"), day.alias("day"), midnight.alias("at_midnight")
-        ).agg(F.count(F.lit(1)).alias("hits"))
 
-    parts = []
-    for chunk in broadcast_chunks(needles, MAX_BROADCAST_BRANDS):
-        parts.append(per_kind(messages, "message", chunk))
-        parts.append(per_kind(posts, "post", chunk))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def hits_over_time(messages: DataFrame, posts: DataFrame, needles: DataFrame) -> DataFrame:
+    """``(needle, place, message_hits, post_hits)`` for every distinct lower-cased brand that occurs."""
+    rows = messages.select("text", "creation_time", F.lit(1).alias("message")).unionByName(
+        posts.select("text", "creation_time", F.lit(0).alias("message"))
+    )
+    rows = rows.select(F.lower("text").alias("text"), place(F.col("creation_time")).alias("place"), "message")
+    # Looking ahead from every position finds overlapping pairs.
+    pairs = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(..))"), F.lit(1)))
+    met = rows.select("*", F.explode(pairs).alias("pair")).join(
+        needles.select("needle", F.substring("needle", 1, 2).alias("pair")), "pair"
+    )
+    return met.where(F.col("text").contains(F.col("needle"))).groupBy("needle", "place").agg(
+        F.sum("message").alias("message_hits"), F.sum(1 - F.col("message")).alias("post_hits")
+    )
 
 
-def serve_searches(requests: DataFrame, messages: DataFrame, posts: DataFrame) -> DataFrame:
-    """One row per search request: ``(request_id, status, message_hits, post_hits)``.
+def serve_searches(requests: DataFrame, messages: DataFrame, posts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per search request: ``(request_id, status, message_hits, post_hits)`` and the ``carry`` columns.
 
     status 403 for a brand under two characters (or none), 400 for an invalid day, else 200 when
     anything was found and 404 when nothing was; counts are null for 403 and 400.
     """
-    searches = classify(parse_search_requests(requests))
-    runnable = searches.where(F.col("status_pre").isNull())
-    needles = runnable.select("needle").distinct()
-    counts = daily_hits(messages, posts, needles)
-
-    distinct_searches = runnable.select("needle", "lo", "hi").distinct()
-    # A hit at t counts when lo < t < hi, with lo and hi UTC midnights: on lo's own day only hits
-    # after midnight count, and every day before hi's day counts.
-    lo_day = utc_date(F.col("lo"))
-    hi_day = utc_date(F.col("hi"))
-    after_lo = F.col("lo").isNull() | (F.col("day") > lo_day) | ((F.col("day") == lo_day) & ~F.col("at_midnight"))
-    before_hi = F.col("hi").isNull() | (F.col("day") < hi_day)
-    matched = distinct_searches.join(counts, "needle", "left").where(
-        F.col("kind").isNull() | (after_lo & before_hi)
+    searches = classify(parse_search_requests(requests, carry))
+    # A hit at t counts when lo < t < hi, with lo and hi UTC midnights: those before hi, less those up to lo.
+    ran = F.col("status_pre").isNull()
+    start = F.struct(F.coalesce(place(F.col("lo")) + 1, F.lit(ALWAYS)).alias("place"), F.lit(-1).alias("sign"))
+    end = F.struct(F.coalesce(place(F.col("hi")), F.lit(NEVER)).alias("place"), F.lit(1).alias("sign"))
+    request = ["request_id", *carry, "status_pre"]
+    bounds = searches.select(*request, F.when(ran, F.col("needle")).alias("needle"), F.inline(F.array(start, end)))
+    asked = bounds.select("needle", "place").distinct()
+    hits = hits_over_time(messages, posts, asked.select("needle").distinct())
+    # At most a row or two for each brand and day, so one brand's timeline is short.
+    timeline = hits.withColumn("asked", F.lit(False)).unionByName(
+        asked.select("needle", "place", F.lit(0).alias("message_hits"), F.lit(0).alias("post_hits"), F.lit(True).alias("asked"))
     )
-    answers = matched.groupBy("needle", "lo", "hi").agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "message", F.col("hits"))), F.lit(0)).cast("long").alias("message_hits"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "post", F.col("hits"))), F.lit(0)).cast("long").alias("post_hits"),
+    earlier = Window.partitionBy("needle").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    kinds = ("message_hits", "post_hits")
+    totals = timeline.select("needle", "place", "asked", *[F.coalesce(F.sum(k).over(earlier), F.lit(0)).alias(k) for k in kinds])
+    answered = bounds.join(totals.where("asked"), ["needle", "place"], "left").groupBy(*request).agg(
+        *[F.greatest(F.sum(F.col("sign") * F.col(k)), F.lit(0)).alias(k) for k in kinds]
     )
-    # Null-safe join keys: lo and hi are null for unbounded searches.
-    answered = searches.alias("s").join(
-        answers.alias("a"),
-        (F.col("s.needle") == F.col("a.needle"))
-        & F.col("s.lo").eqNullSafe(F.col("a.lo"))
-        & F.col("s.hi").eqNullSafe(F.col("a.hi")),
-        "left",
-    )
-    status = F.coalesce(
-        F.col("s.status_pre"),
-        F.when((F.col("a.message_hits") + F.col("a.post_hits")) > 0, F.lit(200)).otherwise(F.lit(404)),
-    )
-    ran = F.col("s.status_pre").isNull()
+    found = F.when(F.col("message_hits") + F.col("post_hits") > 0, F.lit(200)).otherwise(F.lit(404))
     return answered.select(
-        F.col("s.request_id").alias("request_id"),
-        status.cast("int").alias("status"),
-        F.when(ran, F.coalesce(F.col("a.message_hits"), F.lit(0))).cast("long").alias("message_hits"),
-        F.when(ran, F.coalesce(F.col("a.post_hits"), F.lit(0))).cast("long").alias("post_hits"),
+        "request_id",
+        F.coalesce("status_pre", found).cast("int").alias("status"),
+        *[F.when(ran, F.col(k)).cast("long").alias(k) for k in kinds],
+        *carry,
     )

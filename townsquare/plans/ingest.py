@@ -20,7 +20,6 @@ pieces gives the same stored rows and status rows as processing it at once.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,27 +195,6 @@ def recover(store: TierStore, ledger: Ledger) -> None:
         apply_run(store, ledger, run)
 
 
-def decide(
-    inbound: DataFrame, live: Callable[[Entity], DataFrame], entities=ENTITIES, with_values: bool = False
-) -> tuple[DataFrame, dict[Entity, DataFrame]]:
-    """Status rows and rows to store for inbound rows, against each entity's live table before them.
-
-    ``live`` gives the live table of an entity; it must be a fixed snapshot (a table that does
-    not change while the returned plans are evaluated). Rejected rows carry their ``reason``.
-    """
-    statuses = []
-    new_rows = {}
-    for e in entities:
-        rows, status = ops.ingest_entity(ops.records(inbound, e), live(e), e, with_values=with_values)
-        statuses.append(status)
-        new_rows[e] = rows
-    statuses.append(ops.rejected_status(inbound))
-    out = statuses[0]
-    for s in statuses[1:]:
-        out = out.unionByName(s, allowMissingColumns=True)
-    return out, new_rows
-
-
 def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame, entities) -> None:
     """Decide ``pending`` against a pinned snapshot of live, write and commit the run, then apply it.
 
@@ -226,12 +204,8 @@ def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame, e
     """
     spark = store.spark
     pinned = {e: store.live_files(e) for e in entities}
-    status, _ = decide(pending, lambda e: store.read_live(e, pinned[e]), entities, with_values=True)
-    decided_columns = [
-        F.col(f.name) if f.name in status.columns else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in DECIDED_SCHEMA.fields
-    ]
-    write_parquet(status.select(*decided_columns), f"{run}/decided", mode="errorifexists")
+    status = ops.decide(pending, {e: store.read_live(e, pinned[e]) for e in entities})
+    write_parquet(status.select(*DECIDED_SCHEMA.fieldNames()), f"{run}/decided", mode="errorifexists")
     decided = spark.read.schema(DECIDED_SCHEMA).parquet(f"{run}/decided")
     offset = decided.agg(F.max("arrival_seq")).first()[0]
     run_all(

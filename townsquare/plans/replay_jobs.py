@@ -23,7 +23,8 @@ from townsquare.operators import ingest as ingest_ops
 from townsquare.operators import intake as intake_ops
 from townsquare.operators import lookup
 from townsquare.operators.serve_search import SEARCH_PATHS, serve_searches
-from townsquare.sources import tables
+from townsquare.sources import fs, tables
+from townsquare.sources.files import write_parquet
 
 POSITION = "_pos"
 
@@ -56,67 +57,61 @@ def _answer(df: DataFrame, **values) -> DataFrame:
 
 
 def replay(requests: DataFrame, live: dict, archive: dict) -> DataFrame:
-    """Answer every request of ``requests`` against the given tiers (dicts keyed by entity)."""
-    positioned = requests.withColumn(POSITION, F.struct("received_at", "request_id"))
-    classified = intake_ops.classify(positioned)
-
-    post_answers = []
-    stored_events = {}
-    for e in ENTITIES:
-        wire = intake_ops.events(classified, e).join(
-            classified.select("request_id", POSITION), "request_id"
-        ).withColumn("topic", F.lit(e.name))
-        new_rows, status = ingest_ops.ingest_entity(wire.drop("request_id"), live[e], e, order=POSITION)
-        stored_events[e] = new_rows.select(F.col(e.key).alias("_event_key"), F.col(POSITION).alias("_event_pos"))
-        post_answers.append(
-            status.select(F.col(POSITION)["request_id"].alias("request_id"), F.lit(e.name).alias("entity"), "key", "stored")
-        )
-    outcomes = post_answers[0]
-    for p in post_answers[1:]:
-        outcomes = outcomes.unionByName(p)
-    posts = classified.join(outcomes, "request_id", "left")
+    """Answer every request of ``requests`` against the given tiers (dicts keyed by entity).
+
+    The events of the POST requests, and then what became of them, are written to run folders: both
+    are read several times, and parsing bodies is the dearest step.
+    """
+    spark = requests.sparkSession
+
+    def written(rows: DataFrame, label: str) -> DataFrame:
+        folder = fs.run_folder(spark, label)
+        write_parquet(rows, folder, mode="errorifexists")
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    events = written(intake_ops.as_inbound(intake_ops.classify(requests)), "replay-events")
+    decided = ingest_ops.decide(events.withColumn(POSITION, F.struct("arrived_at", "arrival_seq")), live, POSITION)
+    outcomes = written(decided.select(POSITION, "topic", "key", "stored"), "replay-outcomes")
+
+    asked = requests.where("method = 'POST'").withColumn("entity", intake_ops.topic_of(F.col("path")))
+    accepted = outcomes.select(F.col(POSITION)["arrival_seq"].alias("request_id"), "key", "stored")
     posts = _answer(
-        posts,
+        asked.join(accepted, "request_id", "left"),
         action=F.lit("intake"),
-        status=F.when(F.col("status") == intake_ops.ACCEPTED, F.lit(201)).otherwise(F.lit(400)).cast("int"),
-        entity=F.coalesce(F.col("entity"), F.col("topic")),
+        status=F.when(F.col("stored").isNotNull(), F.lit(201)).otherwise(F.lit(400)).cast("int"),
         stored=F.coalesce(F.col("stored"), F.lit(False)),
     )
 
-    served = lookup.serve_all(positioned, archive, live, carry=(POSITION,), keep_key=True)
-    earlier = stored_events[ENTITIES[0]].withColumn("_event_entity", F.lit(ENTITIES[0].name))
-    for e in ENTITIES[1:]:
-        earlier = earlier.unionByName(stored_events[e].withColumn("_event_entity", F.lit(e.name)))
+    logged = ("received_at", "method", "path")
+    served = lookup.serve_all(requests, archive, live, carry=logged, keep_key=True)
+    earlier = outcomes.where("stored").select(
+        F.col("topic").alias("_event_entity"), F.col("key").alias("_event_key"), F.col(POSITION).alias("_event_pos")
+    )
     joined = served.join(
         earlier,
         F.col("tier").isNull()
         & (F.col("entity") == F.col("_event_entity"))
         & (F.col("lookup_key") == F.col("_event_key"))
-        & (F.col("_event_pos") < F.col(POSITION)),
+        & (F.col("_event_pos") < F.struct("received_at", "request_id")),
         "left",
     )
-    found = joined.select(
-        "request_id",
-        "entity",
-        F.coalesce(F.col("tier"), F.when(F.col("_event_key").isNotNull(), F.lit("live"))).alias("tier"),
-        F.coalesce(F.col("found_key"), F.col("_event_key")).alias("key"),
-    )
-    gets = positioned.join(found, "request_id")
+    tier = F.coalesce(F.col("tier"), F.when(F.col("_event_key").isNotNull(), F.lit("live")))
     gets = _answer(
-        gets,
+        joined,
         action=F.lit("lookup"),
-        status=F.when(F.col("tier").isNotNull(), F.lit(200)).otherwise(F.lit(404)).cast("int"),
+        status=F.when(tier.isNotNull(), F.lit(200)).otherwise(F.lit(404)).cast("int"),
+        key=F.coalesce(F.col("found_key"), F.col("_event_key")),
+        tier=tier,
         stored=F.lit(None).cast("boolean"),
     )
 
-    searched = positioned.join(serve_searches(positioned, archive[MESSAGE], archive[POST]), "request_id")
-    searches = _answer(searched, action=F.lit("search"))
+    searches = _answer(serve_searches(requests, archive[MESSAGE], archive[POST], carry=logged), action=F.lit("search"))
 
     handled_gets = [e.lookup_path for e in ENTITIES] + list(SEARCH_PATHS)
     unknown = (F.col("method") != "POST") & ~(
         (F.col("method") == "GET") & F.col("path").isin(*handled_gets)
     )
-    others = _answer(positioned.where(unknown), action=F.lit("unknown"), status=F.lit(404).cast("int"))
+    others = _answer(requests.where(unknown), action=F.lit("unknown"), status=F.lit(404).cast("int"))
     return posts.unionByName(gets).unionByName(searches).unionByName(others)
 
 
