@@ -139,6 +139,18 @@ def test_quality_counts(docs, rows):
         assert found[i].base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def test_quality_rules_reject_texts_unlike_their_language(spark):
+    """Made-up texts: English ones, long ones without common words, and French ones said to be English."""
+    chance = random.Random(2)
+    english, french = "the of and to in a is that for it".split(), "le les des et une du que qui dans pour".split()
+    rare = lambda: "".join(chance.choice("abcdefghilmnoprstu") for _ in range(6))
+    text = lambda n, common: " ".join(chance.choice(common) if common and chance.random() < 0.3 else rare() for _ in range(n))
+    texts = [text(300, english) for _ in range(40)] + [text(60, []), text(1500, []), text(300, french)]
+    found = by_id(quality_rules.judge(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")))
+    assert sorted(i for i in found if not found[i].kept) == [40, 41, 42]
+    assert not any(row.base_failed for row in found.values())
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Invented texts: the toxic ones have an invented insult, the bad ones are full of symbols."""
     chance = random.Random(1)

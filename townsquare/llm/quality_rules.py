@@ -11,11 +11,12 @@ from townsquare.llm import profile, texts
 
 #: A document with fewer words fails; its histograms would say little.
 MIN_WORDS = 50
-#: Common words a document needs before their histogram is compared.
-MIN_COMMON_WORDS = 40
-#: Largest Jensen-Shannon distance (0 to 1) from the language's reference that is still kept.
+#: Largest Jensen-Shannon distance (0 to 1) from the language's reference that is still kept: of the
+#: character classes, of the words, and of the words' two parts, common ones and all others. The last
+#: is hardly blurred by chance in a short text, so it can be strict about text without common words.
 MAX_CHAR_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.75
+MAX_WORD_DISTANCE = 0.45
+MAX_SHARE_DISTANCE = 0.16
 
 
 def js_distance(counts: Column, reference: Column) -> Column:
@@ -27,7 +28,7 @@ def js_distance(counts: Column, reference: Column) -> Column:
 
 
 def references(profiles: DataFrame) -> DataFrame:
-    """Each language's shares of character classes and common words over all its documents (lang, chars, words)."""
+    """Each language's shares of character classes and words over all its documents (lang, chars, words)."""
 
     def shares(column: str, size: int) -> Column:
         sums = [F.sum(F.get(column, F.lit(i))) for i in range(size)]
@@ -35,7 +36,7 @@ def references(profiles: DataFrame) -> DataFrame:
 
     return profiles.groupBy("lang").agg(
         shares("char_classes", len(profile.CLASSES)).alias("chars"),
-        shares("common_words", len(profile.COMMON_WORDS)).alias("words"),
+        shares("word_counts", len(profile.COMMON_WORDS) + 1).alias("words"),
     )
 
 
@@ -44,7 +45,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     The references are measured over all documents of each language; documents without a language
     share one. Documents under MIN_WORDS words, or with over half of their words in repeated
-    three-word windows, fail at once. A null or empty text has no words and fails.
+    three-word windows, fail at once. A null or empty text has no words and fails. Words are
+    compared as a histogram of the common ones and a last bin for all others, so a text with few or
+    no common words is far from a language that has many.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -53,23 +56,28 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     # The language travels with the id, so no join back to the documents is needed.
     measured = profile.profiles(rows, "key", "text", key_type="struct<doc_id: long, lang: string>")
     counts = texts.stored(spark, measured.select("doc_id.doc_id", "doc_id.lang", *measured.columns[1:]), "quality-profiles")
+    n_common = F.aggregate("common_words", F.lit(0), lambda a, b: a + b)
+    others = (F.col("n_words") - n_common).cast("int")
+    counts = counts.withColumn("word_counts", F.concat("common_words", F.array(others)))
     known = F.broadcast(references(counts))  # a row per language
+    usual = F.element_at("words", -1)
     distance = {
         "char_distance": js_distance(F.col("char_classes"), F.col("chars")),
-        "word_distance": js_distance(F.col("common_words"), F.col("words")),
+        "word_distance": js_distance(F.col("word_counts"), F.col("words")),
+        "share_distance": js_distance(F.array(n_common, others), F.array(1 - usual, usual)),
     }
-    n_common = F.aggregate("common_words", F.lit(0), lambda a, b: a + b)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         counts.join(known.withColumnRenamed("lang", "reference"), F.col("lang").eqNullSafe(F.col("reference")))
         .withColumns(distance)
-        .withColumns({"base_failed": failed, "n_common_words": n_common})
+        .withColumn("base_failed", failed)
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
             (
                 ~F.col("base_failed")
                 & (F.col("char_distance") <= MAX_CHAR_DISTANCE)
-                & ((F.col("n_common_words") < MIN_COMMON_WORDS) | (F.col("word_distance") <= MAX_WORD_DISTANCE))
+                & (F.col("word_distance") <= MAX_WORD_DISTANCE)
+                & (F.col("share_distance") <= MAX_SHARE_DISTANCE)
             ).alias("kept"),
             "char_distance", "word_distance",
         )
