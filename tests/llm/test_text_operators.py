@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from townsquare.llm import (
     bpe, exact_dedup, near_dedup, packing, quality_classifier, quality_rules, secrets, substring_dedup, suffix_array, toxicity, warc,
 )
@@ -57,21 +58,31 @@ def test_exact_groups(docs, rows):
         assert found[i].text_sha256 == hashlib.sha256((t or "").encode()).hexdigest()
 
 
-def test_near_groups_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("width", [4, 5])
+def test_near_groups_match_all_pairs(docs, rows, width):
     sets = {}
     for i, t in rows:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets[i] = {tuple(w[j : j + 4]) for j in range(max(1, len(w) - 3))} if w else set()
+        sets[i] = {tuple(w[j : j + width]) for j in range(max(1, len(w) - width + 1))} if w else set()
     root = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    found = by_id(near_dedup.groups(docs))
+    found = by_id(near_dedup.groups(docs, shingle_words=width))
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_pipeline_keeps_texts_that_differ_in_five_word_shingles(spark):
+    """Two made-up texts share 82 % of their four-word shingles, but only 77 % of those of five words."""
+    words = [f"w{n}" for n in range(82)]
+    changed = ["other" if n in (20, 50) else word for n, word in enumerate(words)]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_copies(spark, table, "").count() == 2
+    assert near_dedup.groups(table, shingle_words=4).where("kept").count() == 1
+
+
 def test_suffix_arrays_match_sorting():
     chance = random.Random(3)
     for trial in range(60):

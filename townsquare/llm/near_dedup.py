@@ -18,8 +18,8 @@ from townsquare.llm import texts
 from townsquare.llm.components import components
 from townsquare.llm.profile import seen_before
 
-#: Words in a shingle, and the least similarity of linked documents in percent.
-SHINGLE_WORDS, SIMILAR = 4, 80
+#: Words in a shingle unless a caller says otherwise, and the least similarity of linked documents in percent.
+SHINGLE_WORDS, SIMILAR = 5, 80
 #: Each of the two collections has so many keys of so many MinHash values. Of pairs at 80 % a share
 #: of 2 * (1 - 0.8**2)**10, less than one in 10,000, has no table in common.
 KEYS, VALUES = 10, 2
@@ -29,19 +29,19 @@ BLOCK_DOCUMENTS = 2000
 SKETCH = "doc_id long, n_shingles long, set_hash long, left array<long>, right array<long>"
 
 
-def shingles(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each document and the document of each; whole sequences where words are few."""
+def shingles(chunk: texts.Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each document's shingles of `width` words, and the document of each; whole sequences where words are few."""
     data = texts.lower_ascii(chunk.data)
     starts, ends = chunk.runs(~texts.SPACE[data])
     words, owner = chunk.hashes(starts, ends, data), chunk.owner(starts)
     counts = chunk.per_document(owner)
     first = np.cumsum(counts) - counts
     place = np.arange(len(words)) - first[owner]
-    size = np.minimum(counts[owner], SHINGLE_WORDS)
+    size = np.minimum(counts[owner], width)
     begins = place <= counts[owner] - size
     at = np.flatnonzero(begins)
     joined = size[at].astype(np.uint64)
-    for n in range(SHINGLE_WORDS):
+    for n in range(width):
         word = words[np.minimum(at + n, len(words) - 1)]
         joined = np.where(n < size[at], texts.mix(joined * np.uint64(0x9E3779B97F4A7C15) + word), joined)
     fresh = ~seen_before(owner[at], joined)[0]
@@ -62,13 +62,13 @@ def _keys(hashes: np.ndarray, firsts: np.ndarray, collection: int) -> np.ndarray
     return np.stack(keys, axis=1)
 
 
-def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """Rows of SKETCH; a document without words has no keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in texts.chunks(batch["text"]):
-                hashes, owner = shingles(chunk)
+                hashes, owner = shingles(chunk, width)
                 counts = chunk.per_document(owner)
                 filled = np.flatnonzero(counts)
                 firsts = (np.cumsum(counts) - counts)[filled]
@@ -86,13 +86,13 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return texts.documents(docs, id_col, text_col).mapInArrow(sketch, SKETCH)
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, shingles) of documents given as (doc_id, text): the sorted 64-bit hashes as bytes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in texts.chunks(batch["text"]):
-                hashes, owner = shingles(chunk)
+                hashes, owner = shingles(chunk, width)
                 parts = np.split(hashes, np.cumsum(chunk.per_document(owner))[:-1])
                 packed = pa.array([np.sort(part).tobytes() for part in parts], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(chunk.first, len(chunk)), packed], ["doc_id", "shingles"])
@@ -151,7 +151,7 @@ def linked(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(edges, columns=["a", "b"], dtype=np.int64)
 
 
-def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id reachable by links), kept.
 
     Documents are linked if SIMILAR percent of their joint shingles are common. Those with equal
@@ -160,7 +160,7 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     linked with nothing. Rows without an id are left out of the comparison and kept.
     """
     spark = docs.sparkSession
-    sketched = texts.stored(spark, sketches(docs, id_col, text_col), "sketches")
+    sketched = texts.stored(spark, sketches(docs, id_col, text_col, shingle_words), "sketches")
     filled = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = ["n_shingles", "set_hash"]
     chosen = filled.groupBy(*same).agg(F.min("doc_id").alias("chosen"))
@@ -171,7 +171,7 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     placed = grouped.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     # Block x meets block y in the cell (smaller, larger), so each pair of documents meets.
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    sets = shingle_sets(texts.documents(docs, id_col, text_col).join(grouped.select(F.col("id").alias("doc_id")), "doc_id"))
+    sets = shingle_sets(texts.documents(docs, id_col, text_col).join(grouped.select(F.col("id").alias("doc_id")), "doc_id"), shingle_words)
     cells = sets.join(placed.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "shingles", "component", "block", others)
     cells = cells.select("doc_id", "shingles", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
     links = cells.groupBy("component", "x", "y").applyInPandas(linked, "a long, b long")
@@ -187,5 +187,5 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
 
 def near_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """Groups all documents of a table folder."""
-    return groups(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Groups all documents of a table folder by shingles of four words."""
+    return groups(spark.read.parquet(f"{tables}/documents.parquet"), shingle_words=4)
