@@ -180,6 +180,17 @@ def test_classifiers_on_held_out_rows(spark):
         assert found.where("score BETWEEN 0 AND 1").count() == 601
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    """Made-up texts with an invented insult in some; the last is clean and has 200,000 sentences."""
+    chance = random.Random(4)
+    insult = lambda i: "You snorgle. " * (i % 3 == 0)
+    data = [(i, "".join(chance.choice(["River walks. ", "Green stone. "]) for _ in range(20)) + insult(i), int(i % 3 == 0)) for i in range(300)]
+    table = spark.createDataFrame([*data, (300, "River walks. " * 200_000, None)], "doc_id long, text string, toxic int")
+    found = by_id(toxicity.score(table, table.drop("text")))
+    assert found[300].score == 0 and found[300].predicted == 0
+    assert all(found[i].predicted == toxic for i, _, toxic in data)
+
+
 def test_archive_conversion(spark):
     """A made-up archive with a version block, an address with a space, equal payloads and a cut-off end."""
     version = "1 0 made-up\nURL IP-address Archive-date Content-type Archive-length\n"

@@ -2,7 +2,8 @@
 
 A document is toxic if at least one of its sentences is. Each sentence has a probability from the
 words in it; the document's is that of at least one sentence being toxic. Training on document
-labels therefore also finds out which sentences offend.
+labels therefore also finds out which sentences offend. A sentence without words that speak for it
+has the probability 0, so no document is toxic for its length alone.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ TRAINING_DOCUMENTS = 12_000
 #: those is so many standard errors above the average. All other words keep the weight 0.
 MIN_DOCUMENTS, MIN_LIFT = 5, 4.5
 STEPS, RATE, DECAY = 300, 0.5, 2e-6
+#: Log odds of a sentence before its words' weights are added. It isn't fitted: a fitted one rises until
+#: harmless words that happen to have a weight make long texts toxic.
+BIAS = -6.0
+#: A sentence with a smaller probability counts as clean, as do all without a weighted word.
+EVIDENCE = 0.01
 
 #: Bytes that make up words: letters, digits and all of non-ASCII text.
 WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
@@ -44,13 +50,13 @@ def sentences(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return features, number[: len(starts)], owner
 
 
-def log_clean(weights: np.ndarray, bias: float, features: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
+def log_clean(weights: np.ndarray, features: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
     """Log of each sentence's probability of being clean."""
-    return -np.logaddexp(0, bias + np.bincount(sentence, weights[features], minlength=n))
+    return -np.logaddexp(0, BIAS + np.bincount(sentence, weights[features], minlength=n))
 
 
-def train(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, float]:
-    """Fits word weights and a bias by gradient steps on the noisy-or likelihood of the labels."""
+def train(batches: list[pa.RecordBatch]) -> np.ndarray:
+    """Fits word weights by gradient steps on the noisy-or likelihood of the labels."""
     features, sentence, owner, labels, n_docs, n_sentences = [], [], [], [], 0, 0
     for batch in batches:
         for chunk in texts.chunks(batch["text"]):
@@ -60,9 +66,9 @@ def train(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, float]:
             owner.append(o + n_docs)
             n_docs, n_sentences = n_docs + len(chunk), n_sentences + len(o)
         labels.append(batch["label"].to_numpy())
-    weights, bias = np.zeros(WEIGHTS), -4.0
+    weights = np.zeros(WEIGHTS)
     if not n_docs:
-        return weights, bias
+        return weights
     features, sentence, owner, labels = map(np.concatenate, (features, sentence, owner, labels))
     # A word counts once in a sentence.
     keys = np.unique(sentence * WEIGHTS + features)
@@ -73,28 +79,24 @@ def train(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, float]:
     share = labels.mean()
     lifted = (spread >= MIN_DOCUMENTS) & (toxic - spread * share > MIN_LIFT * np.sqrt(spread * share * (1 - share)))
     sentence, features = sentence[lifted[features]], features[lifted[features]]
-    # Sentences without such a word all have the bias as their score; only their number matters.
+    # Sentences without such a word are clean for sure, so they don't matter.
     active, sentence = np.unique(sentence, return_inverse=True)
-    plain = np.bincount(owner, minlength=n_docs) - np.bincount(owner[active], minlength=n_docs)
     owner = owner[active]
-    squares, bias_square = np.full(WEIGHTS, 1e-8), 1e-8
+    squares = np.full(WEIGHTS, 1e-8)
     for _ in range(STEPS):
-        clean, plain_clean = log_clean(weights, bias, features, sentence, len(active)), -np.logaddexp(0, bias)
-        total = np.bincount(owner, clean, minlength=n_docs) + plain * plain_clean
+        clean = log_clean(weights, features, sentence, len(active))
+        total = np.bincount(owner, clean, minlength=n_docs)
         # Slope of the loss by a document's log probability of being clean.
         toxic = -np.expm1(np.minimum(total, -1e-9))
         slope = np.where(labels == 1, -np.exp(total) / toxic, 1.0) / n_docs
         signal = slope[owner] * -np.expm1(clean)
         gradient = np.bincount(features, signal[sentence], minlength=WEIGHTS) + DECAY * weights
-        bias_gradient = signal.sum() - (slope * plain).sum() * np.expm1(plain_clean)
         squares += gradient * gradient
-        bias_square += bias_gradient**2
         weights -= RATE * gradient / np.sqrt(squares)
-        bias -= RATE * bias_gradient / np.sqrt(bias_square)
-    return weights, bias
+    return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[np.ndarray, float]:
+def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> np.ndarray:
     """Trains in one task on a bounded sample of labelled documents that aren't held out."""
     known = labels.select(labels[id_col].alias("doc_id"), labels[label_col].cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1) & ~texts.held_out(F.col("doc_id")))
@@ -102,14 +104,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
     rows = texts.documents(docs, id_col, text_col).join(F.broadcast(sample), "doc_id").select("text", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = train(list(batches))
-        yield pa.RecordBatch.from_arrays([pa.array([np.append(weights, bias).astype(np.float32).tobytes()])], ["model"])
+        yield pa.RecordBatch.from_arrays([pa.array([train(list(batches)).astype(np.float32).tobytes()])], ["model"])
 
     fitted = rows.repartition(1).mapInArrow(run, "model binary").first()
     if fitted is None:  # no rows, so no task ran
         return train([])
-    model = np.frombuffer(fitted.model, np.float32)
-    return model[:-1].astype(float), float(model[-1])
+    return np.frombuffer(fitted.model, np.float32).astype(float)
 
 
 def score(
@@ -118,19 +118,19 @@ def score(
     """One row per document: doc_id, held_out, score (0 to 1), predicted, worst_start, worst_end, worst_score.
 
     worst_* give the byte range (UTF-8) and the probability of the most offending sentence. A null
-    or empty text is one empty sentence. Null labels are left out; without any, all scores are low.
+    or empty text is one empty sentence. Null labels are left out; without any, all scores are 0.
     """
-    weights, bias = fit(docs, labels, id_col, text_col, label_col)
-    model = docs.sparkSession.sparkContext.broadcast((weights, bias))
+    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, id_col, text_col, label_col))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = model.value
+        weights = model.value
         for batch in batches:
             for chunk in texts.chunks(batch["text"]):
                 features, sentence, owner = sentences(chunk)
                 keys = np.unique(sentence * WEIGHTS + features)
-                clean = log_clean(weights, bias, keys % WEIGHTS, keys // WEIGHTS, len(owner))
-                scores = -np.expm1(np.bincount(owner, clean, minlength=len(chunk)))
+                clean = log_clean(weights, keys % WEIGHTS, keys // WEIGHTS, len(owner))
+                clean[clean > np.log1p(-EVIDENCE)] = 0
+                scores = 1 - np.exp(np.bincount(owner, clean, minlength=len(chunk)))
                 order = np.lexsort((clean, owner))
                 worst = order[np.searchsorted(owner[order], np.arange(len(chunk)))]
                 # The sentence's range: between the stops around it.
@@ -138,7 +138,7 @@ def score(
                 number = np.unique(np.concatenate([np.cumsum(np.append(0, STOP[chunk.data]))[chunk.runs(WORD[chunk.data])[0]], np.cumsum(np.append(0, STOP[chunk.data]))[chunk.ends]]))[worst]
                 start = np.maximum(stops[number] + 1, chunk.starts) - chunk.starts
                 end = np.minimum(stops[np.minimum(number + 1, len(stops) - 1)] + 1, chunk.ends) - chunk.starts
-                columns = [batch["doc_id"].slice(chunk.first, len(chunk)), *map(pa.array, (scores, start, end, -np.expm1(clean[worst])))]
+                columns = [batch["doc_id"].slice(chunk.first, len(chunk)), *map(pa.array, (scores, start, end, 1 - np.exp(clean[worst])))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "worst_start", "worst_end", "worst_score"])
 
     scored = texts.documents(docs, id_col, text_col).mapInArrow(apply, "doc_id long, score double, worst_start long, worst_end long, worst_score double")
