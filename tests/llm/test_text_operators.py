@@ -8,13 +8,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from townsquare.llm import (
-    bpe, exact_dedup, near_dedup, packing, quality_classifier, quality_rules, secrets, substring_dedup, suffix_array, toxicity, warc,
+    bpe, exact_dedup, near_dedup, packing, quality_classifier, quality_rules, secrets, substring_dedup, suffix_array, texts, toxicity, warc,
 )
 
 SCHEMA = "doc_id long, text string, lang string, component string, kept string, base string, size int"
@@ -107,6 +109,33 @@ def test_repeated_substrings(docs, rows):
         assert found[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_surroundings_of_a_frequent_gram_are_sorted_in_parts():
+    """Made-up texts share a passage, and some also what is around it; no group of strings gets large."""
+    chance = random.Random(6)
+    letters = lambda n: "".join(chance.choices("abcdefghijklmnop", k=n))
+    passage, ends = letters(60), [letters(40) for _ in range(9000)]
+    data = [chance.choice(ends) + passage + chance.choice(ends) for _ in range(30_000)]
+    found = [substring_dedup.anchors(c, np.arange(c.first, len(data))) for c in texts.chunks(pa.array(data))]
+    marks = substring_dedup.compare_anchors(pd.DataFrame({"anchors": [substring_dedup.packed(f) for f in found], "repeats": b""}))
+    open_ = marks[marks["probes"].notna()]
+    rows = [substring_dedup.surroundings(i, data[i], np.frombuffer(p, substring_dedup.PROBE)) for i, p in zip(open_["doc_id"], open_["probes"])]
+    contexts = np.concatenate(rows)
+    rest = contexts[~substring_dedup.same_contexts(contexts)]
+    _, gram = np.unique(rest["gram"], return_inverse=True)
+    assert np.bincount(gram, rest["before"] + 2.0 + rest["after"]).max() <= substring_dedup.SORT_BYTES
+
+    ranges = {i: [r] for i, r in zip(marks["doc_id"], marks["ranges"]) if r is not None}
+    for row in substring_dedup.compare_contexts(pd.DataFrame({"contexts": [contexts.tobytes()]})).itertuples():
+        ranges.setdefault(row.doc_id, []).append(row.ranges)
+    seen = {}
+    for i, text in enumerate(data):
+        gone = np.zeros(len(text), bool)
+        for p in range(len(text) - 49):
+            if seen.setdefault(text[p : p + 50], i) < i:
+                gone[p : p + 50] = True
+        assert (substring_dedup.removed(len(text), ranges.get(i, [])) == gone).all()
+
+
 def test_bpe_equals_the_library(docs, rows):
     path = vocabulary("byte_bpe_50k.json")
     library, found = Tokenizer.from_file(path), by_id(bpe.encode_documents(docs, path))
@@ -156,8 +185,8 @@ def test_quality_rules_reject_texts_unlike_their_language(spark):
     english, french = "the of and to in a is that for it".split(), "le les des et une du que qui dans pour".split()
     rare = lambda: "".join(chance.choice("abcdefghilmnoprstu") for _ in range(6))
     text = lambda n, common: " ".join(chance.choice(common) if common and chance.random() < 0.3 else rare() for _ in range(n))
-    texts = [text(300, english) for _ in range(40)] + [text(60, []), text(1500, []), text(300, french)]
-    found = by_id(quality_rules.judge(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")))
+    made = [text(300, english) for _ in range(40)] + [text(60, []), text(1500, []), text(300, french)]
+    found = by_id(quality_rules.judge(spark.createDataFrame([(i, t, "en") for i, t in enumerate(made)], "doc_id long, text string, lang string")))
     assert sorted(i for i in found if not found[i].kept) == [40, 41, 42]
     assert not any(row.base_failed for row in found.values())
 

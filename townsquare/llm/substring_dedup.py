@@ -30,7 +30,8 @@ BUCKET_BYTES, SORT_BYTES, SORT_TEXTS = 16 << 20, 800_000, 16
 ANCHOR = np.dtype(
     [("gram", "<u8"), ("around", "<u4"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("at", "<i4"), ("before", "u1"), ("after", "u1")]
 )
-PROBE = np.dtype([("gram", "<u8"), ("at", "<i4"), ("before", "u1"), ("after", "u1")])
+#: parts: how many groups the strings around its gram are dealt to; 1 leaves the surroundings whole.
+PROBE = np.dtype([("gram", "<u8"), ("at", "<i4"), ("before", "u1"), ("after", "u1"), ("parts", "<u4")])
 #: Surroundings of an anchor without its gram: REACH bytes on each side, 0 beyond `before` and `after`.
 CONTEXT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("before", "u1"), ("after", "u1"), ("bytes", "u1", 2 * REACH)])
 #: Stands for the gram when suffixes are sorted; no UTF-8 text has this byte.
@@ -128,6 +129,14 @@ def in_several(rows: np.ndarray, side: str) -> np.ndarray:
     return shared
 
 
+def parts_of_grams(rows: np.ndarray) -> np.ndarray:
+    """For each anchor, how many groups its gram's strings need so that each group's text is about SORT_BYTES."""
+    _, gram = np.unique(rows["gram"], return_inverse=True)
+    reach = rows["before"].astype(np.int64) + rows["after"]
+    text, strings = np.bincount(gram, reach + 2), np.bincount(gram, reach - REACH + 1)
+    return np.where(text > SORT_BYTES, 2 + strings * (REACH + 2) // SORT_BYTES, 1)[gram]
+
+
 def compare_anchors(frame: pd.DataFrame) -> pd.DataFrame:
     """Of one bucket's anchors: ranges that are repeats for sure, and anchors whose surroundings must be compared."""
     found, repeat = split_repeats(unpacked(frame["anchors"], ANCHOR))
@@ -141,17 +150,62 @@ def compare_anchors(frame: pd.DataFrame) -> pd.DataFrame:
     rest["before"] = np.where(left, rest["before"], np.minimum(rest["before"], HALF - 1))
     rest = rest[left | right]
     probes = np.empty(len(rest), PROBE)
-    for name in PROBE.names:
+    for name in PROBE.names[:-1]:
         probes[name] = rest[name]
+    probes["parts"] = parts_of_grams(rest)
     ids, (known,) = by_document(sure["doc"], covered(sure))
     others, (open_,) = by_document(rest["doc"], probes)
     return pd.concat([pd.DataFrame({"doc_id": ids, "ranges": known, "probes": None}), pd.DataFrame({"doc_id": others, "ranges": None, "probes": open_})])
 
 
+def context_hashes(contexts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each context's bytes."""
+    weights = texts.mix(np.arange(1, 2 * REACH + 1, dtype=np.uint64)) | np.uint64(1)
+    sums = np.empty(len(contexts), np.uint64)
+    for at in range(0, len(contexts), 1 << 16):  # the products take eight times the bytes
+        sums[at : at + (1 << 16)] = (contexts["bytes"][at : at + (1 << 16)] * weights).sum(axis=1, dtype=np.uint64)
+    return texts.mix(sums)
+
+
+def spread(contexts: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Contexts where those of frequent grams are cut into their single strings, dealt to groups by a hash.
+
+    Equal strings have the same gram at the same place, so they meet in one group. Each group has its
+    own value in place of the gram, and is compared and sorted apart from the others.
+    """
+    often = parts > 1
+    if not often.any():
+        return contexts
+    whole, parts = contexts[often], parts[often].astype(np.uint64)
+    count = whole["before"].astype(np.int64) + whole["after"] - REACH + 1
+    single = np.repeat(whole, count)
+    single["before"] -= (np.arange(len(single)) - np.repeat(np.cumsum(count) - count, count)).astype(np.uint8)
+    single["after"] = REACH - single["before"]
+    # Every string has REACH bytes around its gram: the last `before` of the first half, and on from there.
+    place, before = np.arange(2 * REACH), single["before"][:, None].astype(np.int64)
+    single["bytes"] *= (place >= REACH - before) & (place < 2 * REACH - before)
+    part = context_hashes(single) % np.repeat(parts, count)
+    single["gram"] = texts.mix(single["gram"] + (part + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+    return np.concatenate([contexts[~often], single])
+
+
+def surroundings(number: int, text: str, probes: np.ndarray) -> np.ndarray:
+    """CONTEXT rows of a document's probes."""
+    padded = np.pad(np.frombuffer(text.encode(), np.uint8), REACH)
+    context = np.empty(len(probes), CONTEXT)
+    context["doc"] = number
+    for name in PROBE.names[:-1]:
+        context[name] = probes[name]
+    around = np.lib.stride_tricks.sliding_window_view(padded, STRING_BYTES + REACH)[probes["at"]]
+    sides = np.concatenate([around[:, :REACH], around[:, -REACH:]], axis=1)
+    place = np.arange(2 * REACH)
+    context["bytes"] = np.where((place >= REACH - probes["before"][:, None]) & (place < REACH + probes["after"][:, None]), sides, 0)
+    return spread(context, probes["parts"])
+
+
 def same_contexts(contexts: np.ndarray) -> np.ndarray:
     """Which contexts are wholly equal to one of a document with a smaller id."""
-    weights = texts.mix(np.arange(1, 2 * REACH + 1, dtype=np.uint64)) | np.uint64(1)
-    key = texts.mix((contexts["bytes"] * weights).sum(axis=1, dtype=np.uint64))
+    key = context_hashes(contexts)
     order = np.lexsort((contexts["doc"], contexts["after"], contexts["before"], key, contexts["gram"]))
     new = firsts(*(column[order] for column in (contexts["gram"], key, contexts["before"], contexts["after"])))
     docs = contexts["doc"][order]
@@ -246,17 +300,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for number, text, probes in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["probes"].to_pylist(), strict=True):
-                probes = np.frombuffer(b"".join(probes), PROBE)
-                padded = np.pad(np.frombuffer(text.encode(), np.uint8), REACH)
-                context = np.empty(len(probes), CONTEXT)
-                context["doc"] = number
-                for name in PROBE.names:
-                    context[name] = probes[name]
-                around = np.lib.stride_tricks.sliding_window_view(padded, STRING_BYTES + REACH)[probes["at"]]
-                sides = np.concatenate([around[:, :REACH], around[:, -REACH:]], axis=1)
-                place = np.arange(2 * REACH)
-                context["bytes"] = np.where((place >= REACH - probes["before"][:, None]) & (place < REACH + probes["after"][:, None]), sides, 0)
-                rows.append(context)
+                rows.append(surroundings(number, text, np.frombuffer(b"".join(probes), PROBE)))
             parts = list(dealt(np.concatenate(rows), buckets)) if rows else []
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in parts], pa.int64()), pa.array([p.tobytes() for _, p in parts], pa.binary())], ["bucket", "contexts"])
 
