@@ -109,6 +109,13 @@ def test_repeated_substrings(docs, rows):
         assert found[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_surroundings_are_told_apart_by_all_bits_of_their_hash():
+    anchors = np.zeros(3, substring_dedup.ANCHOR)
+    anchors["doc"], anchors["around"] = range(3), np.array([7, 7 + (1 << 32), 7], np.uint64)
+    found, repeat = substring_dedup.split_repeats(anchors)
+    assert found["doc"][repeat].tolist() == [2]
+
+
 def test_surroundings_of_a_frequent_gram_are_sorted_in_parts():
     """Made-up texts share a passage, and some also what is around it; no group of strings gets large."""
     chance = random.Random(6)

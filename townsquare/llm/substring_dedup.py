@@ -28,7 +28,7 @@ BUCKET_BYTES, SORT_BYTES, SORT_TEXTS = 16 << 20, 800_000, 16
 #: An anchor stands for the strings whose least gram it is; together they reach `before` and `after` bytes
 #: beyond it. around: hash of all they reach; left, right: of the half nearest to the gram.
 ANCHOR = np.dtype(
-    [("gram", "<u8"), ("around", "<u4"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("at", "<i4"), ("before", "u1"), ("after", "u1")]
+    [("gram", "<u8"), ("around", "<u8"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("at", "<i4"), ("before", "u1"), ("after", "u1")]
 )
 #: parts: how many groups the strings around its gram are dealt to; 1 leaves the surroundings whole.
 PROBE = np.dtype([("gram", "<u8"), ("at", "<i4"), ("before", "u1"), ("after", "u1"), ("parts", "<u4")])
@@ -208,6 +208,8 @@ def same_contexts(contexts: np.ndarray) -> np.ndarray:
     key = context_hashes(contexts)
     order = np.lexsort((contexts["doc"], contexts["after"], contexts["before"], key, contexts["gram"]))
     new = firsts(*(column[order] for column in (contexts["gram"], key, contexts["before"], contexts["after"])))
+    data = contexts["bytes"][order]
+    new[1:] |= (data[1:] != data[:-1]).any(axis=1)  # the hash only brings equal ones together
     docs = contexts["doc"][order]
     same = np.zeros(len(contexts), bool)
     if len(order):
