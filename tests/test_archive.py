@@ -122,3 +122,30 @@ def test_rows_arriving_during_the_rewrite_stay_live(spark, scratch, name, monkey
     rollover.rollover(store, entity)
     live = {r[entity.key] for r in store.read_live(entity).collect()}
     assert live == ({"early", "late"} if entity.retain_live else {"late"})
+
+
+@pytest.mark.parametrize("name, job", [("post", "rollover"), ("user", "rollover"), ("post", "purge")])
+@pytest.mark.parametrize("moment", ["move", "write_new"])
+def test_rows_appended_once_the_first_rewrite_is_written(spark, scratch, name, job, moment, monkeypatch):
+    """The store's first rewrite of a base table, with a made-up row appended while the new files are being put in place."""
+    from townsquare.entities import entity as entity_named
+    from townsquare.sources import fs
+
+    entity, make = entity_named(name), user if name == "user" else post
+    store = store_with(spark, scratch, entity, [make("a", "archived")], [make("a", "live"), make("b", "v")])
+    real, arrived = getattr(fs, moment), []
+
+    def arrive_first(*args):
+        if not arrived:
+            arrived.append(1)
+            store.append_live(entity, frame(spark, entity, [make("c", "late")]))
+        return real(*args)
+
+    monkeypatch.setattr(fs, moment, arrive_first)
+    getattr(roll, job)(store, entity)
+    assert arrived
+    live = dict(keys_and_values(store.read_live(entity), entity))
+    if name == "user":
+        assert live == {"a": "archived", "b": "v", "c": "late"}
+    else:
+        assert sorted(live) == (["c"] if job == "rollover" else ["b", "c"])

@@ -2,11 +2,11 @@
 
 For one entity, against a tier store:
 
-1. pin the files of the current live generation;
+1. pin the files of the live table;
 2. append the pinned rows whose key the archive lacks to the archive, partitioned by UTC day;
-3. write the next live generation: empty for activity entities, and for users (who are never
-   purged) the archived rows. It lists the files it replaces; files that were appended to the live
-   table after step 1 aren't among them, so rows arriving during the run stay live.
+3. put something else in the place of the pinned files: nothing for activity entities, and for users (who
+   are never purged) the archived rows. Files that were appended to the live table after step 1 aren't
+   among the replaced ones, so rows arriving at any moment of the run stay live.
 
 Nothing is overwritten or deleted. The archive append is one Spark write job, committed whole or
 not at all; a run that stops after it is completed by running it again: the append then finds

@@ -65,6 +65,37 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full path with its file system, as listings give it."""
+    fs, hpath = _path(spark, path)
+    return str(fs.makeQualified(hpath).toString())
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark writes it in ``_metadata.file_path``: qualified, with special characters encoded."""
+    fs, hpath = _path(spark, path)
+    return str(fs.makeQualified(hpath).toUri().toString())
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file that this job wrote its final place, in a folder that is created if needed."""
+    fs, hpath = _path(spark, path)
+    htarget = _path(spark, target)[1]
+    fs.mkdirs(htarget.getParent())
+    if not fs.rename(hpath, htarget):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file in one step; an error if it exists already."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _path(spark, path)
     out = fs.create(hpath, True)

@@ -2,21 +2,15 @@
 
 Layout under one root folder (the same names the readers in ``tables`` understand)::
 
-    live_<plural>/gen-00000/part-*.parquet   live table; a purge writes the next generation
-    archive_<plural>/event_date=YYYY-MM-DD/  archive, only ever appended to
+    live_<plural>/part-*.parquet             live table
+    archive_<plural>/event_date=YYYY-MM-DD/  archive
 
-Files are never deleted. A purge or a rewrite of a live table writes a complete new generation
-and then commits it with a marker file; readers always use the newest committed generation, so a
-crash mid-rewrite leaves the previous generation in force. Old generations stay on storage until
-an operator removes them.
+Appends write new files. Everything that changes or removes stored rows puts other files in the place of the old
+ones in one step (see ``versions``), so readers and appends can go on meanwhile.
 
-A store may sit on top of a read-only **base** folder of tables (for example a snapshot handed
-over by another system). The base archive is part of the archive; the base live table is part of
-the live table until the store writes a complete live generation of its own, and appends made
-before that go to a generation that extends the base. Nothing is ever written to the base.
-
-Appends and rewrites of one table must come from one writer at a time (the ingest stream and the
-rollover run one after the other), as a plain Parquet folder has no transactions.
+A store may sit on top of a read-only **base** folder of tables (for example a snapshot handed over by another
+system). The base tables are part of the store's tables. Nothing is ever written to the base: when a row in a base
+file changes, the store holds the new files and notes that the base file is replaced.
 """
 
 from __future__ import annotations
@@ -26,14 +20,9 @@ from pyspark.sql import functions as F
 
 from townsquare.entities import Entity
 from townsquare.functions.time import utc_date
-from townsquare.sources import fs, tables
+from townsquare.sources import fs, tables, versions
 from townsquare.sources.files import write_parquet
 
-# Marks a live generation that holds only additions to the base live table.
-EXTENDS_BASE = "_EXTENDS_BASE"
-# Lists the files that a live generation took the place of.
-REPLACED = "_REPLACED"
-
 
 class TierStore:
     """Live and archive tables of all entities under one root folder, over an optional base."""
@@ -53,30 +42,21 @@ class TierStore:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _base_files(self, tier: str, entity: Entity) -> list[str]:
-        if self.base is None:
-            return []
-        path = tables.resolve(self.spark, tables.table_location(self.base, tier, entity))
-        if path is None:
-            return []
-        return fs.data_files(self.spark, path) if fs.is_dir(self.spark, path) else [path]
+    def _location(self, tier: str, entity: Entity) -> str:
+        return tables.table_location(self.root, tier, entity)
 
-    # -- reads -----------------------------------------------------------------------------
-    def live_generation(self, entity: Entity) -> str | None:
-        return tables.current_generation(self.spark, self.live_location(entity))
+    def _version(self, tier: str, entity: Entity) -> versions.Version | None:
+        return versions.current(self.spark, self._location(tier, entity))
 
+    # -- reads -----------------------------------------------------------------------------
     def live_files(self, entity: Entity) -> list[str]:
         """Data files of the live table now: a snapshot that later appends do not change."""
-        generation = self.live_generation(entity)
-        own = fs.data_files(self.spark, generation) if generation else []
-        if generation is None or fs.exists(self.spark, f"{generation}/{EXTENDS_BASE}"):
-            return self._base_files(tables.LIVE, entity) + own
-        if not fs.exists(self.spark, f"{generation}/{REPLACED}"):
-            return own
-        # Files added to the previous generation while this one was written are still live.
-        previous, *replaced = fs.read_text(self.spark, f"{generation}/{REPLACED}").split("\n")
-        known = set(replaced)
-        return own + [f for f in (fs.data_files(self.spark, previous) if previous else []) if f not in known]
+        files = fs.data_files(self.spark, self.live_location(entity))
+        base = tables.resolve(self.spark, tables.table_location(self.base, tables.LIVE, entity)) if self.base else None
+        if base is not None:
+            files = (fs.data_files(self.spark, base) if fs.is_dir(self.spark, base) else [base]) + files
+        version = self._version(tables.LIVE, entity)
+        return files if version is None else [f for f in files if version.holds(fs.uri(self.spark, f))]
 
     def read_live(self, entity: Entity, files: list[str] | None = None) -> DataFrame:
         """The live table, or exactly the given snapshot of its files."""
@@ -87,52 +67,30 @@ class TierStore:
         if self.base is None:
             return own
         # By folder, not by file: the day is in the folders' names, and days can be skipped.
-        return tables.read_archive(self.spark, self.base, entity).unionByName(own)
+        base, version = tables.read_archive(self.spark, self.base, entity), self._version(tables.ARCHIVE, entity)
+        return (version.visible(base) if version and version.replaced else base).unionByName(own)
+
+    def read(self, tier: str, entity: Entity) -> DataFrame:
+        return self.read_live(entity) if tier == tables.LIVE else self.read_archive(entity)
 
     # -- writes ----------------------------------------------------------------------------
-    def _new_generation(self, entity: Entity) -> str:
-        location = self.live_location(entity)
-        numbers = [
-            int(child.rstrip("/").rsplit("/", 1)[-1][len(tables.GENERATION_PREFIX):])
-            for child, directory in fs.children(self.spark, location)
-            if directory and child.rstrip("/").rsplit("/", 1)[-1].startswith(tables.GENERATION_PREFIX)
-        ]
-        return f"{location}/{tables.GENERATION_PREFIX}{(max(numbers) + 1) if numbers else 0:05d}"
-
-    def _write_generation(
-        self, entity: Entity, rows: DataFrame, extends_base: bool, replaced: list[str] | None = None
-    ) -> str:
-        previous = self.live_generation(entity)
-        target = self._new_generation(entity)
-        write_parquet(rows.select(*entity.stored_columns), target, mode="errorifexists")
-        if extends_base:
-            fs.touch(self.spark, f"{target}/{EXTENDS_BASE}")
-        if replaced is not None:
-            fs.write_text(self.spark, f"{target}/{REPLACED}", "\n".join([previous or "", *replaced]))
-        fs.touch(self.spark, f"{target}/{tables.GENERATION_COMMITTED}")
-        return target
-
-    def replace_live(self, entity: Entity, rows: DataFrame | None, replaced: list[str]) -> str:
-        """Write ``rows`` in place of the files ``replaced`` and make them current once written.
-
-        Rows appended to the live table in the meantime are in other files and stay live. ``None``
-        replaces the files by nothing, without running a job.
+    def replace(self, tier: str, entity: Entity, rows: DataFrame | None, replaced: list[str]) -> None:
+        """Put ``rows`` in the place of the files ``replaced`` (as ``_metadata.file_path`` names them) of one table."""
+        by_day = ("event_date",) if tier == tables.ARCHIVE else ()
+        if rows is not None:
+            rows = rows.select(*entity.stored_columns, *by_day)
+        versions.replace(self.spark, self._location(tier, entity), rows, replaced, by_day)
+
+    def replace_live(self, entity: Entity, rows: DataFrame | None, replaced: list[str]) -> None:
+        """Put ``rows``, or nothing, in the place of the live files ``replaced``, a snapshot given by ``live_files``.
+
+        Rows appended to the live table in the meantime are in other files and stay live.
         """
-        if rows is None:
-            previous, target = self.live_generation(entity), self._new_generation(entity)
-            fs.mkdirs(self.spark, target)
-            fs.write_text(self.spark, f"{target}/{REPLACED}", "\n".join([previous or "", *replaced]))
-            fs.touch(self.spark, f"{target}/{tables.GENERATION_COMMITTED}")
-            return target
-        return self._write_generation(entity, rows, extends_base=False, replaced=replaced)
+        self.replace(tables.LIVE, entity, rows, [fs.uri(self.spark, f) for f in replaced])
 
     def append_live(self, entity: Entity, rows: DataFrame) -> None:
         """Append rows to the live table."""
-        generation = self.live_generation(entity)
-        if generation is None:
-            self._write_generation(entity, rows, extends_base=True)
-            return
-        write_parquet(rows.select(*entity.stored_columns), generation, mode="append")
+        write_parquet(rows.select(*entity.stored_columns), self.live_location(entity), mode="append")
 
     def append_archive(self, entity: Entity, rows: DataFrame) -> None:
         """Append stored rows to the archive, partitioned by the UTC date of their creation time.

@@ -1,9 +1,8 @@
 """Reading the live and archive tiers.
 
 A tables folder holds one table per tier and entity, named ``live_<plural>`` and
-``archive_<plural>`` (for example ``archive_posts``), each either a Parquet file, a folder of
-Parquet files (the archive partitioned by ``event_date``), or, for a live table the store has
-rewritten, a folder of generations of which the newest committed one is current.
+``archive_<plural>`` (for example ``archive_posts``), each either a Parquet file or a folder of
+Parquet files (the archive partitioned by ``event_date``). Files that a rewrite replaced are passed over.
 
 Every read uses the entity's fixed schema: nothing is inferred, and an unknown column is an error.
 A table that does not exist yet reads as empty, so searches and lookups work before the first rollover.
@@ -15,10 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from townsquare.entities import INBOUND_SCHEMA, REQUEST_SCHEMA, Entity
-from townsquare.sources import fs
-
-GENERATION_PREFIX = "gen-"
-GENERATION_COMMITTED = "_GENERATION_COMMITTED"
+from townsquare.sources import fs, versions
 
 LIVE = "live"
 ARCHIVE = "archive"
@@ -28,34 +24,9 @@ def table_location(root: str, tier: str, entity: Entity) -> str:
     return f"{root.rstrip('/')}/{tier}_{entity.plural}"
 
 
-def current_generation(spark: SparkSession, folder: str) -> str | None:
-    """Newest committed generation folder of a rewritten table, or None when it has none."""
-    committed = []
-    for child, directory in fs.children(spark, folder):
-        name = child.rstrip("/").rsplit("/", 1)[-1]
-        if directory and name.startswith(GENERATION_PREFIX) and fs.exists(spark, f"{child}/{GENERATION_COMMITTED}"):
-            committed.append((name, child))
-    return max(committed)[1] if committed else None
-
-
-def has_generations(spark: SparkSession, folder: str) -> bool:
-    return any(
-        directory and child.rstrip("/").rsplit("/", 1)[-1].startswith(GENERATION_PREFIX)
-        for child, directory in fs.children(spark, folder)
-    )
-
-
 def resolve(spark: SparkSession, location: str) -> str | None:
     """The path to read for a table location, or None when the table does not exist."""
-    for candidate in (location, location + ".parquet"):
-        if not fs.exists(spark, candidate):
-            continue
-        if not fs.is_dir(spark, candidate):
-            return candidate
-        if has_generations(spark, candidate):
-            return current_generation(spark, candidate)
-        return candidate
-    return None
+    return next((path for path in (location, location + ".parquet") if fs.exists(spark, path)), None)
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -67,7 +38,9 @@ def read_parquet(spark: SparkSession, location: str, schema: T.StructType) -> Da
     path = resolve(spark, location)
     if path is None:
         return empty(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    version = versions.current(spark, path)
+    rows = spark.read.schema(schema).parquet(path)
+    return version.visible(rows) if version else rows
 
 
 def read_files(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
