@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townsquare.entities import ENTITIES, INBOUND_COLUMN, Entity
+from townsquare.entities import ENTITIES, INBOUND_COLUMN, INBOUND_SCHEMA, Entity
 from townsquare.functions.time import from_millis
 
 UNKNOWN_TOPIC = "unknown_topic"
@@ -150,6 +150,16 @@ def decide(inbound: DataFrame, lives: dict[Entity, DataFrame], order: str = "arr
 
 
 def confirmations(status: DataFrame) -> DataFrame:
-    """``(arrival_seq, topic, record)``: each confirmed record on its entity's confirmation topic."""
+    """``(arrival_seq, topic, key, record)``: each confirmed record on its entity's confirmation topic."""
     topic = F.coalesce(*[F.when(F.col("topic") == e.name, F.lit(e.confirm_topic)) for e in ENTITIES])
-    return status.where(F.col("confirmed")).select("arrival_seq", topic.alias("topic"), "record")
+    return status.where(F.col("confirmed")).select("arrival_seq", topic.alias("topic"), "key", "record")
+
+
+def as_inbound(messages: DataFrame) -> DataFrame:
+    """Messages of the entities' topics (``topic``, ``seq``, ``record``) as inbound rows; a repeated message counts once."""
+    records = [
+        F.when(F.col("topic") == field.name.removesuffix("_event"), F.from_json("record", field.dataType)).alias(field.name)
+        for field in INBOUND_SCHEMA.fields[3:]
+    ]
+    arrived_at = F.lit(None).cast("timestamp").alias("arrived_at")
+    return messages.dropDuplicates(["seq"]).select(F.col("seq").alias("arrival_seq"), "topic", arrived_at, *records)

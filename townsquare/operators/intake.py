@@ -111,6 +111,15 @@ def wide_events(classified: DataFrame) -> DataFrame:
     return classified.select("request_id", "path", "topic", "status", "reason", "field", *cols)
 
 
+def event_messages(wide: DataFrame) -> DataFrame:
+    """``(topic, key, seq, record)`` of the accepted requests among ``wide_events``; ``record`` is the event as JSON."""
+    pick = lambda value: F.coalesce(*[F.when(F.col("topic") == e.name, value(e)) for e in ENTITIES])
+    record = pick(lambda e: F.to_json(F.struct(*e.wire_fields)))
+    key = pick(lambda e: F.col(e.wire_key))
+    accepted = wide.where(F.col("status") == ACCEPTED)
+    return accepted.select("topic", key.alias("key"), F.col("request_id").alias("seq"), record.alias("record"))
+
+
 def _wire_value(entity: Entity, name: str) -> Column:
     """Value of one wire field of an accepted request's event."""
     if name == "id":

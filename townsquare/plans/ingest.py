@@ -8,9 +8,9 @@ An ingest run processes the inbound rows the store has not processed yet, exactl
    (status, reject reason and stored columns of every row) are written once to a new run folder,
    which is then committed with a marker;
 3. the committed rows to store are appended to the live tables (an anti join against live makes
-   the append idempotent) and the run is marked applied;
-4. the run folder also holds the run's confirmations (``confirmations/topic=<topic>/``) and
-   rejected rows (``rejects/``), committed with its status rows.
+   the append idempotent), the confirmed records are published on the store's confirmation topics,
+   which all runs share, and the run is marked applied;
+4. the run folder also holds the run's rejected rows (``rejects/``), committed with its status rows.
 
 A run that stops anywhere is completed by the next one: committed-but-unapplied runs are applied
 first, and uncommitted run folders are ignored. Processing the input in several arrival-ordered
@@ -57,6 +57,7 @@ class Ledger:
     def __init__(self, store: TierStore, name: str):
         self.store = store
         self.spark = store.spark
+        self.name = name
         self.folder = store.folder(name)
 
     def committed(self, run: str) -> bool:
@@ -90,7 +91,10 @@ class Ledger:
         offset = self.offset()
         if offset is None:
             return rows
-        late = rows.where(F.col(order) <= F.lit(offset)).join(self.read(part, schema).select(order), order, "left_anti")
+        late = rows.where(F.col(order) <= F.lit(offset))
+        if late.isEmpty():  # as usual; the history is then not read at all
+            return rows
+        late = late.join(self.read(part, schema).select(order), order, "left_anti")
         return rows.where(F.col(order) > F.lit(offset)).unionByName(late)
 
     def batch_runs_in(self, folder: str) -> list[str]:
@@ -176,7 +180,8 @@ def _stored_in(decided: DataFrame, entity: Entity) -> DataFrame:
 
 
 def apply_run(store: TierStore, ledger: Ledger, run: str, entities=ENTITIES) -> None:
-    """Append a committed run's stored rows to the live tables, skipping keys live already holds."""
+    """Append a committed run's stored rows to the live tables, skipping keys live already holds, and publish its
+    confirmations. Repeated after a stop it may publish some again; followers drop what has the same source and number."""
     decided = store.spark.read.schema(DECIDED_SCHEMA).parquet(f"{run}/decided")
 
     def append(e: Entity) -> None:
@@ -185,7 +190,9 @@ def apply_run(store: TierStore, ledger: Ledger, run: str, entities=ENTITIES) ->
         fresh = rows.join(live_keys, e.key, "left_anti")
         store.append_live(e, fresh.select(*e.stored_columns))
 
-    run_all([lambda e=e: append(e) for e in entities])
+    confirmed = ops.confirmations(decided).withColumnRenamed("arrival_seq", "seq")
+    publish = lambda: store.channels.publish(confirmed, ledger.name)
+    run_all([publish, *[lambda e=e: append(e) for e in entities]])
     ledger.mark_applied(run)
 
 
@@ -199,8 +206,8 @@ def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame, e
     """Decide ``pending`` against a pinned snapshot of live, write and commit the run, then apply it.
 
     The decisions are computed once and written as one table (``decided``: status, reject reason
-    and the stored columns of each row); the rows to store, the confirmations (partitioned by
-    topic) and the rejects are then read from it, and all of them are committed together.
+    and the stored columns of each row); the rows to store, the confirmations and the rejects are then
+    read from it.
     """
     spark = store.spark
     pinned = {e: store.live_files(e) for e in entities}
@@ -208,17 +215,10 @@ def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame, e
     write_parquet(status.select(*DECIDED_SCHEMA.fieldNames()), f"{run}/decided", mode="errorifexists")
     decided = spark.read.schema(DECIDED_SCHEMA).parquet(f"{run}/decided")
     offset = decided.agg(F.max("arrival_seq")).first()[0]
-    run_all(
-        [
-            lambda: write_parquet(
-                ops.confirmations(decided), f"{run}/confirmations", mode="errorifexists", partition_by=("topic",)
-            ),
-            lambda: write_parquet(
-                decided.where(F.col("reason").isNotNull()).select("arrival_seq", "topic", "reason"),
-                f"{run}/rejects",
-                mode="errorifexists",
-            ),
-        ]
+    write_parquet(
+        decided.where(F.col("reason").isNotNull()).select("arrival_seq", "topic", "reason"),
+        f"{run}/rejects",
+        mode="errorifexists",
     )
     ledger.commit(run, offset)
     apply_run(store, ledger, run, entities)
@@ -247,17 +247,15 @@ def ingest_batch(
 ) -> None:
     """Ingest one micro-batch of a stream exactly once; ``stream`` tells several streams into one store apart.
 
-    The stream's checkpoint hands out disjoint batches and replays a failed one with the same id,
-    so only this batch's own folder is consulted: a committed attempt is completed (its rows
-    appended if that had not happened) and nothing is decided again. No history is scanned.
+    A replayed batch finds its committed run and changes nothing. Rows that any other run has decided, of a
+    batch job, another stream or an earlier checkpoint, aren't decided again.
     """
     ledger = Ledger(store, ledger_name)
-    done = ledger.batch_runs(batch_id, stream)
-    if done:
-        if not fs.exists(store.spark, f"{done[0]}/{RUN_APPLIED}"):
-            apply_run(store, ledger, done[0], entities)
+    recover(store, ledger)
+    if ledger.batch_runs(batch_id, stream):
         return
-    _write_run(store, ledger, ledger.new_batch_run(batch_id, stream), batch, entities)
+    pending = ledger.without_decided(batch, "decided", DECIDED_SCHEMA, "arrival_seq")
+    _write_run(store, ledger, ledger.new_batch_run(batch_id, stream), pending, entities)
 
 
 CONFIRMATION_SCHEMA = T.StructType(
@@ -278,8 +276,8 @@ REJECT_SCHEMA = T.StructType(
 
 
 def read_confirmations(store: TierStore, ledger_name: str = "ingest_status") -> DataFrame:
-    """``(arrival_seq, topic, record)`` of every confirmation the store's runs published."""
-    return Ledger(store, ledger_name).read("confirmations", CONFIRMATION_SCHEMA).select("arrival_seq", "topic", "record")
+    """``(arrival_seq, topic, record)`` of every record that the store's runs confirmed."""
+    return ops.confirmations(read_decided(Ledger(store, ledger_name))).select("arrival_seq", "topic", "record")
 
 
 def read_rejects(store: TierStore, ledger_name: str = "ingest_status") -> DataFrame:

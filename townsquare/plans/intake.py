@@ -5,9 +5,11 @@ run handles only requests not in it. Each run folder holds, committed together:
 
 * ``classified/``: every POST request it handled with its status, reject reason and field, and
   the wire fields of an accepted request;
-* ``events_<topic>/``: the accepted requests' wire events, one folder per topic;
 * ``rejects/``: ``(request_id, path, reason, field)``, the quarantine.
 
+The accepted requests' wire events are then published on the store's topics, one per entity, and the run is
+marked applied. A run that stopped in between is published again by the next one.
+
 Event ids are derived from the request, so even a run repeated from scratch gives every accepted
 request the same id it had before.
 """
@@ -21,7 +23,6 @@ from pyspark.sql import types as T
 from townsquare.entities import ENTITIES, INBOUND_COLUMN, INBOUND_SCHEMA, Entity
 from townsquare.operators import intake as ops
 from townsquare.plans.ingest import Ledger
-from townsquare.plans.parallel import run_all
 from townsquare.sources.files import write_parquet
 from townsquare.sources.store import TierStore
 
@@ -46,10 +47,6 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
-def event_schema(entity: Entity) -> T.StructType:
-    return T.StructType([T.StructField("request_id", T.LongType(), True)] + list(entity.wire.fields))
-
-
 def _classified_schema() -> T.StructType:
     """Status, reject detail and every entity's wire fields (null where n/a), one row per request."""
     fields = [
@@ -77,31 +74,30 @@ def _classified_rows(classified: DataFrame) -> DataFrame:
     return ops.wide_events(classified).select(*CLASSIFIED_SCHEMA.fieldNames())
 
 
+def publish_run(store: TierStore, ledger: Ledger, run: str) -> None:
+    """Publish a committed run's events on their entities' topics."""
+    classified = store.spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{run}/classified")
+    store.channels.publish(ops.event_messages(classified), ledger.name)
+    ledger.mark_applied(run)
+
+
+def recover(store: TierStore, ledger: Ledger) -> None:
+    """Publish the events of every committed run that stopped before it had."""
+    for run in ledger.unapplied():
+        publish_run(store, ledger, run)
+
+
 def _write_run(store: TierStore, ledger: Ledger, run: str, pending: DataFrame) -> None:
-    """Classify ``pending`` once, write the run's tables side by side, and commit them together."""
-    spark = store.spark
+    """Classify ``pending`` once, write the rejects beside it, commit both together, and publish the events."""
     write_parquet(_classified_rows(ops.classify(pending)), f"{run}/classified", mode="errorifexists")
-    classified = spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{run}/classified")
-    writes = [
-        lambda e=e: write_parquet(
-            classified.where((F.col("topic") == e.name) & (F.col("status") == ops.ACCEPTED)).select(
-                "request_id", *e.wire_fields
-            ),
-            f"{run}/events_{e.name}",
-            mode="errorifexists",
-        )
-        for e in ENTITIES
-    ]
-    writes.append(
-        lambda: write_parquet(
-            classified.where(F.col("status") == ops.REJECTED).select("request_id", "path", "reason", "field"),
-            f"{run}/rejects",
-            mode="errorifexists",
-        )
+    classified = store.spark.read.schema(CLASSIFIED_SCHEMA).parquet(f"{run}/classified")
+    write_parquet(
+        classified.where(F.col("status") == ops.REJECTED).select("request_id", "path", "reason", "field"),
+        f"{run}/rejects",
+        mode="errorifexists",
     )
-    run_all(writes)
     ledger.commit(run, classified.agg(F.max("request_id")).first()[0])
-    ledger.mark_applied(run)
+    publish_run(store, ledger, run)
 
 
 def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
@@ -111,6 +107,7 @@ def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDG
     unless a committed run has classified them.
     """
     ledger = Ledger(store, ledger_name)
+    recover(store, ledger)
     pending = ledger.without_decided(requests, "classified", CLASSIFIED_SCHEMA, "request_id")
     _write_run(store, ledger, ledger.new_run(), pending)
     posts = requests.where(F.col("method") == "POST").select("request_id")
@@ -120,9 +117,11 @@ def intake(store: TierStore, requests: DataFrame, ledger_name: str = INTAKE_LEDG
 def intake_batch(store: TierStore, batch: DataFrame, batch_id: int, ledger_name: str = INTAKE_LEDGER, stream: str = "") -> None:
     """Run intake over one micro-batch exactly once; a replayed batch finds its committed run."""
     ledger = Ledger(store, ledger_name)
+    recover(store, ledger)
     if ledger.batch_runs(batch_id, stream):
         return
-    _write_run(store, ledger, ledger.new_batch_run(batch_id, stream), batch)
+    pending = ledger.without_decided(batch, "classified", CLASSIFIED_SCHEMA, "request_id")
+    _write_run(store, ledger, ledger.new_batch_run(batch_id, stream), pending)
 
 
 def read_status(store: TierStore, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
@@ -132,7 +131,8 @@ def read_status(store: TierStore, ledger_name: str = INTAKE_LEDGER) -> DataFrame
 
 def read_events(store: TierStore, entity: Entity, ledger_name: str = INTAKE_LEDGER) -> DataFrame:
     """Every wire event intake has emitted for one topic, with its ``request_id``."""
-    return Ledger(store, ledger_name).read(f"events_{entity.name}", event_schema(entity))
+    classified = Ledger(store, ledger_name).read("classified", CLASSIFIED_SCHEMA)
+    return classified.where((F.col("topic") == entity.name) & (F.col("status") == ops.ACCEPTED)).select("request_id", *entity.wire_fields)
 
 
 def read_rejects(store: TierStore, ledger_name: str = INTAKE_LEDGER) -> DataFrame:

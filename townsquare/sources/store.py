@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from townsquare.entities import Entity
 from townsquare.functions.time import utc_date
 from townsquare.sources import fs, tables, versions
+from townsquare.sources.channels import Channels
 from townsquare.sources.files import write_parquet
 
 
 class TierStore:
     """Live and archive tables of all entities under one root folder, over an optional base."""
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, channels: Channels | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Topics that the store's jobs publish to and follow; a folder of the store unless the caller chooses others.
+        self.channels = channels or Channels("parquet", {"path": f"{self.root}/topics"})
         self.base = base.rstrip("/") if base else None
 
     # -- locations -------------------------------------------------------------------------

@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from townsquare.entities import INBOUND_SCHEMA, REQUEST_SCHEMA, Entity, entity as entity_named
+from townsquare.entities import ENTITIES, INBOUND_SCHEMA, REQUEST_SCHEMA, Entity, entity as entity_named
+from townsquare.functions.time import from_millis
+from townsquare.operators.ingest import as_inbound
+from townsquare.operators.intake import ACCEPTED
 from townsquare.plans import ingest as ingest_runs
 from townsquare.plans import intake as intake_runs
+from townsquare.plans.ingest_jobs import BATCH_INGEST_SQL
+from townsquare.plans.intake_jobs import CLASSIFICATION_SQL, INTAKE_USERS_SQL
 from townsquare.sources import fs, tables, topics
+from townsquare.sources.channels import Channels
 from townsquare.sources.files import write_parquet
 from townsquare.sources.store import TierStore
 
@@ -151,6 +157,80 @@ def stream_intake(spark: SparkSession, root: str, max_files_per_trigger: int | N
     return intake_runs.read_status(store)
 
 
+def start_topic_ingest(store: TierStore, checkpoint: str, ledger_name: str = "request_ingest", trigger=None) -> StreamingQuery:
+    """Start following the entities' topics and storing their events in the live tier (see ``plans.ingest``)."""
+    stream = store.channels.follow(store.spark, [e.name for e in ENTITIES])
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        ingest_runs.ingest_batch(
+            store, as_inbound(batch), batch_id, ledger_name=ledger_name, stream=topics.stream_id(store.spark, checkpoint)
+        )
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def request_outcomes(store: TierStore, ledger_name: str = "request_ingest") -> DataFrame:
+    """``(request_id, topic, accepted, stored, confirmed)`` of every POST request that has gone through intake.
+
+    An accepted request that ingest hasn't reached yet is neither stored nor confirmed.
+    """
+    requests = intake_runs.read_status(store).select("request_id", "topic", (F.col("status") == ACCEPTED).alias("accepted"))
+    stored = ingest_runs.read_status(store, ledger_name).select(F.col("arrival_seq").alias("request_id"), "stored", "confirmed")
+    flags = [F.coalesce(F.col(flag), F.lit(False)).alias(flag) for flag in ("stored", "confirmed")]
+    return requests.join(stored, "request_id", "left").select("request_id", "topic", "accepted", *flags)
+
+
+def stream_requests_to_live(
+    spark: SparkSession, root: str, channels: Channels | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The whole write path as two streams joined only by topics, over a copy of the live tier.
+
+    One turns the request log into events on a topic per entity; the other follows these topics into the live
+    tables. Both drain what there is; ``start_intake`` and ``start_topic_ingest`` with a ``trigger`` run on. The result has
+    a row per POST request (see ``request_outcomes``).
+    """
+    store = TierStore(spark, fs.run_folder(spark, "requests-to-live"), base=root, channels=channels)
+    location = f"{root.rstrip('/')}/api_requests"
+    start_intake(store, location, store.folder("checkpoints/intake"), max_files_per_trigger).awaitTermination()
+    start_topic_ingest(store, store.folder("checkpoints/topics")).awaitTermination()
+    return request_outcomes(store)
+
+
+def start_subscriber(channels: Channels, spark: SparkSession, folder: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Start following the confirmation topics and noting in ``folder`` which record was confirmed when."""
+    created = F.from_json("record", "creationTime long")["creationTime"]
+    notes = channels.follow(spark, [e.confirm_topic for e in ENTITIES]).select(
+        "topic", "key", "source", "seq", from_millis(created).alias("creation_time")
+    )
+    writer = notes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start(folder)
+
+
+def confirmed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """``(topic, key, confirmations, creation_time)`` of what a subscriber has noted; repeated messages count once."""
+    notes = spark.read.schema("topic string, key string, source string, seq long, creation_time timestamp").parquet(folder)
+    once = notes.groupBy("topic", "key", "source", "seq").agg(F.min("creation_time").alias("creation_time"))
+    return once.groupBy("topic", "key").agg(F.count("*").alias("confirmations"), F.min("creation_time").alias("creation_time"))
+
+
+def track_confirmations(spark: SparkSession, root: str, batch_until: int | None = None) -> DataFrame:
+    """Ingest the inbound table partly as a batch and then as a stream, and follow the confirmations of both.
+
+    The batch takes the rows up to arrival ``batch_until``, by default half of the range. The stream reads the whole
+    table and decides only what the batch has not.
+    """
+    store = ingest_runs.store_over(spark, root, "confirmations")
+    inbound = tables.read_inbound(spark, root)
+    if batch_until is None:
+        first, last = inbound.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
+        batch_until = 0 if first is None else (first + last) // 2
+    ingest_runs.ingest(store, inbound.where(F.col("arrival_seq") <= batch_until))
+    start_ingest(store, f"{root.rstrip('/')}/inbound_events", store.folder("checkpoints/ingest")).awaitTermination()
+    start_subscriber(store.channels, spark, store.folder("subscriber"), store.folder("checkpoints/subscriber")).awaitTermination()
+    return confirmed_records(spark, store.folder("subscriber"))
+
+
 # Reference SQL (DuckDB dialect) for the default parameters.
 
 EVENT_STREAM_SOURCE_SQL = (
@@ -163,3 +243,31 @@ EVENT_STREAM_SINK_SQL = (
     "post_event.text AS text FROM inbound_events WHERE post_event IS NOT NULL AND post_event.id IS NOT NULL "
     "AND post_event.creationTime IS NOT NULL AND post_event.author IS NOT NULL AND post_event.text IS NOT NULL"
 )
+
+STREAM_REQUESTS_TO_LIVE_SQL = f"""
+WITH asked AS (SELECT request_id, topic, status = 'accepted' AS accepted FROM ({CLASSIFICATION_SQL})),
+u AS (
+  SELECT request_id, email, make_timestamptz(creationTime * 1000) AS creation_time, firstName, lastName, nickname, verified
+  FROM ({INTAKE_USERS_SQL})
+),
+first AS (SELECT * FROM u WHERE email NOT IN (SELECT email FROM live_users)
+          QUALIFY row_number() OVER (PARTITION BY email ORDER BY request_id) = 1),
+final AS (SELECT email, creation_time, firstname, lastname, nickname, verified FROM live_users
+          UNION ALL SELECT * EXCLUDE (request_id) FROM first),
+users AS (
+  SELECT u.request_id, u.request_id IN (SELECT request_id FROM first) AS stored,
+         coalesce(u.creation_time = f.creation_time AND u.firstName = f.firstname AND u.lastName = f.lastname
+                  AND u.nickname = f.nickname AND u.verified = f.verified, false) AS confirmed
+  FROM u JOIN final f ON u.email = f.email
+)
+SELECT request_id, topic, accepted, coalesce(stored, accepted) AS stored, coalesce(confirmed, accepted) AS confirmed
+FROM asked LEFT JOIN users USING (request_id)
+"""
+
+_CONFIRM_TOPIC = "CASE topic " + " ".join(f"WHEN '{e.name}' THEN '{e.confirm_topic}'" for e in ENTITIES) + " END"
+_CREATED = "coalesce(" + ", ".join(f"{e.name}_event.creationTime" for e in ENTITIES) + ")"
+TRACK_CONFIRMATIONS_SQL = f"""
+SELECT {_CONFIRM_TOPIC} AS topic, key, count(*) AS confirmations, min(make_timestamptz({_CREATED} * 1000)) AS creation_time
+FROM ({BATCH_INGEST_SQL}) JOIN (SELECT * EXCLUDE (topic) FROM inbound_events) USING (arrival_seq)
+WHERE confirmed GROUP BY ALL
+"""
