@@ -134,3 +134,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one job run under the session's checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/townsquare/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def new_name() -> str:
+    """A short unique name."""
+    return uuid.uuid4().hex[:12]

@@ -15,6 +15,8 @@ file changes, the store holds the new files and notes that the base file is repl
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,21 @@ class TierStore:
     def read(self, tier: str, entity: Entity) -> DataFrame:
         return self.read_live(entity) if tier == tables.LIVE else self.read_archive(entity)
 
+    def read_with_files(self, tier: str, entity: Entity) -> DataFrame:
+        """A table's rows with the ``file_path`` and ``file_size`` of the file each one lies in."""
+        schema = entity.stored if tier == tables.LIVE else entity.archive_schema
+        version = self._version(tier, entity)
+        parts = []
+        for root in filter(None, (self.base, self.root)):
+            path = tables.resolve(self.spark, tables.table_location(root, tier, entity))
+            if path is not None:
+                rows = self.spark.read.schema(schema).parquet(path)
+                parts.append(version.visible(rows) if version else rows)
+        if not parts:
+            return tables.empty(self.spark, schema).selectExpr("*", "'' AS file_path", "0L AS file_size")
+        columns = [*schema.fieldNames(), "_metadata.file_path", "_metadata.file_size"]
+        return reduce(DataFrame.unionAll, [part.select(*columns) for part in parts])
+
     # -- writes ----------------------------------------------------------------------------
     def replace(self, tier: str, entity: Entity, rows: DataFrame | None, replaced: list[str]) -> None:
         """Put ``rows`` in the place of the files ``replaced`` (as ``_metadata.file_path`` names them) of one table."""

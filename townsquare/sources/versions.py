@@ -17,6 +17,7 @@ One job at a time may rewrite a table. If two try, the second to commit fails an
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -29,11 +30,17 @@ from townsquare.sources.files import write_parquet
 VERSIONS = "_versions"
 REWRITE_PREFIX = "rewrite-"
 FILE_PATH = "_metadata.file_path"
+#: Spark writes local paths with one slash or three, depending on how it came to know the file.
+LOCAL_ROOT = "^file:/+"
+
+
+def plain(uri: str) -> str:
+    return re.sub(LOCAL_ROOT, "file:/", uri)
 
 
 @dataclass(frozen=True)
 class Version:
-    """The newest committed state of a table: replaced files (as URIs, the way Spark names them) and rewrites in force."""
+    """The newest committed state of a table: replaced files (URIs, local ones with one slash) and rewrites in force."""
 
     number: int = 0
     replaced: frozenset[str] = frozenset()
@@ -42,11 +49,11 @@ class Version:
     def holds(self, uri: str) -> bool:
         """Whether a file belongs to the table."""
         name = uri.rsplit("/", 1)[-1]
-        return uri not in self.replaced and (not name.startswith(REWRITE_PREFIX) or name.split("-")[1] in self.rewrites)
+        return plain(uri) not in self.replaced and (not name.startswith(REWRITE_PREFIX) or name.split("-")[1] in self.rewrites)
 
     def visible(self, rows: DataFrame) -> DataFrame:
         """Rows of the files that belong to the table. Spark skips the other files when it lists them."""
-        path = F.col(FILE_PATH)
+        path = F.regexp_replace(FILE_PATH, LOCAL_ROOT, "file:/")
         name = F.substring_index(path, "/", -1)
         written_here = ~name.startswith(REWRITE_PREFIX)
         if self.rewrites:
@@ -86,7 +93,7 @@ def replace(
             inner = path[len(prefix) :].rsplit("/", 1)[0]
             fs.move(spark, path, f"{location}{inner}/{REWRITE_PREFIX}{rewrite}-{number:06d}.parquet")
         rewrites.add(rewrite)
-    state = {"replaced": sorted(before.replaced.union(replaced)), "rewrites": sorted(rewrites)}
+    state = {"replaced": sorted(before.replaced.union(map(plain, replaced))), "rewrites": sorted(rewrites)}
     fs.write_new(spark, f"{location}/{VERSIONS}/{before.number + 1:012d}", json.dumps(state))
 
 
