@@ -122,10 +122,10 @@ def test_surroundings_of_a_frequent_gram_are_sorted_in_parts():
     letters = lambda n: "".join(chance.choices("abcdefghijklmnop", k=n))
     passage, ends = letters(60), [letters(40) for _ in range(9000)]
     data = [chance.choice(ends) + passage + chance.choice(ends) for _ in range(30_000)]
-    found = [substring_dedup.anchors(c, np.arange(c.first, len(data))) for c in texts.chunks(pa.array(data))]
+    found = [substring_dedup.anchors(c, np.arange(c.first, len(data)), np.zeros(len(data), int)) for c in texts.chunks(pa.array(data))]
     marks = substring_dedup.compare_anchors(pd.DataFrame({"anchors": [substring_dedup.packed(f) for f in found], "repeats": b""}))
     open_ = marks[marks["probes"].notna()]
-    rows = [substring_dedup.surroundings(i, data[i], np.frombuffer(p, substring_dedup.PROBE)) for i, p in zip(open_["doc_id"], open_["probes"])]
+    rows = [substring_dedup.surroundings(i, 0, data[i], np.frombuffer(p, substring_dedup.PROBE)) for i, p in zip(open_["doc_id"], open_["probes"])]
     contexts = np.concatenate(rows)
     rest = contexts[~substring_dedup.same_contexts(contexts)]
     _, gram = np.unique(rest["gram"], return_inverse=True)
@@ -248,3 +248,13 @@ def test_empty_tables(docs):
         packing.pack(none, word), secrets.report(none), quality_rules.judge(none), toxicity.score(none, labels), quality_classifier.score(none, labels),
     ):
         assert result.count() == 0
+
+
+def test_substrings_of_documents_with_one_id(spark):
+    """Invented texts: documents with one id keep what they share with each other and lose what an earlier id has."""
+    chance = random.Random(8)
+    words = lambda n: " ".join("".join(chance.choices("abcdefgh", k=6)) for _ in range(n))
+    early, shared = words(20), words(20)
+    rows = [(1, words(30) + early), (5, early + words(300)), (5, shared), (5, words(9) + shared + words(5) + early), (5, shared), (None, early)]
+    found = substring_dedup.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_bytes, r.n_removed) for r in found) == sorted((len(t), len(early) if i == 5 and early in t else 0) for i, t in rows)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from townsquare.llm import texts
 from townsquare.llm.suffix_array import firsts, suffix_arrays
+from townsquare.sources.files import session_conf
 
 #: Length of the strings that may not repeat, and of the grams that serve as anchors.
 STRING_BYTES, GRAM_BYTES = 50, 20
@@ -26,14 +27,16 @@ REACH, HALF = STRING_BYTES - GRAM_BYTES, (STRING_BYTES - GRAM_BYTES) // 2
 BUCKET_BYTES, SORT_BYTES, SORT_TEXTS = 16 << 20, 800_000, 16
 
 #: An anchor stands for the strings whose least gram it is; together they reach `before` and `after` bytes
-#: beyond it. around: hash of all they reach; left, right: of the half nearest to the gram.
+#: beyond it. around: hash of all they reach; left, right: of the half nearest to the gram; text: hash of the
+#: document's text, which tells apart documents with one id.
 ANCHOR = np.dtype(
-    [("gram", "<u8"), ("around", "<u8"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("at", "<i4"), ("before", "u1"), ("after", "u1")]
+    [("gram", "<u8"), ("around", "<u8"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("text", "<i4"), ("at", "<i4"), ("before", "u1"), ("after", "u1")]
 )
 #: parts: how many groups the strings around its gram are dealt to; 1 leaves the surroundings whole.
-PROBE = np.dtype([("gram", "<u8"), ("at", "<i4"), ("before", "u1"), ("after", "u1"), ("parts", "<u4")])
+#: The gram itself is in the text that the probe is for.
+PROBE = np.dtype([("at", "<i4"), ("before", "u1"), ("after", "u1"), ("parts", "<u4")])
 #: Surroundings of an anchor without its gram: REACH bytes on each side, 0 beyond `before` and `after`.
-CONTEXT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("before", "u1"), ("after", "u1"), ("bytes", "u1", 2 * REACH)])
+CONTEXT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("text", "<i4"), ("at", "<i4"), ("before", "u1"), ("after", "u1"), ("bytes", "u1", 2 * REACH)])
 #: Stands for the gram when suffixes are sorted; no UTF-8 text has this byte.
 GRAM_MARK = 0xFF
 
@@ -51,7 +54,7 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
     return places
 
 
-def anchors(chunk: texts.Chunk, ids: np.ndarray) -> np.ndarray:
+def anchors(chunk: texts.Chunk, ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """ANCHOR rows of a chunk's documents. Every string of STRING_BYTES inside a document belongs to one."""
     size = len(chunk.data)
     if size < STRING_BYTES:
@@ -72,7 +75,7 @@ def anchors(chunk: texts.Chunk, ids: np.ndarray) -> np.ndarray:
     at = places[low].astype(np.int64)
     owner = chunk.owner(at)
     found = np.empty(len(at), ANCHOR)
-    found["gram"], found["doc"], found["at"] = grams[at], ids[owner], at - chunk.starts[owner]
+    found["gram"], found["doc"], found["text"], found["at"] = grams[at], ids[owner], keys[owner], at - chunk.starts[owner]
     found["before"], found["after"] = at - low, high - at - GRAM_BYTES
     bounds = [(low, high), (np.maximum(at - HALF, low), at), (at + GRAM_BYTES, np.minimum(at + GRAM_BYTES + HALF, high))]
     found["around"], found["left"], found["right"] = (chunk.hashes(*b) for b in bounds)
@@ -110,11 +113,13 @@ def covered(anchor: np.ndarray) -> np.ndarray:
     return np.stack([at - anchor["before"], at + GRAM_BYTES + anchor["after"]], axis=1).astype("<i4")
 
 
-def by_document(docs: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
-    """Distinct ids and, for each column of values, the bytes of each id's rows."""
-    order = np.argsort(docs, kind="stable")
-    cuts = np.flatnonzero(firsts(docs[order])) if len(docs) else np.empty(0, np.int64)
-    return docs[order][cuts], [[part.tobytes() for part in np.split(v[order], cuts[1:])] if len(cuts) else [] for v in values]
+def by_document(rows: np.ndarray, *values: np.ndarray) -> tuple[dict[str, np.ndarray], list[list[bytes]]]:
+    """The documents that `rows` are of and, for each column of values, the bytes of each document's rows."""
+    order = np.lexsort((rows["text"], rows["doc"]))
+    docs, keys = rows["doc"][order], rows["text"][order]
+    cuts = np.flatnonzero(firsts(docs, keys)) if len(rows) else np.empty(0, np.int64)
+    found = [[part.tobytes() for part in np.split(v[order], cuts[1:])] if len(cuts) else [] for v in values]
+    return {"doc_id": docs[cuts], "text_key": keys[cuts]}, found
 
 
 def in_several(rows: np.ndarray, side: str) -> np.ndarray:
@@ -150,12 +155,12 @@ def compare_anchors(frame: pd.DataFrame) -> pd.DataFrame:
     rest["before"] = np.where(left, rest["before"], np.minimum(rest["before"], HALF - 1))
     rest = rest[left | right]
     probes = np.empty(len(rest), PROBE)
-    for name in PROBE.names[:-1]:
+    for name in ("at", "before", "after"):
         probes[name] = rest[name]
     probes["parts"] = parts_of_grams(rest)
-    ids, (known,) = by_document(sure["doc"], covered(sure))
-    others, (open_,) = by_document(rest["doc"], probes)
-    return pd.concat([pd.DataFrame({"doc_id": ids, "ranges": known, "probes": None}), pd.DataFrame({"doc_id": others, "ranges": None, "probes": open_})])
+    certain, (known,) = by_document(sure, covered(sure))
+    others, (open_,) = by_document(rest, probes)
+    return pd.concat([pd.DataFrame(certain | {"ranges": known, "probes": None}), pd.DataFrame(others | {"ranges": None, "probes": open_})])
 
 
 def context_hashes(contexts: np.ndarray) -> np.ndarray:
@@ -189,12 +194,15 @@ def spread(contexts: np.ndarray, parts: np.ndarray) -> np.ndarray:
     return np.concatenate([contexts[~often], single])
 
 
-def surroundings(number: int, text: str, probes: np.ndarray) -> np.ndarray:
+def surroundings(number: int, key: int, text: str, probes: np.ndarray) -> np.ndarray:
     """CONTEXT rows of a document's probes."""
-    padded = np.pad(np.frombuffer(text.encode(), np.uint8), REACH)
+    data = np.frombuffer(text.encode(), np.uint8)
+    padded = np.pad(data, REACH)
     context = np.empty(len(probes), CONTEXT)
-    context["doc"] = number
-    for name in PROBE.names[:-1]:
+    context["doc"], context["text"] = number, key
+    whole = texts.Chunk(0, data, np.zeros(1, np.int64), np.array([len(data)]))
+    context["gram"] = whole.hashes(probes["at"], probes["at"] + GRAM_BYTES)
+    for name in ("at", "before", "after"):
         context[name] = probes[name]
     around = np.lib.stride_tricks.sliding_window_view(padded, STRING_BYTES + REACH)[probes["at"]]
     sides = np.concatenate([around[:, :REACH], around[:, -REACH:]], axis=1)
@@ -218,13 +226,13 @@ def same_contexts(contexts: np.ndarray) -> np.ndarray:
 
 
 def repeated_strings(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(doc, start) of every string in the surroundings of equal grams that a smaller document has too.
+    """(context with the string, its start) of every string in the surroundings of equal grams that a smaller document has too.
 
     Suffix arrays bring equal strings together: the suffixes that start a whole string are compared
     with their neighbours, and a run of equal ones is a repeat for all but its smallest id.
     """
     if not len(contexts):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return contexts[["doc", "text"]], np.empty(0, np.int64)
     # By size of the gram's group: sorting takes as many steps as the largest text of a batch has groups.
     _, gram, users = np.unique(contexts["gram"], return_inverse=True, return_counts=True)
     contexts = contexts[np.lexsort((gram, users[gram]))]
@@ -254,7 +262,7 @@ def repeated_strings(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         docs = contexts["doc"][row]
         least = np.minimum.reduceat(docs, np.flatnonzero(new))[np.cumsum(new) - 1]
         repeat = docs > least
-        found.append((docs[repeat], (contexts["at"][row] - before[row] + offset)[repeat]))
+        found.append((contexts[["doc", "text"]][row[repeat]], (contexts["at"][row] - before[row] + offset)[repeat]))
         at = stop
     return tuple(np.concatenate([f[n] for f in found]) for n in range(2))
 
@@ -262,10 +270,10 @@ def repeated_strings(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def compare_contexts(frame: pd.DataFrame) -> pd.DataFrame:
     contexts = np.frombuffer(b"".join(frame["contexts"]), CONTEXT)
     same = same_contexts(contexts)
-    docs, starts = repeated_strings(contexts[~same])
+    rows, starts = repeated_strings(contexts[~same])
     found = np.concatenate([covered(contexts[same]), np.stack([starts, starts + STRING_BYTES], axis=1).astype("<i4")])
-    ids, (found,) = by_document(np.concatenate([contexts["doc"][same], docs]), found)
-    return pd.DataFrame({"doc_id": ids, "ranges": found})
+    docs, (found,) = by_document(np.concatenate([contexts[["doc", "text"]][same], rows]), found)
+    return pd.DataFrame(docs | {"ranges": found})
 
 
 def dealt(rows: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -277,18 +285,23 @@ def dealt(rows: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(bucket[part[0]]), rows[part]
 
 
+def settled(rows: DataFrame, label: str) -> DataFrame:
+    """Rows written to the shared folder. What was shuffled for them is deleted, so it takes no room while later steps run."""
+    with session_conf(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return texts.stored(rows.sparkSession, rows, label)
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, ranges) for documents given as (doc_id, text): byte ranges that repeat an earlier document's strings."""
-    spark = docs.sparkSession
+    """(doc_id, text_key, ranges) for documents given as (doc_id, text_key, text): byte ranges that repeat an earlier document's strings."""
     docs = docs.where("doc_id IS NOT NULL")
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+            ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
             for chunk in texts.chunks(batch["text"]):
-                found, repeat = split_repeats(anchors(chunk, ids[chunk.first :]))
+                found, repeat = split_repeats(anchors(chunk, ids[chunk.first :], keys[chunk.first :]))
                 repeats = dict(dealt(found[repeat], buckets))
                 new = dict(dealt(found[~repeat], buckets))
                 rows = [(b, *(packed(np.sort(part.get(b, found[:0]), order=["doc", "at"])) for part in (new, repeats))) for b in new]
@@ -296,20 +309,21 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["bucket", "anchors", "repeats"])
 
     marks = docs.mapInArrow(find, "bucket long, anchors binary, repeats binary").groupBy("bucket")
-    marks = texts.stored(spark, marks.applyInPandas(compare_anchors, "doc_id long, ranges binary, probes binary"), "anchors")
+    marks = settled(marks.applyInPandas(compare_anchors, "doc_id long, text_key int, ranges binary, probes binary"), "anchors")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for number, text, probes in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["probes"].to_pylist(), strict=True):
-                rows.append(surroundings(number, text, np.frombuffer(b"".join(probes), PROBE)))
+            columns = (batch[name].to_pylist() for name in ("doc_id", "text_key", "text", "probes"))
+            for number, key, text, probes in zip(*columns, strict=True):
+                rows.append(surroundings(number, key, text, np.frombuffer(b"".join(probes), PROBE)))
             parts = list(dealt(np.concatenate(rows), buckets)) if rows else []
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in parts], pa.int64()), pa.array([p.tobytes() for _, p in parts], pa.binary())], ["bucket", "contexts"])
 
-    probes = marks.where("probes IS NOT NULL").groupBy("doc_id").agg(F.collect_list("probes").alias("probes"))
-    contexts = docs.join(probes, "doc_id").mapInArrow(cut, "bucket long, contexts binary")
-    found = contexts.groupBy("bucket").applyInPandas(compare_contexts, "doc_id long, ranges binary")
-    return marks.where("ranges IS NOT NULL").select("doc_id", "ranges").unionByName(found)
+    probes = marks.where("probes IS NOT NULL").groupBy("doc_id", "text_key").agg(F.collect_list("probes").alias("probes"))
+    contexts = docs.join(probes, ["doc_id", "text_key"]).mapInArrow(cut, "bucket long, contexts binary")
+    found = settled(contexts.groupBy("bucket").applyInPandas(compare_contexts, "doc_id long, text_key int, ranges binary"), "repeats")
+    return marks.where("ranges IS NOT NULL").drop("probes").unionByName(found)
 
 
 def removed(size: int, ranges_: list[bytes]) -> np.ndarray:
@@ -325,10 +339,10 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Each byte is removed that lies in a string of STRING_BYTES which starts in a document with a
     smaller id too. kept_text is what is left, with replacement characters where a cut went through
     a character; the digest is of the exact bytes. A null or empty text stays empty, and rows
-    without an id stay whole. Repeated rows with one id are one document.
+    without an id stay whole. Rows with one id are documents of their own, but none is earlier than another.
     """
-    rows = texts.documents(docs, id_col, text_col)
-    found = repeated_ranges(rows).groupBy("doc_id").agg(F.collect_list("ranges").alias("ranges"))
+    rows = texts.documents(docs, id_col, text_col).withColumn("text_key", F.hash("text"))
+    found = repeated_ranges(rows).groupBy("doc_id", "text_key").agg(F.collect_list("ranges").alias("ranges"))
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -344,7 +358,7 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             values = zip(*out, strict=True) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(list(v), k) for v, k in zip(values, kinds, strict=True))], [c.split()[0] for c in columns.split(", ")])
 
-    return rows.join(found, "doc_id", "left").mapInArrow(remove, columns)
+    return rows.join(found, ["doc_id", "text_key"], "left").mapInArrow(remove, columns)
 
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
