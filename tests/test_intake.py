@@ -24,6 +24,16 @@ BODIES = [
     (12, "/api/post", '["author","text"]', "rejected", "malformed", None),
     (13, "/api/user", ' {"firstName":"\\u00c9va","lastName":" L ","email":" E@x.org","nickname":"n"}\n', "accepted", None, None),
     (14, "/api/message", '{"receiver":"r","author":"a"}', "rejected", "missing_field", "text"),
+    (16, "/api/post", '{"author":5,"author":"last","text":"t","x":{"q":1,"q":2}}', "accepted", None, None),
+    (17, "/api/like", '{"author":"a","postId":1234567890123456789.0}', "rejected", "wrong_type", "postId"),
+    (18, "/api/like", '{"author":"a","postId":' + "9" * 50 + "}", "accepted", None, None),
+    (19, "/api/like", '{"author":"a","postId":1e3}', "rejected", "wrong_type", "postId"),
+    (20, "/api/post", '{"author":{"q":1,"q":2},"text":"t"}', "rejected", "wrong_type", "author"),
+    (21, "/api/post", "{'author':'a','text':'t'}", "rejected", "malformed", None),
+    (22, "/api/post", '{"author":NaN,"text":"t"}', "rejected", "malformed", None),
+    (23, "/api/post", '{"author":"a","text":"t"}}', "rejected", "malformed", None),
+    (24, "/api/post", '{"author":"a","text":"t"}],[{"author":"a","text":"t"}', "rejected", "malformed", None),
+    (25, "/api/post", '{"Author":"a","text":"t"}', "rejected", "missing_field", "author"),
     (15, "/api/location", '{"author":"a","city":1,"country":null}', "rejected", "wrong_type", "city"),
 ]
 
@@ -43,12 +53,12 @@ def test_status_reason_and_field(requests):
 def test_accepted_events(requests):
     classified = intake.classify(requests)
     likes = {r.request_id: r for r in intake.events(classified, LIKE).collect()}
-    assert likes[6].postId == "7" and likes[7].postId == "post-7"
+    assert likes[6].postId == "7" and likes[7].postId == "post-7" and likes[18].postId == "9" * 50
     assert likes[6].creationTime == int(T0.timestamp() * 1000)
     users = intake.events(classified, USER).collect()
     assert [(u.firstName, u.lastName, u.email, u.verified) for u in users] == [("Éva", " L ", " E@x.org", True)]
     posts = intake.events(classified, POST).collect()
-    assert [(p.request_id, p.text) for p in posts] == [(1, "")]
+    assert [(p.request_id, p.author, p.text) for p in posts] == [(1, "a", ""), (16, "last", "t")]
 
 
 def test_every_post_is_accepted_or_rejected_once(requests):
@@ -75,7 +85,7 @@ def test_rerun_writes_no_duplicates(spark, scratch, requests):
     store = TierStore(spark, scratch)
     runs.intake(store, requests)
     runs.intake(store, requests)
-    assert runs.read_events(store, LIKE).count() == 2
+    assert runs.read_events(store, LIKE).count() == 3
     assert runs.read_rejects(store).count() == sum(1 for b in BODIES if b[3] == "rejected")
 
 

@@ -29,13 +29,13 @@ def test_only_whole_json_objects_are_accepted(spark):
         '{"a":"x"},{"a":"y"}': False, '{"a":"x"}],[{"a":"y"}': False, "[]": False, "": False,
     }
     frame = spark.createDataFrame([(b,) for b in bodies], "body string")
-    found = frame.select("body", json_body.is_object(F.col("body"), json_body.parse(F.col("body"))).alias("ok")).collect()
+    found = frame.select("body", json_body.is_object(F.col("body"), json_body.parse(F.col("body"), ["n"])).alias("ok")).collect()
     assert {r.body: r.ok for r in found} == bodies
 
 
 def test_integers_of_any_length_are_kept_as_written(spark):
     frame = spark.createDataFrame([('{"n":99999999999999999999}',), ('{"n":7}',), ('{"n":7.0}',)], "body string")
-    parsed = json_body.parse(F.col("body"))
+    parsed = json_body.parse(F.col("body"), ["n"])
     found = frame.select(json_body.field_problem(parsed, "n", True).alias("p"), json_body.string_field(parsed, "n", True).alias("t")).collect()
     assert [(r.p, r.t) for r in found] == [(None, "99999999999999999999"), (None, "7"), ("wrong_type", None)]
 

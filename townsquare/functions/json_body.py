@@ -1,9 +1,10 @@
-"""Validation of JSON request bodies, done with Spark's variant functions.
+"""Validation of JSON request bodies with Spark's JSON functions.
 
 A body is accepted when it is a JSON object holding every request field, each non-null and a JSON
-string (a field listed as ``integer_ok`` may also be a JSON integer). Extra fields are ignored.
-Otherwise the body gets one reason, judged in this order: ``malformed`` (not a JSON object at all),
-then, for the first failing field in request order, ``missing_field``, ``null_field`` or ``wrong_type``.
+string (a field listed as ``integer_ok`` may also be a JSON integer). Extra fields are ignored, and of a field
+given twice the last value counts. Otherwise the body gets one reason, judged in this order: ``malformed`` (not a
+JSON object at all), then, for the first failing field in request order, ``missing_field``, ``null_field`` or
+``wrong_type``.
 """
 
 from __future__ import annotations
@@ -21,14 +22,21 @@ WRONG_TYPE = "wrong_type"
 # White space JSON allows around values.
 JSON_SPACE = " \t\r\n"
 
-# Variant types of a JSON number written without fraction or exponent; the last is for more than 64 bits.
-# A shorter decimal without a scale was written with a fraction of zero.
-INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[23]\d),0\))$"
+# Only what the JSON standard allows; _bad is set where a text isn't what was asked for.
+STRICT = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A number as text: without fraction or exponent. Spark writes longer numbers with a fraction as ...E18.
+INTEGER = r"^-?\d+$"
 
-def parse(body: Column) -> Column:
-    """The body as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
+
+def parse(body: Column, fields: Sequence[str]) -> Column:
+    """The named fields of a body, each as ``text`` and as a VARIANT that knows its type (``value``)."""
+    text = ", ".join(f"`{name}` string" for name in fields)
+    value = ", ".join(f"`{name}` variant" for name in fields)
+    return F.struct(
+        F.from_json(body, f"{text}, _bad string", STRICT).alias("text"),
+        F.from_json(body, f"{value}, _bad string", STRICT).alias("value"),
+    )
 
 
 def is_object(body: Column, parsed: Column) -> Column:
@@ -38,57 +46,41 @@ def is_object(body: Column, parsed: Column) -> Column:
     error, or a second element; a body that closes either bracket early fails in the other.
     """
     trimmed = F.btrim(body, F.lit(JSON_SPACE))
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    held = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<b: string>>", STRICT)
+    held = F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), "b string, _bad string", STRICT)
     return F.coalesce(
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-        & trimmed.startswith("{")
+        trimmed.startswith("{")
         & trimmed.endswith("}")
-        & listed.isNotNull()
-        & F.try_variant_get(listed, "$[1]", "variant").isNull()
-        & held.isNotNull(),
+        & parsed["text"]["_bad"].isNull()
+        & (F.size(listed) == 1)
+        & held["_bad"].isNull()
+        & held["b"].isNotNull(),
         F.lit(False),
     )
 
 
-def _field(parsed: Column, name: str) -> Column:
-    return F.try_variant_get(parsed, f"$.{name}", "variant")
+def _is_string(parsed: Column, name: str) -> Column:
+    return F.coalesce(F.schema_of_variant(parsed["value"][name]) == "STRING", F.lit(False))
+
+
+def _is_integer(parsed: Column, name: str) -> Column:
+    kind = F.schema_of_variant(parsed["value"][name])
+    number = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
+    return F.coalesce(number & parsed["text"][name].rlike(INTEGER), F.lit(False))
 
 
 def field_problem(parsed: Column, name: str, integer_ok: bool = False) -> Column:
     """Reason a field fails (missing, null or wrong type), or null when it is acceptable."""
-    value = _field(parsed, name)
-    kind = F.schema_of_variant(value)
-    allowed = (kind == "STRING") | kind.rlike(INTEGER_TYPES) if integer_ok else kind == "STRING"
+    allowed = _is_string(parsed, name) | _is_integer(parsed, name) if integer_ok else _is_string(parsed, name)
+    value = parsed["value"][name]
     return (
-        F.when(value.isNull(), F.lit(MISSING_FIELD))
+        F.when(value.isNull() & parsed["text"][name].isNull(), F.lit(MISSING_FIELD))
         .when(F.is_variant_null(value), F.lit(NULL_FIELD))
         .when(~allowed, F.lit(WRONG_TYPE))
     )
 
 
-def first_problem(
-    body: Column, parsed: Column, fields: Sequence[str], integer_ok: Sequence[str] = ()
-) -> tuple[Column, Column]:
-    """(reason, field) of the first failure of a body, both null when the body is accepted.
-
-    ``parsed`` is ``parse(body)``, computed once by the caller.
-    """
-    problems = [(name, field_problem(parsed, name, name in integer_ok)) for name in fields]
-    field_reason = F.coalesce(*[p for _, p in problems])
-    field_name = F.coalesce(*[F.when(p.isNotNull(), F.lit(name)) for name, p in problems])
-    obj = is_object(body, parsed)
-    reason = F.when(~obj, F.lit(MALFORMED)).otherwise(field_reason)
-    field = F.when(obj, field_name)
-    return reason, field
-
-
 def string_field(parsed: Column, name: str, integer_ok: bool = False) -> Column:
-    """A field's value as text: a JSON string as decoded, a JSON integer in plain decimal."""
-    kind = F.schema_of_variant(_field(parsed, name))
-    text = F.when(kind == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))
-    if not integer_ok:
-        return text
-    number = F.try_variant_get(parsed, f"$.{name}", "decimal(38,0)").cast("string")
-    return F.when(kind.rlike(INTEGER_TYPES), number).otherwise(text)
+    """An acceptable field's value as text: a JSON string as decoded, a JSON integer in plain decimal; else null."""
+    allowed = _is_string(parsed, name) | _is_integer(parsed, name) if integer_ok else _is_string(parsed, name)
+    return F.when(allowed, parsed["text"][name])

@@ -50,7 +50,7 @@ def classify(requests: DataFrame) -> DataFrame:
     entity's field order then picks the first failure.
     """
     posts = requests.where(F.col("method") == "POST").select(
-        "*", topic_of(F.col("path")).alias("topic"), json_body.parse(F.col("body")).alias("_body")
+        "*", topic_of(F.col("path")).alias("topic"), json_body.parse(F.col("body"), _request_fields()).alias("_body")
     )
     parsed = F.col("_body")
     checked = posts.select(
