@@ -258,3 +258,9 @@ def test_substrings_of_documents_with_one_id(spark):
     rows = [(1, words(30) + early), (5, early + words(300)), (5, shared), (5, words(9) + shared + words(5) + early), (5, shared), (None, early)]
     found = substring_dedup.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.n_bytes, r.n_removed) for r in found) == sorted((len(t), len(early) if i == 5 and early in t else 0) for i, t in rows)
+
+
+def test_near_groups_keep_rows_without_an_id(spark):
+    text = "one two three four five six seven"
+    found = near_dedup.groups(spark.createDataFrame([(1, text), (2, text), (None, text), (None, "")], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (0, 0, True), (1, 1, True), (2, 1, False)]

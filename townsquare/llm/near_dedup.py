@@ -7,6 +7,7 @@ tables, which would take 400 values otherwise.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,8 @@ KEYS, VALUES = 10, 2
 #: Documents compared with each other in one task are at most twice as many.
 BLOCK_DOCUMENTS = 2000
 
-SKETCH = "doc_id long, n_shingles long, set_hash long, left array<long>, right array<long>"
+#: set_hash: a 128-bit digest of the whole set.
+SKETCH = "doc_id long, n_shingles long, set_hash binary, left array<long>, right array<long>"
 
 
 def shingles(chunk: texts.Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,16 +74,15 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFra
                 counts = chunk.per_document(owner)
                 filled = np.flatnonzero(counts)
                 firsts = (np.cumsum(counts) - counts)[filled]
-                sums = np.zeros(len(chunk), np.uint64)
+                sets = np.split(hashes, np.cumsum(counts)[:-1])
+                digests = [hashlib.blake2b(np.sort(part), digest_size=16).digest() for part in sets]
                 columns = [batch["doc_id"].slice(chunk.first, len(chunk)), pa.array(counts.astype(np.int64))]
                 offsets = pa.array((np.cumsum(np.append(0, counts > 0)) * KEYS).astype(np.int32))
                 lists = []
                 for collection in range(2):
                     keys = _keys(hashes, firsts, collection) if len(filled) else np.empty(0, np.uint64)
                     lists.append(pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64))))
-                if len(filled):
-                    sums[filled] = np.add.reduceat(texts.mix(hashes), firsts)
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(sums.view(np.int64)), *lists], [f.split()[0] for f in SKETCH.split(", ")])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(digests, pa.binary()), *lists], [f.split()[0] for f in SKETCH.split(", ")])
 
     return texts.documents(docs, id_col, text_col).mapInArrow(sketch, SKETCH)
 
@@ -155,7 +156,7 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shin
     """One row per document: doc_id, n_shingles, component_id (smallest id reachable by links), kept.
 
     Documents are linked if SIMILAR percent of their joint shingles are common. Those with equal
-    sets are represented by one of them. Candidates from the tables form groups; inside a group all
+    sets, told by a digest of the whole set, are represented by one of them. Candidates from the tables form groups; inside a group all
     pairs are compared exactly, a large group block against block. A document without words is
     linked with nothing. Rows without an id are left out of the comparison and kept.
     """
@@ -181,7 +182,7 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shin
     return (
         sketched.join(chosen, same, "left")
         .join(found, F.col("chosen") == F.col("id"), "left")
-        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, root).otherwise(F.col("doc_id")).alias("component_id"))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), root).otherwise(F.col("doc_id")).alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 

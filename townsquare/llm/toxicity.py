@@ -24,9 +24,12 @@ TRAINING_DOCUMENTS = 12_000
 #: those is so many standard errors above the average. All other words keep the weight 0.
 MIN_DOCUMENTS, MIN_LIFT = 5, 4.5
 STEPS, RATE, DECAY = 300, 0.5, 2e-6
-#: Log odds of a sentence before its words' weights are added. It isn't fitted: a fitted one rises until
-#: harmless words that happen to have a weight make long texts toxic.
-BIAS = -6.0
+#: Log odds of a sentence before its words' weights are added. The one that predicts best in cross-validation is
+#: taken. It isn't fitted with the weights: it would rise until harmless words that happen to have a weight make
+#: long texts toxic.
+BIASES = (-4.0, -6.0, -8.0)
+#: Parts of the training documents in cross-validation, and gradient steps there.
+FOLDS, TRIAL_STEPS = 3, 60
 #: A sentence with a smaller probability counts as clean, as do all without a weighted word.
 EVIDENCE = 0.01
 
@@ -50,42 +53,34 @@ def sentences(chunk: texts.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return features, number[: len(starts)], owner
 
 
-def log_clean(weights: np.ndarray, features: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
+def log_clean(weights: np.ndarray, bias: float, features: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
     """Log of each sentence's probability of being clean."""
-    return -np.logaddexp(0, BIAS + np.bincount(sentence, weights[features], minlength=n))
+    return -np.logaddexp(0, bias + np.bincount(sentence, weights[features], minlength=n))
 
 
-def train(batches: list[pa.RecordBatch]) -> np.ndarray:
-    """Fits word weights by gradient steps on the noisy-or likelihood of the labels."""
-    features, sentence, owner, labels, n_docs, n_sentences = [], [], [], [], 0, 0
-    for batch in batches:
-        for chunk in texts.chunks(batch["text"]):
-            f, s, o = sentences(chunk)
-            features.append(f)
-            sentence.append(s + n_sentences)
-            owner.append(o + n_docs)
-            n_docs, n_sentences = n_docs + len(chunk), n_sentences + len(o)
-        labels.append(batch["label"].to_numpy())
-    weights = np.zeros(WEIGHTS)
-    if not n_docs:
-        return weights
-    features, sentence, owner, labels = map(np.concatenate, (features, sentence, owner, labels))
-    # A word counts once in a sentence.
-    keys = np.unique(sentence * WEIGHTS + features)
+def fitted_weights(keys: np.ndarray, owner: np.ndarray, labels: np.ndarray, bias: float, steps: int) -> np.ndarray:
+    """Word weights by gradient steps on the noisy-or likelihood of the labels.
+
+    `keys` holds the distinct words of each sentence, and `owner` each sentence's document; documents without a label
+    (NaN) take no part.
+    """
+    weights, n_docs = np.zeros(WEIGHTS), np.count_nonzero(~np.isnan(labels))
     sentence, features = np.divmod(keys, WEIGHTS)
+    known = ~np.isnan(labels[owner[sentence]])
+    sentence, features = sentence[known], features[known]
     pairs = np.unique(owner[sentence] * WEIGHTS + features)
     spread = np.bincount(pairs % WEIGHTS, minlength=WEIGHTS)
     toxic = np.bincount(pairs % WEIGHTS, labels[pairs // WEIGHTS], minlength=WEIGHTS)
-    share = labels.mean()
+    share = np.nanmean(labels) if n_docs else 0.0
     lifted = (spread >= MIN_DOCUMENTS) & (toxic - spread * share > MIN_LIFT * np.sqrt(spread * share * (1 - share)))
     sentence, features = sentence[lifted[features]], features[lifted[features]]
     # Sentences without such a word are clean for sure, so they don't matter.
     active, sentence = np.unique(sentence, return_inverse=True)
     owner = owner[active]
     squares = np.full(WEIGHTS, 1e-8)
-    for _ in range(STEPS):
-        clean = log_clean(weights, features, sentence, len(active))
-        total = np.bincount(owner, clean, minlength=n_docs)
+    for _ in range(steps):
+        clean = log_clean(weights, bias, features, sentence, len(active))
+        total = np.bincount(owner, clean, minlength=len(labels))
         # Slope of the loss by a document's log probability of being clean.
         toxic = -np.expm1(np.minimum(total, -1e-9))
         slope = np.where(labels == 1, -np.exp(total) / toxic, 1.0) / n_docs
@@ -96,6 +91,42 @@ def train(batches: list[pa.RecordBatch]) -> np.ndarray:
     return weights
 
 
+def document_scores(weights: np.ndarray, bias: float, keys: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's probability of being toxic, and the log of each sentence's probability of being clean."""
+    clean = log_clean(weights, bias, keys % WEIGHTS, keys // WEIGHTS, len(owner))
+    clean[clean > np.log1p(-EVIDENCE)] = 0
+    return 1 - np.exp(np.bincount(owner, clean, minlength=n)), clean
+
+
+def best_bias(keys: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> float:
+    """The bias with the fewest wrong predictions for documents that the weights weren't fitted on; the middle one if equal."""
+    fold = np.arange(len(labels)) % FOLDS
+    wrong = {}
+    for bias in BIASES:
+        wrong[bias] = 0
+        for part in range(FOLDS):
+            weights = fitted_weights(keys, owner, np.where(fold == part, np.nan, labels), bias, TRIAL_STEPS)
+            scores, _ = document_scores(weights, bias, keys, owner, len(labels))
+            wrong[bias] += np.count_nonzero(((scores >= 0.5) != labels)[fold == part])
+    return min(BIASES, key=lambda bias: (wrong[bias], abs(bias - np.median(BIASES))))
+
+
+def train(batches: list[pa.RecordBatch]) -> np.ndarray:
+    """Word weights fitted on labelled documents, and the bias behind them. The order of the documents makes no difference."""
+    rows = sorted(((text, label) for batch in batches for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist())))
+    if not rows:
+        return np.append(np.zeros(WEIGHTS), np.median(BIASES))
+    keys, owner, n_docs, n_sentences = [], [], 0, 0
+    for chunk in texts.chunks(pa.array([text for text, _ in rows])):
+        features, sentence, owners = sentences(chunk)
+        keys.append(np.unique((sentence + n_sentences) * WEIGHTS + features))  # a word counts once in a sentence
+        owner.append(owners + n_docs)
+        n_docs, n_sentences = n_docs + len(chunk), n_sentences + len(owners)
+    keys, owner, labels = np.concatenate(keys), np.concatenate(owner), np.array([label for _, label in rows], float)
+    bias = best_bias(keys, owner, labels)
+    return np.append(fitted_weights(keys, owner, labels, bias, STEPS), bias)
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> np.ndarray:
     """Trains in one task on a bounded sample of labelled documents that aren't held out."""
     known = labels.select(labels[id_col].alias("doc_id"), labels[label_col].cast("int").alias("label"))
@@ -123,14 +154,12 @@ def score(
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, id_col, text_col, label_col))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = model.value
+        weights, bias = model.value[:-1], model.value[-1]
         for batch in batches:
             for chunk in texts.chunks(batch["text"]):
                 features, sentence, owner = sentences(chunk)
                 keys = np.unique(sentence * WEIGHTS + features)
-                clean = log_clean(weights, keys % WEIGHTS, keys // WEIGHTS, len(owner))
-                clean[clean > np.log1p(-EVIDENCE)] = 0
-                scores = 1 - np.exp(np.bincount(owner, clean, minlength=len(chunk)))
+                scores, clean = document_scores(weights, bias, keys, owner, len(chunk))
                 order = np.lexsort((clean, owner))
                 worst = order[np.searchsorted(owner[order], np.arange(len(chunk)))]
                 # The sentence's range: between the stops around it.
