@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -175,6 +176,19 @@ def test_secret_spans(docs, rows):
     assert clean[19].text == "[secret]' [secret] [secret]" and clean[0].text is None and clean[5].text == dict(rows)[5]
 
 
+def test_random_keys_among_identifiers(spark):
+    """Made-up identifiers of words and a number; every hundredth row has a made-up random key instead."""
+    chance = random.Random(6)
+    words = "the user profile account value index order payment window config server request table column green river stone garden".split()
+    styles = ["_".join, "-".join, "".join, lambda parts: parts[0] + "".join(part.title() for part in parts[1:])]
+    identifier = lambda: chance.choice(styles)([*chance.choices(words, k=5), str(chance.randrange(1, 9999))])
+    key = lambda: "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randrange(22, 44)))
+    table = spark.createDataFrame([(i, f"see {identifier() if i % 100 else key()} here") for i in range(3000)], "doc_id long, text string")
+    reported = [i for i, row in by_id(secrets.report(table)).items() if row.spans]
+    found = sum(i % 100 == 0 for i in reported)
+    assert found >= 0.9 * 30 and found >= 0.9 * len(reported)
+
+
 def test_quality_counts(docs, rows):
     found = by_id(quality_rules.judge(docs))
     for i, t in rows:
@@ -198,6 +212,17 @@ def test_quality_rules_reject_texts_unlike_their_language(spark):
     assert not any(row.base_failed for row in found.values())
 
 
+def test_quality_rules_of_a_rare_language(spark):
+    """Made-up texts: one without any usual word or letter is the only one in its language."""
+    chance = random.Random(3)
+    letters = lambda symbols, n: "".join(chance.choices(symbols, k=n))
+    text = lambda: " ".join(chance.choice("the of and to in".split()) if chance.random() < 0.3 else letters("abcdefghilmnoprstu", 6) for _ in range(200))
+    odd = " ".join(letters("#$%&=+~", 5) for _ in range(200))
+    made = [(i, text(), "en") for i in range(30)] + [(30, odd, "xx"), (31, text(), "yy"), (32, text(), None)]
+    found = by_id(quality_rules.judge(spark.createDataFrame(made, "doc_id long, text string, lang string")))
+    assert [i for i, row in sorted(found.items()) if not row.kept] == [30]
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Invented texts: the toxic ones have an invented insult, the bad ones are full of symbols."""
     chance = random.Random(1)
@@ -239,6 +264,45 @@ def test_archive_conversion(spark):
     assert found[0].payload_digest == digest and found[0].refers_to == 7 and found[0].date == "1999-01-02T03:04:05Z"
 
 
+def test_damaged_archives(spark):
+    """Made-up archives with a broken header line, a wrong length and no version block: all other records are read."""
+    version = "1 0 made-up\nURL IP-address Archive-date Content-type Archive-length\n"
+    record = lambda url, body, length=None: f"{url} 192.0.2.1 19990102030405 text/html {length or len(body)}\n{body}\n"
+    good, lines, wrong = record("http://a", "one\ntwo"), "http://b torn\nof two lines\n", record("http://c", "three and more", 5)
+    first = record("filedesc://x", version) + good
+    archives = [(1, first + lines + good + wrong + good), (2, good), (3, first + record("http://d", "cut", 99)), (4, ""), (5, first)]
+    table = spark.createDataFrame([(i, bytearray(text.encode())) for i, text in archives], "id long, content binary")
+    assert Counter(row.id for row in warc.parse(table).collect()) == {1: 3, 3: 1, 5: 1}
+    start = len(first)
+    expected = [(1, start, len(lines)), (1, start + len(lines + good), len(wrong)), (2, 0, len(good)), (3, start, len(archives[2][1]) - start)]
+    assert sorted(tuple(row) for row in warc.damaged_ranges(table).collect()) == expected
+
+
+def test_pipeline_on_rows_without_or_with_repeated_ids(spark, tmp_path):
+    """Invented texts with an invented insult: every stage decides by row, whatever its id."""
+    chance = random.Random(9)
+    clean = lambda: " ".join(f"{chance.choice(['river', 'stone', 'green'])}{chance.randrange(999)}" for _ in range(40)) + "."
+    toxic = lambda: clean() + " You snorgle."
+    known = [(i, toxic() if i % 3 == 0 else clean()) for i in range(300)]
+    copy, near = clean(), clean()
+    odd = [(None, toxic()), (None, clean()), (1, toxic()), (3, clean()), (None, copy), (None, copy), (900, copy), (900, copy), (None, near), (None, near + " end")]
+    schema = "doc_id long, text string"
+    spark.createDataFrame([*known, *odd, (None, None)], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300) if i not in (1, 3)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = texts.stored(spark, stage(spark, docs, str(tmp_path)), f"test-{name}")
+        if name != "packing":
+            assert docs.columns == ["doc_id", "text"]
+            kept[name] = Counter((row.doc_id, row.text) for row in docs.collect())
+    harmless = Counter(row for row in [*known, *odd, (None, None)] if "snorgle" not in (row[1] or ""))
+    assert kept["toxicity"] == harmless
+    texts_left = Counter(text for _, text in kept["exact_dedup"].elements())
+    assert set(texts_left) == {text for _, text in harmless} and set(texts_left.values()) == {1}
+    assert kept["near_dedup"].total() == len(texts_left) - 1 and kept["secret_scan"].total() == kept["near_dedup"].total()
+    assert docs.where("piece = 0").count() == kept["near_dedup"].total()
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     labels = none.select("doc_id", F.lit(1).alias("toxic"), F.lit(1).alias("quality"))

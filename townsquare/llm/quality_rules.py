@@ -17,6 +17,8 @@ MIN_WORDS = 50
 MAX_CHAR_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.45
 MAX_SHARE_DISTANCE = 0.16
+#: A language with fewer documents is compared with all documents; its own would be compared with themselves.
+MIN_LANGUAGE_DOCUMENTS = 20
 
 
 def js_distance(counts: Column, reference: Column) -> Column:
@@ -27,24 +29,27 @@ def js_distance(counts: Column, reference: Column) -> Column:
     return texts.let(total(counts), lambda n: F.when(n > 0, F.sqrt(F.greatest(divergence(n), F.lit(0.0)))))
 
 
-def references(profiles: DataFrame) -> DataFrame:
-    """Each language's shares of character classes and words over all its documents (lang, chars, words)."""
+def shares(column: str, size: int) -> Column:
+    """Each bin's share of a histogram column summed over all rows."""
+    sums = [F.sum(F.get(column, F.lit(i))) for i in range(size)]
+    return F.transform(F.array(*sums), lambda x: x / F.greatest(reduce(add, sums), F.lit(1)))
 
-    def shares(column: str, size: int) -> Column:
-        sums = [F.sum(F.get(column, F.lit(i))) for i in range(size)]
-        return F.transform(F.array(*sums), lambda x: x / F.greatest(reduce(add, sums), F.lit(1)))
 
-    return profiles.groupBy("lang").agg(
-        shares("char_classes", len(profile.CLASSES)).alias("chars"),
-        shares("word_counts", len(profile.COMMON_WORDS) + 1).alias("words"),
-    )
+def references(profiles: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Shares of character classes and words: of each language with enough documents (lang, chars, words), and of all documents."""
+    sizes = {"chars": ("char_classes", len(profile.CLASSES)), "words": ("word_counts", len(profile.COMMON_WORDS) + 1)}
+    measures = [shares(*size).alias(name) for name, size in sizes.items()]
+    by_language = profiles.groupBy("lang").agg(F.count("*").alias("n"), *measures).where(F.col("n") >= MIN_LANGUAGE_DOCUMENTS).drop("n")
+    everything = profiles.agg(*measures).first()
+    of_all = {name: F.array(*(F.lit(float(share or 0)) for share in everything[name])) for name in sizes}
+    return by_language, of_all
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document: its counts, distances from its language's reference, base_failed and kept.
 
     The references are measured over all documents of each language; documents without a language
-    share one. Documents under MIN_WORDS words, or with over half of their words in repeated
+    share one, and a language with under MIN_LANGUAGE_DOCUMENTS is compared with all documents. Documents under MIN_WORDS words, or with over half of their words in repeated
     three-word windows, fail at once. A null or empty text has no words and fails. Words are
     compared as a histogram of the common ones and a last bin for all others, so a text with few or
     no common words is far from a language that has many.
@@ -59,7 +64,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     n_common = F.aggregate("common_words", F.lit(0), lambda a, b: a + b)
     others = (F.col("n_words") - n_common).cast("int")
     counts = counts.withColumn("word_counts", F.concat("common_words", F.array(others)))
-    known = F.broadcast(references(counts))  # a row per language
+    by_language, of_all = references(counts)
     usual = F.element_at("words", -1)
     distance = {
         "char_distance": js_distance(F.col("char_classes"), F.col("chars")),
@@ -68,7 +73,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     }
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
-        counts.join(known.withColumnRenamed("lang", "reference"), F.col("lang").eqNullSafe(F.col("reference")))
+        counts.join(by_language.withColumnRenamed("lang", "reference"), F.col("lang").eqNullSafe(F.col("reference")), "left")
+        .withColumns({name: F.coalesce(name, shared) for name, shared in of_all.items()})
         .withColumns(distance)
         .withColumn("base_failed", failed)
         .select(

@@ -6,7 +6,10 @@ built from SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+import math
+from collections import Counter, defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from townsquare.llm import texts
 
@@ -29,9 +32,16 @@ ENCODINGS = {
     "^[A-Za-z0-9]+$": DIGITS + UPPER + LOWER,
     "^": DIGITS + UPPER + LOWER + "+/_-",
 }
-#: Share of truly random strings that may be taken for text, among all that are taken for text.
-FALSE_TEXT = 0.05
-
+SYMBOLS = DIGITS + UPPER + LOWER + "+/_-"
+#: Two ways to sort characters, by position in SYMBOLS. Words keep to one kind for long, and alternate vowels with others.
+KINDS_OF_SYMBOL = "0" * 10 + "A" * 26 + "a" * 26 + "+" * 4
+VOWELS = "".join("v" if symbol in "AEIOUaeiou" else "-" for symbol in SYMBOLS)
+#: Strings of 2^n to 2^(n+1) - 1 characters form class n; the last class holds all longer ones.
+LENGTH_CLASSES = 11
+#: Largest share of false reports among the reported random strings of a length class.
+FALSE_REPORTS = 0.1
+#: A string is never reported if fewer of the truly random ones look so much like text.
+LEAST_P = 0.02
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -65,35 +75,40 @@ def form_spans(text: Column, kind: str) -> Column:
     )
 
 
-def distance_from_random(string: Column, alphabet: Column) -> Column:
+def change_law(alphabet: str, sorts: str) -> tuple[float, float]:
+    """How often neighbours in a random string are of different sorts, and the covariance of two such changes in a row."""
+    counts = Counter(sorts[SYMBOLS.index(symbol)] for symbol in alphabet)
+    shares = [n / len(alphabet) for n in counts.values()]
+    change = 1 - sum(p * p for p in shares)
+    return change, sum(p * (1 - p) ** 2 for p in shares) - change**2
+
+
+def distance_from_random(string: Column, encoding: Column) -> Column:
     """Fisher's sum of three randomness tests; about chi-squared with 6 degrees of freedom if random.
 
-    The tests: chi-squared of the characters' counts, number of runs in the lower and upper half
-    of the alphabet, and correlation between neighbours.
+    The tests: chi-squared of the characters' counts, number of runs of one kind of character
+    (digits, capitals, small letters, signs), and serial correlation of vowels. What they expect
+    depends on the string's encoding, an index into ENCODINGS.
     """
-    k, n = F.length(alphabet), F.length(string).cast("double")
-    without = lambda whole, part: (F.length(whole) - F.length(F.replace(whole, part, F.lit("")))).cast("double")
-    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
-    characters = F.filter(F.split(string, ""), lambda c: c != "")
-
-    squares = total(F.transform(F.array_distinct(characters), lambda c: F.pow(without(string, c), F.lit(2))))
+    n = F.length(string).cast("double")
+    given = lambda values: F.get(F.array(*(F.lit(float(value)) for value in values)), encoding)
+    alphabets = list(ENCODINGS.values())
+    k = given(map(len, alphabets))
+    without = lambda part: (n - F.length(F.replace(string, part, F.lit("")))).cast("double")
+    squares = F.aggregate(F.array_distinct(F.split(string, "(?!^)")), F.lit(0.0), lambda a, c: a + F.pow(without(c), F.lit(2)))
     uniform = (k / n * squares - n - (k - 1)) / F.sqrt(2.0 * (k - 1))
 
-    halves = F.concat(F.repeat(F.lit("0"), (k / 2).cast("int")), F.repeat(F.lit("1"), k - (k / 2).cast("int")))
-    half = F.call_function("translate", string, alphabet, halves)
-    ones = without(half, F.lit("1"))
-    changes = (without(half, F.lit("01")) + without(half, F.lit("10"))) / 2
-    expected = 2 * ones * (n - ones) / n
-    spread = F.sqrt(expected * F.greatest(expected - 1, F.lit(0.5)) / (n - 1))
-    runs = F.when((ones > 0) & (ones < n), (changes - expected) / spread).otherwise(F.sqrt(n))
-
-    values = F.transform(characters, lambda c: F.call_function("instr", alphabet, c) - (k + 1) / 2)
-    neighbours = F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1), lambda a, b: a * b)
-    serial = total(neighbours) / F.greatest(total(F.transform(values, lambda v: v * v)), F.lit(1.0)) * F.sqrt(n)
+    def changes(sorts: str) -> Column:
+        """Deviation of the number of changes from what a random string has."""
+        sorted_string = F.call_function("translate", string, F.lit(SYMBOLS), F.lit(sorts))
+        seen = F.length(F.regexp_replace(sorted_string, r"(.)\1+", "$1")) - 1
+        rates, together = zip(*(change_law(alphabet, sorts) for alphabet in alphabets), strict=True)
+        rate = given(rates)
+        return (seen - (n - 1) * rate) / F.sqrt((n - 1) * rate * (1 - rate) + 2 * (n - 2) * given(together))
 
     # Close to -2 ln p of a normal deviate z.
     evidence = lambda z: z * z + F.log1p(2 * z * z)
-    return evidence(F.greatest(uniform, F.lit(0.0))) + evidence(runs) + evidence(serial)
+    return evidence(F.greatest(uniform, F.lit(0.0))) + evidence(changes(KINDS_OF_SYMBOL)) + evidence(changes(VOWELS))
 
 
 def random_candidates(text: Column) -> Column:
@@ -101,34 +116,40 @@ def random_candidates(text: Column) -> Column:
     mixed = F.filter(matches(text, CANDIDATE), lambda m: m["string"].rlike("[0-9]") & m["string"].rlike("[A-Za-z]"))
 
     def tested(x: Column) -> Column:
-        alphabet = F.lit(None)
-        for form, letters in reversed(ENCODINGS.items()):
-            alphabet = F.when(x["string"].rlike(form), F.lit(letters)).otherwise(alphabet)
-        half = texts.let(alphabet, lambda letters: distance_from_random(x["string"], letters) / 2)
+        encoding = F.lit(None)
+        for number, form in reversed(list(enumerate(ENCODINGS))):
+            encoding = F.when(x["string"].rlike(form), F.lit(number)).otherwise(encoding)
+        half = texts.let(encoding, lambda number: distance_from_random(x["string"], number) / 2)
         log_p = texts.let(half, lambda h: (F.log1p(h + h * h / 2) - h) / F.log(F.lit(10.0)))
         return F.struct(
             x["start"].alias("start"), x["end"].alias("end"), F.greatest(log_p, F.lit(-30.0)).alias("log_p"),
-            F.least(F.floor(F.log2(F.length(x["string"]))), F.lit(10)).cast("int").alias("length_class"),
+            F.least(F.floor(F.log2(F.length(x["string"]))), F.lit(LENGTH_CLASSES - 1)).cast("int").alias("length_class"),
         )
 
     return F.transform(mixed, tested)
 
 
-def text_limits(candidates: DataFrame) -> Column:
-    """For each length class the largest log10 p at which a string counts as text, as a map.
+def text_limits(candidates: DataFrame) -> dict[int, float]:
+    """For each length class the log10 p up to which a string counts as text, so that few reports are false.
 
-    Benjamini and Hochberg's rule over all candidates of a length class: the shorter a string, the
-    weaker the evidence against its being random, so lengths are judged apart. p is counted in
-    steps of a twentieth, which bounds what is gathered whatever the number of candidates.
+    p of truly random strings is spread evenly, while text gathers at low p. The emptiest upper part
+    of the range therefore bounds how many candidates are random, and all that a limit lets through
+    beyond their share is false. The shorter a string, the weaker the evidence, so lengths are judged
+    apart. p is counted in steps of a twentieth of its logarithm: some 40 counts a class, whatever the
+    number of candidates.
     """
-    steps = candidates.select(F.explode("candidates").alias("c")).select("c.length_class", F.ceil(F.col("c.log_p") * 20).cast("int").alias("step"))
-    counts = steps.groupBy("length_class", "step").count()
-    by_class = Window.partitionBy("length_class")
-    ranked = counts.withColumns({"upto": F.sum("count").over(by_class.orderBy("step")), "all": F.sum("count").over(by_class)})
-    passed = ranked.where(F.pow(F.lit(10.0), F.col("step") / 20) <= F.col("upto") / F.col("all") * FALSE_TEXT)
-    rows = passed.groupBy("length_class").agg(F.max("step").alias("step")).collect()  # a row per length class
-    pairs = [F.lit(x) for row in rows for x in (row.length_class, row.step / 20)]
-    return F.create_map(*pairs) if pairs else F.expr("CAST(map() AS map<int, double>)")
+    first = math.ceil(20 * math.log10(LEAST_P))
+    step = F.greatest(F.ceil(F.col("c.log_p") * 20), F.lit(first)).cast("int").alias("step")
+    counts = defaultdict(Counter)
+    for row in candidates.select(F.explode("candidates").alias("c")).groupBy("c.length_class", step).count().collect():
+        counts[row.length_class][row.step] = row["count"]
+    limits = {}
+    for length_class, found in counts.items():
+        above = {s: sum(n for step, n in found.items() if step > s) for s in range(first, 0)}
+        share = {s: 1 - 10 ** (s / 20) for s in above}
+        random = min((above[s] + 1) / share[s] for s in above if share[s] > 0.3)
+        limits[length_class] = min((s / 20 for s in above if above[s] * (1 - FALSE_REPORTS) <= random * share[s]), default=0.0)
+    return limits
 
 
 def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: bool = False) -> DataFrame:
@@ -148,8 +169,9 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep:
     apart = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
     rows = texts.stored(docs.sparkSession, rows.withColumn("candidates", apart), "secret-spans")
     limits = text_limits(rows)
+    by_class = F.array(*(F.lit(float(limits.get(length_class, 0))) for length_class in range(LENGTH_CLASSES)))
     random = F.transform(
-        F.filter("candidates", lambda c: c["log_p"] > F.coalesce(F.get(F.map_values(F.map_filter(limits, lambda k, v: k == c["length_class"])), F.lit(0)), F.lit(-31.0))),
+        F.filter("candidates", lambda c: c["log_p"] > F.get(by_class, c["length_class"])),
         lambda c: F.struct(c["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), c["end"].alias("end")),
     )
     return rows.select("doc_id", "base", F.array_sort(F.concat("base", random)).alias("spans"), *(["row"] if keep else []))

@@ -127,7 +127,9 @@ def train(batches: list[pa.RecordBatch]) -> np.ndarray:
     return np.append(fitted_weights(keys, owner, labels, bias, STEPS), bias)
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> np.ndarray:
+def fit(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> np.ndarray:
     """Trains in one task on a bounded sample of labelled documents that aren't held out."""
     known = labels.select(labels[id_col].alias("doc_id"), labels[label_col].cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1) & ~texts.held_out(F.col("doc_id")))
@@ -151,7 +153,14 @@ def score(
     worst_* give the byte range (UTF-8) and the probability of the most offending sentence. A null
     or empty text is one empty sentence. Null labels are left out; without any, all scores are 0.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, id_col, text_col, label_col))
+    scored = apply_model(docs, fit(docs, labels, id_col, text_col, label_col), id_col, text_col)
+    held = F.coalesce(texts.held_out(F.col("doc_id")), F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held, *scored.columns[1:])
+
+
+def apply_model(docs: DataFrame, fitted: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What `score` returns except held_out, by a model that `fit` made. Any long column can serve as the id."""
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = model.value[:-1], model.value[-1]
@@ -172,8 +181,7 @@ def score(
 
     scored = texts.documents(docs, id_col, text_col).mapInArrow(apply, "doc_id long, score double, worst_start long, worst_end long, worst_score double")
     return scored.select(
-        "doc_id", F.coalesce(texts.held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_start", "worst_end", "worst_score",
+        "doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_start", "worst_end", "worst_score"
     )
 
 

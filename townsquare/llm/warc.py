@@ -31,29 +31,66 @@ ARC_RECORD = (
 WARC_RECORD = "id long, part int, record_type string, target_uri string, date string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
 
-def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record after the version block; a cut-off record ends the file."""
-    at, fields = 0, None
-    while at < len(content):
+def arc_ranges(content: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
+    """Splits an ARC file after its version block into ranges: start, end, header fields and block.
+
+    A record counts if its header line has all fields, its date and length are numbers, and its
+    block is followed by a line feed or the end of the file. Where none begins, everything up to the next line that
+    starts one is a damaged range, without fields. Without a version block the whole file is.
+    """
+    fields: list[str] = []
+
+    def record(at: int) -> tuple[dict[str, str], int, int] | None:
         stop = content.find(b"\n", at)
-        values = content[at : stop if stop >= 0 else len(content)].decode("utf-8", "replace").split(" ")
-        if stop < 0 or not values[-1].strip().isdecimal():
-            return
-        size = int(values[-1])
-        block = content[stop + 1 : stop + 1 + size]
-        if len(block) < size:
-            return
-        if fields is None:
-            if not values[0].startswith("filedesc:"):
-                return
-            fields = block.decode("utf-8", "replace").split("\n")[1].split(" ")
-        elif len(values) >= len(fields):
-            # Old crawlers left spaces in addresses; the other fields have none.
-            extra = len(values) - len(fields)
-            yield dict(zip(fields, [" ".join(values[: extra + 1]), *values[extra + 1 :]], strict=True)), block
-        at = stop + 1 + size
+        values = content[at : max(stop, at)].decode("utf-8", "replace").rstrip("\r").split(" ")
+        extra = len(values) - len(fields)
+        if extra < 0 or not values[-1].isdecimal():
+            return None
+        # Old crawlers left spaces in addresses; the other fields have none.
+        found = dict(zip(fields, [" ".join(values[: extra + 1]), *values[extra + 1 :]], strict=False))
+        end = stop + 1 + int(values[-1])
+        whole = end <= len(content) and content[end : end + 1] in (b"", b"\n", b"\r")
+        return (found, stop + 1, end) if whole and found.get("Archive-date", "0").isdecimal() else None
+
+    def next_start(at: int) -> int:
         while content[at : at + 1] in (b"\n", b"\r"):
             at += 1
+        return at
+
+    version = record(0) if content.startswith(b"filedesc:") else None
+    names = content[version[1] : version[2]].decode("utf-8", "replace").split("\n") if version else []
+    if len(names) < 2 or not {"URL", "Archive-length"} <= set(names[1].split()):
+        if content:
+            yield 0, len(content), None, content
+        return
+    fields = names[1].split()
+    at = damaged = next_start(version[2])
+    while at < len(content):
+        if found := record(at):
+            if damaged < at:
+                yield damaged, at, None, content[damaged:at]
+            yield at, found[2], found[0], content[found[1] : found[2]]
+            at = damaged = next_start(found[2])
+        else:
+            at = (content.find(b"\n", at) + 1) or len(content)
+    if damaged < len(content):
+        yield damaged, len(content), None, content[damaged:]
+
+
+def damaged_ranges(archives: DataFrame) -> DataFrame:
+    """The byte ranges (id, start, length) of ARC files, rows of (id, content), that hold no readable record."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (number, start, end - start)
+                for number, content in zip(batch["id"].to_pylist(), batch["content"], strict=True)
+                for start, end, fields, _ in arc_ranges(content.as_py() or b"")
+                if fields is None
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in range(3)], ["id", "start", "length"])
+
+    return archives.select("id", "content").mapInArrow(run, "id long, start long, length long")
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -71,14 +108,16 @@ def sha1_base32(data: bytes) -> str:
 def parse(archives: DataFrame) -> DataFrame:
     """The records of ARC files given as rows of (id, content), with WARC times and digests.
 
-    `part` counts a file's records from 0. A null or unreadable file has no records.
+    `part` counts a file's records from 0. A null or unreadable file has no records; what is damaged
+    in a file is passed over, and `damaged_ranges` lists it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for number, content in zip(batch["id"].to_pylist(), batch["content"], strict=True):
-                for part, (fields, block) in enumerate(arc_records(content.as_py() or b"")):
+                readable = ((fields, block) for _, _, fields, block in arc_ranges(content.as_py() or b"") if fields is not None)
+                for part, (fields, block) in enumerate(readable):
                     http, payload = split_http(block)
                     stamp = fields.get("Archive-date", "").ljust(14, "0")
                     date = f"{stamp[:4]}-{stamp[4:6]}-{stamp[6:8]}T{stamp[8:10]}:{stamp[10:12]}:{stamp[12:14]}Z"
