@@ -9,30 +9,42 @@ from __future__ import annotations
 import os
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from townsquare.llm import exact_dedup, near_dedup, packing, secrets, texts, toxicity
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't rejected; rows without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+#: Column that tells a stage's rows apart; ids may be missing or repeated.
+ROW = "pipeline_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row. `docs` is a stored table, so a task that runs again gives the same numbers."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered documents except those whose number is the doc_id of a rejected row."""
+    return rows.join(rejected.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leaves out documents with a toxic sentence, as learned from the labels table."""
-    scores = toxicity.score(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return without(docs, scores.where("predicted = 1"))
+    model = toxicity.fit(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    rows = numbered(docs)
+    return without(rows, toxicity.apply_model(rows, model, ROW).where("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps one of each set of equal texts."""
-    return without(docs, exact_dedup.exact_groups(docs).where("NOT kept"))
+    rows = numbered(docs)
+    return without(rows, exact_dedup.exact_groups(rows, ROW).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    return without(docs, near_dedup.groups(docs).where("NOT kept"))
+    rows = numbered(docs)
+    return without(rows, near_dedup.groups(rows, ROW).where("NOT kept"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
