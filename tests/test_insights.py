@@ -1,17 +1,19 @@
 """Reports over both tiers against reference SQL and plain versions, also after a rollover."""
 
+import math
+
 import numpy as np
 import pytest
 
-from tests.helpers import collect, duck, duck_rows, frame, ts, write_table
+from tests.helpers import collect, duck, duck_rows, frame, rows, ts, write_table
 from townsquare.entities import ENTITIES, LIKE, LOCATION, MESSAGE, POST, USER
-from townsquare.operators import influence
+from townsquare.operators import brand_words, inbox, influence
 from townsquare.plans import insight_jobs as jobs
 from townsquare.plans import rollover
 from townsquare.sources.store import TierStore
 
 T = [ts(f"2024-01-0{d} 00:00:00") for d in range(1, 9)]
-REPORTS = ["broken_references", "brand_report", "user_profiles"]
+REPORTS = ["broken_references", "brand_report", "user_profiles", "inbox"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -19,6 +21,27 @@ def test_reports_match_reference_sql(spark, sf001, name):
     assert collect(getattr(jobs, name)(spark, sf001)) == duck_rows(duck(sf001), getattr(jobs, f"{name.upper()}_SQL"))
 
 
+def rounded(values):
+    """Rows with scores to nine digits: sums in another order differ in the last bits."""
+    return rows(tuple(float(f"{x:.9g}") if isinstance(x, float) else x for x in row) for row in values)
+
+
+def test_brand_words_match_reference_sql(spark, sf001):
+    found = rounded(collect(jobs.brand_words(spark, sf001)))
+    assert len(found) > 100 and found == rounded(duck_rows(duck(sf001), jobs.BRAND_WORDS_SQL))
+
+
+def test_words_of_made_up_texts(spark):
+    texts = ["Pine Harbor pier pier", "PINE HARBOR pier2 é", "pine tree", "ko pier", None, "", "tree tree", "kobold tree"]
+    counts = brand_words.word_counts(spark.createDataFrame([(t,) for t in texts], "text string"), ["Pine Harbor", "Ko"]).persist()
+    assert {r.word: (r.texts, r.mentions) for r in counts.collect()}["pier"] == (2, [1, 1])
+    found = {(r.brand, r.word): (r.mentions, r.texts, round(r.score, 6)) for r in brand_words.characteristic_words(counts, ["Pine Harbor", "Ko"], 3).collect()}
+    # Of 7 texts, 2 mention the harbour; "pier2" and its accented neighbour are only in one of them.
+    once = round(2 * (math.log(7 / 2) + math.log(7 / 12) + 5 * math.log(7 / 6)), 6)
+    assert found["Pine Harbor", "pier2"] == found["Pine Harbor", "é"] == (1, 1, once)
+    assert {word for brand, word in found if brand == "Ko"} == {"pier", "tree"}
+
+
 @pytest.fixture()
 def small(spark, scratch):
     """Made-up records with nulls, case twins, ties in time and references to nothing; some live rows are archived too."""
@@ -54,6 +77,9 @@ def test_small_reports_before_and_after_a_rollover(spark, small, scratch):
     assert report["Pexar", "2024-01-01"] == (1, 1, 1, 3) and report["Pexar", "2024-01-08"] == (1, 0, 1, 0)
     assert report["Ko", "2024-01-01"] == (1, 0, 0, 1)
 
+    # A message to oneself and one without a receiver are in no inbox.
+    assert before["inbox"] == [(" a@x", "zz", 1, 0, 0, "m3", T[0].timestamp(), " a@x", "mivo"), ("zz", " a@x", 0, 1, 1, "m3", T[0].timestamp(), " a@x", "mivo")]
+
     store = TierStore(spark, f"{scratch}/store", base=small)
     rollover.rollover_all(store)
     for e in ENTITIES:
@@ -62,6 +88,14 @@ def test_small_reports_before_and_after_a_rollover(spark, small, scratch):
     assert reports(f"{scratch}/after") == before
 
 
+def test_inbox_of_a_long_conversation(spark):
+    """Made-up messages: ties in time are settled by id, and only what follows the latest answer is unanswered."""
+    sent = [("a", T[0], "b", "a", "1"), ("b", T[1], "a", "b", "2"), ("c", T[1], "b", "a", "3"), ("d", T[2], "b", "a", None), ("e", T[0], "c", "a", "x")]
+    messages = frame(spark, MESSAGE, []).unionByName(spark.createDataFrame(sent, "id string, creation_time timestamp, author string, receiver string, text string"))
+    found = {(r.email, r.partner): tuple(r)[2:6] + (r.last_text,) for r in inbox.inbox(messages).collect()}
+    assert found == {("a", "b"): (1, 3, 2, "d", None), ("b", "a"): (3, 1, 0, "d", None), ("a", "c"): (0, 1, 1, "e", "x"), ("c", "a"): (1, 0, 0, "e", "x")}
+
+
 def dense(emails, links):
     """PageRank by solving the linear equations, with fans."""
     place, n = {email: i for i, email in enumerate(emails)}, len(emails)

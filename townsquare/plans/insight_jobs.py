@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townsquare.entities import ENTITIES, LIKE, POST, USER, Entity
+from townsquare.entities import ENTITIES, LIKE, MESSAGE, POST, USER, Entity
+from townsquare.operators import brand_words as words
+from townsquare.operators import inbox as conversations
 from townsquare.operators import influence, insights
 from townsquare.operators.archive import merge_tiers
 from townsquare.plans.search_jobs import DATA_BRANDS
-from townsquare.sources import tables
+from townsquare.sources import files, fs, tables
 
 
 def everything(spark: SparkSession, root: str, entities: Sequence[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
@@ -39,6 +41,20 @@ def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     return insights.user_profiles(everything(spark, root))
 
 
+def inbox(spark: SparkSession, root: str) -> DataFrame:
+    """List every user's conversations with the latest message and how many await an answer."""
+    return conversations.inbox(everything(spark, root, (MESSAGE,))[MESSAGE])
+
+
+def brand_words(spark: SparkSession, root: str, brands: Sequence[str] = DATA_BRANDS, top: int = 20) -> DataFrame:
+    """Find the words that people use most characteristically when they mention each brand."""
+    stored = everything(spark, root, (POST, MESSAGE))
+    counts = words.word_counts(stored[POST].select("text").unionByName(stored[MESSAGE].select("text")), brands)
+    folder = fs.run_folder(spark, "brand-words")
+    files.write_parquet(counts, folder, mode="errorifexists")
+    return words.characteristic_words(spark.read.schema(counts.schema).parquet(folder), brands, top)
+
+
 # Reference SQL (DuckDB dialect).
 
 _STORED = ", ".join(
@@ -84,3 +100,36 @@ SELECT email, coalesce(wrote.n, 0) AS posts, coalesce(sent.n, 0) AS messages_sen
 FROM users LEFT JOIN sent ON sent.author = email LEFT JOIN got ON got.receiver = email LEFT JOIN wrote ON wrote.author = email
 LEFT JOIN gave ON gave.author = email LEFT JOIN earned ON earned.author = email LEFT JOIN places ON places.author = email
 """
+
+INBOX_SQL = f"WITH {_STORED}, " + """
+sides AS (SELECT author AS email, receiver AS partner, true AS own, * FROM messages WHERE author <> receiver
+          UNION ALL SELECT receiver, author, false, * FROM messages WHERE author <> receiver),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY email, partner ORDER BY creation_time, id) AS n FROM sides),
+answered AS (SELECT *, coalesce(max(n) FILTER (own) OVER (PARTITION BY email, partner), 0) AS answer FROM ranked)
+SELECT email, partner, count(*) FILTER (own) AS sent, count(*) FILTER (NOT own) AS received, count(*) FILTER (NOT own AND n > answer) AS unanswered,
+       arg_max(id, n) AS last_id, max(creation_time) AS last_time, arg_max(author, n) AS last_author, arg_max_null(text, n) AS last_text
+FROM answered GROUP BY email, partner
+"""
+
+BRAND_WORDS_SQL = f"WITH {_STORED}, brands AS (SELECT unnest({list(DATA_BRANDS)}) AS brand), " + r"""
+rows AS (SELECT row_number() OVER () AS n, lower(text) AS text
+         FROM (SELECT text FROM posts UNION ALL SELECT text FROM messages) WHERE text IS NOT NULL),
+used AS (SELECT n, text, unnest(list_distinct(regexp_extract_all(text, '[\p{L}\p{M}\p{Nd}]+'))) AS word FROM rows),
+total AS (SELECT word, count(*) AS texts FROM used GROUP BY word),
+joint AS (SELECT brand, word, count(*) AS mentions FROM brands JOIN used ON contains(text, lower(brand))
+          WHERE NOT contains(word, lower(brand)) AND NOT list_contains(string_split(lower(brand), ' '), word) GROUP BY ALL),
+cells AS (
+  SELECT brand, word, mentions, texts, CAST(mentions AS DOUBLE) AS a, CAST(texts AS DOUBLE) AS w,
+         CAST((SELECT count(*) FROM rows WHERE contains(text, lower(brand))) AS DOUBLE) AS m, CAST((SELECT count(*) FROM rows) AS DOUBLE) AS n
+  FROM joint JOIN total USING (word)
+),
+scored AS (
+  SELECT brand, word, mentions, texts, 2 * (
+    a * ln(a * n / (w * m)) + CASE WHEN w > a THEN (w - a) * ln((w - a) * n / (w * (n - m))) ELSE 0 END
+    + CASE WHEN m > a THEN (m - a) * ln((m - a) * n / ((n - w) * m)) ELSE 0 END
+    + CASE WHEN n - w - m + a > 0 THEN (n - w - m + a) * ln((n - w - m + a) * n / ((n - w) * (n - m))) ELSE 0 END) AS score
+  FROM cells WHERE a * n > w * m
+)
+SELECT brand, word, mentions, texts, score FROM scored
+QUALIFY row_number() OVER (PARTITION BY brand ORDER BY score DESC, word) <= 20
+"""
