@@ -271,8 +271,10 @@ def test_damaged_archives(spark):
     good, lines, wrong = record("http://a", "one\ntwo"), "http://b torn\nof two lines\n", record("http://c", "three and more", 5)
     first = record("filedesc://x", version) + good
     archives = [(1, first + lines + good + wrong + good), (2, good), (3, first + record("http://d", "cut", 99)), (4, ""), (5, first)]
+    counted = version + "\n"  # a version block whose length includes the empty line after it
+    archives.append((6, record("filedesc://x", counted)[:-1] + good + good))
     table = spark.createDataFrame([(i, bytearray(text.encode())) for i, text in archives], "id long, content binary")
-    assert Counter(row.id for row in warc.parse(table).collect()) == {1: 3, 3: 1, 5: 1}
+    assert Counter(row.id for row in warc.parse(table).collect()) == {1: 3, 3: 1, 5: 1, 6: 2}
     start = len(first)
     expected = [(1, start, len(lines)), (1, start + len(lines + good), len(wrong)), (2, 0, len(good)), (3, start, len(archives[2][1]) - start)]
     assert sorted(tuple(row) for row in warc.damaged_ranges(table).collect()) == expected

@@ -35,7 +35,8 @@ def arc_ranges(content: bytes) -> Iterator[tuple[int, int, dict[str, str] | None
     """Splits an ARC file after its version block into ranges: start, end, header fields and block.
 
     A record counts if its header line has all fields, its date and length are numbers, and its
-    block is followed by a line feed or the end of the file. Where none begins, everything up to the next line that
+    block is followed by a line feed or the end of the file. The version block may count the line
+    feed after it as its own. Where none begins, everything up to the next line that
     starts one is a damaged range, without fields. Without a version block the whole file is.
     """
     fields: list[str] = []
@@ -49,7 +50,7 @@ def arc_ranges(content: bytes) -> Iterator[tuple[int, int, dict[str, str] | None
         # Old crawlers left spaces in addresses; the other fields have none.
         found = dict(zip(fields, [" ".join(values[: extra + 1]), *values[extra + 1 :]], strict=False))
         end = stop + 1 + int(values[-1])
-        whole = end <= len(content) and content[end : end + 1] in (b"", b"\n", b"\r")
+        whole = end <= len(content) and (not fields or content[end : end + 1] in (b"", b"\n", b"\r"))
         return (found, stop + 1, end) if whole and found.get("Archive-date", "0").isdecimal() else None
 
     def next_start(at: int) -> int:
