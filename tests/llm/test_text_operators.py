@@ -117,6 +117,23 @@ def test_surroundings_are_told_apart_by_all_bits_of_their_hash():
     assert found["doc"][repeat].tolist() == [2]
 
 
+def test_repeats_return_in_few_rows_however_many_documents_they_are_of():
+    """Made-up texts that share a passage: rows for shares of the documents say the same as a row for each document."""
+    chance = random.Random(7)
+    letters = lambda n: "".join(chance.choices("abcdefghijklmnop", k=n))
+    passage = letters(200)
+    data = pa.array([letters(60) + passage + letters(60) for _ in range(500)])
+    keys = np.arange(500) * 7919 - 1_000_000
+    found = [substring_dedup.anchors(c, np.arange(c.first, 500), keys[c.first :]) for c in texts.chunks(data)]
+    frame = pd.DataFrame({"anchors": [substring_dedup.packed(f) for f in found], "repeats": b""})
+    single, shared = substring_dedup.compare_anchors(frame), substring_dedup.compare_anchors(frame, 4)
+    assert len(single) > 900 and len(shared) == 8
+    for column, kind in (("ranges", substring_dedup.OWNED_RANGE), ("probes", substring_dedup.OWNED_PROBE)):
+        values = substring_dedup.values_of(pa.chunked_array([pa.array(shared[column].dropna(), pa.binary())]), kind)
+        expected = single[single[column].notna()]
+        assert values == dict(zip(zip(expected["doc_id"], expected["text_key"]), expected[column]))
+
+
 def test_surroundings_of_a_frequent_gram_are_sorted_in_parts():
     """Made-up texts share a passage, and some also what is around it; no group of strings gets large."""
     chance = random.Random(6)

@@ -25,16 +25,21 @@ STRING_BYTES, GRAM_BYTES = 50, 20
 REACH, HALF = STRING_BYTES - GRAM_BYTES, (STRING_BYTES - GRAM_BYTES) // 2
 #: Text whose anchors are compared in one task; bytes whose suffixes are sorted at once, or as many long texts.
 BUCKET_BYTES, SORT_BYTES, SORT_TEXTS = 16 << 20, 800_000, 16
+#: Anchors that a task gathers before it deals them to buckets, so that their parts stay large where buckets are many.
+DEALT_ANCHORS = 400_000
 
 #: An anchor stands for the strings whose least gram it is; together they reach `before` and `after` bytes
 #: beyond it. around: hash of all they reach; left, right: of the half nearest to the gram; text: hash of the
-#: document's text, which tells apart documents with one id.
+#: document's text and id, which tells apart documents with one id.
 ANCHOR = np.dtype(
     [("gram", "<u8"), ("around", "<u8"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("text", "<i4"), ("at", "<i4"), ("before", "u1"), ("after", "u1")]
 )
 #: parts: how many groups the strings around its gram are dealt to; 1 leaves the surroundings whole.
 #: The gram itself is in the text that the probe is for.
 PROBE = np.dtype([("at", "<i4"), ("before", "u1"), ("after", "u1"), ("parts", "<u4")])
+#: A byte range of a text, and ranges and probes with the document that they are of.
+RANGE = np.dtype([("start", "<i4"), ("end", "<i4")])
+OWNED_RANGE, OWNED_PROBE = (np.dtype([("doc", "<i8"), ("text", "<i4"), ("value", kind)]) for kind in (RANGE, PROBE))
 #: Surroundings of an anchor without its gram: REACH bytes on each side, 0 beyond `before` and `after`.
 CONTEXT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("text", "<i4"), ("at", "<i4"), ("before", "u1"), ("after", "u1"), ("bytes", "u1", 2 * REACH)])
 #: Stands for the gram when suffixes are sorted; no UTF-8 text has this byte.
@@ -100,17 +105,22 @@ def unpacked(blobs: Iterable[bytes], kind: np.dtype) -> np.ndarray:
 
 
 def split_repeats(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted anchors, and which of them have the same surroundings in a document with a smaller id."""
-    # `around` differs wherever the reach does, but for a chance that `before` and `after` rule out.
-    found = found[np.lexsort((found["doc"], found["after"], found["before"], found["around"], found["gram"]))]
-    new = firsts(found["gram"], found["around"], found["before"], found["after"])
-    return found, found["doc"] > found["doc"][np.flatnonzero(new)][np.cumsum(new) - 1] if len(found) else np.empty(0, bool)
+    """The anchors, and which of them have the same surroundings in a document with a smaller id."""
+    repeat = np.zeros(len(found), bool)
+    if len(found):
+        # `around` differs wherever the reach does, but for a chance that the other columns rule out.
+        order = np.argsort(found["around"])
+        heads = np.flatnonzero(firsts(*(found[name][order] for name in ("around", "gram", "before", "after"))))
+        docs = found["doc"][order]
+        repeat[order] = docs > np.repeat(np.minimum.reduceat(docs, heads), np.diff(np.append(heads, len(docs))))
+    return found, repeat
 
 
 def covered(anchor: np.ndarray) -> np.ndarray:
-    """Byte ranges (start, end) that an anchor's strings fill."""
-    at = anchor["at"]
-    return np.stack([at - anchor["before"], at + GRAM_BYTES + anchor["after"]], axis=1).astype("<i4")
+    """The RANGE that each anchor's strings fill."""
+    found = np.empty(len(anchor), RANGE)
+    found["start"], found["end"] = anchor["at"] - anchor["before"], anchor["at"] + GRAM_BYTES + anchor["after"]
+    return found
 
 
 def by_document(rows: np.ndarray, *values: np.ndarray) -> tuple[dict[str, np.ndarray], list[list[bytes]]]:
@@ -122,10 +132,34 @@ def by_document(rows: np.ndarray, *values: np.ndarray) -> tuple[dict[str, np.nda
     return {"doc_id": docs[cuts], "text_key": keys[cuts]}, found
 
 
+def dealt(rows: np.ndarray, number: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of each number, in the order they have."""
+    order = np.argsort(number, kind="stable")
+    rows, number = rows[order], number[order]
+    cuts = np.flatnonzero(firsts(number)).tolist() if len(rows) else []
+    for start, stop in zip(cuts, [*cuts[1:], len(rows)]):
+        yield int(number[start]), rows[start:stop]
+
+
+def handed_back(rows: np.ndarray, values: np.ndarray, column: str, shares: int | None) -> pd.DataFrame:
+    """Values for the documents that `rows` are of, a row for each document or for each of so many shares of all documents.
+
+    The more buckets there are, the fewer values of one document each has; rows for shares stay large all the same.
+    """
+    if shares is None:
+        docs, (found,) = by_document(rows, values)
+        return pd.DataFrame(docs | {column: found})
+    owned = np.empty(len(rows), [("doc", "<i8"), ("text", "<i4"), ("value", values.dtype)])
+    owned["doc"], owned["text"], owned["value"] = rows["doc"], rows["text"], values
+    parts = [(share, packed(part)) for share, part in dealt(owned, owned["text"] % np.int64(shares))]
+    return pd.DataFrame(parts, columns=["share", column])
+
+
 def in_several(rows: np.ndarray, side: str) -> np.ndarray:
     """Which anchors have the same gram and the same half next to it in more than one document."""
-    order = np.lexsort((rows[side], rows["gram"]))
-    heads = np.flatnonzero(firsts(rows["gram"][order], rows[side][order]))
+    both = texts.mix(rows["gram"] + rows[side] * np.uint64(0x9E3779B97F4A7C15))
+    order = np.argsort(both)
+    heads = np.flatnonzero(firsts(both[order]))
     shared = np.zeros(len(rows), bool)
     if len(heads):
         docs = rows["doc"][order]
@@ -142,8 +176,8 @@ def parts_of_grams(rows: np.ndarray) -> np.ndarray:
     return np.where(text > SORT_BYTES, 2 + strings * (REACH + 2) // SORT_BYTES, 1)[gram]
 
 
-def compare_anchors(frame: pd.DataFrame) -> pd.DataFrame:
-    """Of one bucket's anchors: ranges that are repeats for sure, and anchors whose surroundings must be compared."""
+def compare_anchors(frame: pd.DataFrame, shares: int | None = None) -> pd.DataFrame:
+    """Of one bucket's anchors: ranges that are repeats for sure, and probes for those whose surroundings must be compared."""
     found, repeat = split_repeats(unpacked(frame["anchors"], ANCHOR))
     sure = np.concatenate([unpacked(frame["repeats"], ANCHOR), found[repeat]])
     rest = found[~repeat]
@@ -158,9 +192,8 @@ def compare_anchors(frame: pd.DataFrame) -> pd.DataFrame:
     for name in ("at", "before", "after"):
         probes[name] = rest[name]
     probes["parts"] = parts_of_grams(rest)
-    certain, (known,) = by_document(sure, covered(sure))
-    others, (open_,) = by_document(rest, probes)
-    return pd.concat([pd.DataFrame(certain | {"ranges": known, "probes": None}), pd.DataFrame(others | {"ranges": None, "probes": open_})])
+    certain, others = handed_back(sure, covered(sure), "ranges", shares), handed_back(rest, probes, "probes", shares)
+    return pd.concat([certain.assign(probes=None), others.assign(ranges=None)])
 
 
 def context_hashes(contexts: np.ndarray) -> np.ndarray:
@@ -267,22 +300,19 @@ def repeated_strings(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate([f[n] for f in found]) for n in range(2))
 
 
-def compare_contexts(frame: pd.DataFrame) -> pd.DataFrame:
+def compare_contexts(frame: pd.DataFrame, shares: int | None = None) -> pd.DataFrame:
+    """Of one bucket's contexts: the ranges of strings that a document with a smaller id has too."""
     contexts = np.frombuffer(b"".join(frame["contexts"]), CONTEXT)
     same = same_contexts(contexts)
     rows, starts = repeated_strings(contexts[~same])
-    found = np.concatenate([covered(contexts[same]), np.stack([starts, starts + STRING_BYTES], axis=1).astype("<i4")])
-    docs, (found,) = by_document(np.concatenate([contexts[["doc", "text"]][same], rows]), found)
-    return pd.DataFrame(docs | {"ranges": found})
+    strings = np.empty(len(starts), RANGE)
+    strings["start"], strings["end"] = starts, starts + STRING_BYTES
+    return handed_back(np.concatenate([contexts[["doc", "text"]][same], rows]), np.concatenate([covered(contexts[same]), strings]), "ranges", shares)
 
 
-def dealt(rows: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Rows by bucket of their gram."""
-    bucket = (rows["gram"] >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(firsts(bucket[order])) if len(order) else np.empty(0, np.int64)
-    for part in np.split(order, cuts[1:]) if len(cuts) else []:
-        yield int(bucket[part[0]]), rows[part]
+def bucket_of(rows: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each row's gram."""
+    return (rows["gram"] >> np.uint64(20)) % np.uint64(buckets)
 
 
 def settled(rows: DataFrame, label: str) -> DataFrame:
@@ -291,38 +321,53 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
         return texts.stored(rows.sparkSession, rows, label)
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, ranges) for documents given as (doc_id, text_key, text): byte ranges that repeat an earlier document's strings."""
+def values_of(blobs: pa.ChunkedArray, kind: np.dtype) -> dict[tuple[int, int], bytes]:
+    """What was handed back for each document (doc_id, text_key) of one share."""
+    owned = unpacked(blobs.to_pylist(), kind)
+    docs, (found,) = by_document(owned, owned["value"])
+    return dict(zip(zip(docs["doc_id"].tolist(), docs["text_key"].tolist()), found))
+
+
+def repeated_ranges(docs: DataFrame, shares: int) -> DataFrame:
+    """(share, ranges) for documents given as (share, doc_id, text_key, text): byte ranges that repeat an earlier document's strings."""
     docs = docs.where("doc_id IS NOT NULL")
-    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    buckets = 1 + total // BUCKET_BYTES
+    buckets = shares
+
+    def deal(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, repeat = split_repeats(np.concatenate(held))
+        new, repeats = (dict(dealt(rows, bucket_of(rows, buckets))) for rows in (found[~repeat], found[repeat]))
+        columns = [pa.array(list(new), pa.int64())]
+        columns += [pa.array([packed(part.get(b, found[:0])) for b in new], pa.binary()) for part in (new, repeats)]
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "anchors", "repeats"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
             ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
             for chunk in texts.chunks(batch["text"]):
-                found, repeat = split_repeats(anchors(chunk, ids[chunk.first :], keys[chunk.first :]))
-                repeats = dict(dealt(found[repeat], buckets))
-                new = dict(dealt(found[~repeat], buckets))
-                rows = [(b, *(packed(np.sort(part.get(b, found[:0]), order=["doc", "at"])) for part in (new, repeats))) for b in new]
-                columns = zip(*rows, strict=True) if rows else [[]] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["bucket", "anchors", "repeats"])
+                held.append(anchors(chunk, ids[chunk.first :], keys[chunk.first :]))
+                count += len(held[-1])
+                if count >= DEALT_ANCHORS:
+                    yield deal(held)
+                    held, count = [], 0
+        if held:
+            yield deal(held)
 
     marks = docs.mapInArrow(find, "bucket long, anchors binary, repeats binary").groupBy("bucket")
-    marks = settled(marks.applyInPandas(compare_anchors, "doc_id long, text_key int, ranges binary, probes binary"), "anchors")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            columns = (batch[name].to_pylist() for name in ("doc_id", "text_key", "text", "probes"))
-            for number, key, text, probes in zip(*columns, strict=True):
-                rows.append(surroundings(number, key, text, np.frombuffer(b"".join(probes), PROBE)))
-            parts = list(dealt(np.concatenate(rows), buckets)) if rows else []
-            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in parts], pa.int64()), pa.array([p.tobytes() for _, p in parts], pa.binary())], ["bucket", "contexts"])
-
-    probes = marks.where("probes IS NOT NULL").groupBy("doc_id", "text_key").agg(F.collect_list("probes").alias("probes"))
-    contexts = docs.join(probes, ["doc_id", "text_key"]).mapInArrow(cut, "bucket long, contexts binary")
-    found = settled(contexts.groupBy("bucket").applyInPandas(compare_contexts, "doc_id long, text_key int, ranges binary"), "repeats")
+    marks = settled(marks.applyInPandas(lambda frame: compare_anchors(frame, shares), "share long, ranges binary, probes binary"), "anchors")
+
+    def cut(share: pa.Table, marks: pa.Table) -> pa.Table:
+        probes, rows = values_of(marks["probes"], OWNED_PROBE), [np.empty(0, CONTEXT)]
+        for number, key, text in zip(*(share[name].to_pylist() for name in ("doc_id", "text_key", "text")), strict=True):
+            if (number, key) in probes:
+                rows.append(surroundings(number, key, text, np.frombuffer(probes[number, key], PROBE)))
+        rows = np.concatenate(rows)
+        parts = list(dealt(rows, bucket_of(rows, buckets)))
+        return pa.table({"bucket": pa.array([b for b, _ in parts], pa.int64()), "contexts": pa.array([p.tobytes() for _, p in parts], pa.binary())})
+
+    probes = marks.where("probes IS NOT NULL").select("share", "probes").groupBy("share")
+    contexts = docs.groupBy("share").cogroup(probes).applyInArrow(cut, "bucket long, contexts binary").groupBy("bucket")
+    found = settled(contexts.applyInPandas(lambda frame: compare_contexts(frame, shares), "share long, ranges binary"), "repeats")
     return marks.where("ranges IS NOT NULL").drop("probes").unionByName(found)
 
 
@@ -341,24 +386,26 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     a character; the digest is of the exact bytes. A null or empty text stays empty, and rows
     without an id stay whole. Rows with one id are documents of their own, but none is earlier than another.
     """
-    rows = texts.documents(docs, id_col, text_col).withColumn("text_key", F.hash("text"))
-    found = repeated_ranges(rows).groupBy("doc_id", "text_key").agg(F.collect_list("ranges").alias("ranges"))
+    rows = texts.documents(docs, id_col, text_col)
+    total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    shares = 1 + total // BUCKET_BYTES
+    # The key depends on the id too, so that copies of one text are dealt to all shares.
+    rows = rows.withColumn("text_key", F.hash("text", "doc_id")).withColumn("share", F.pmod(F.col("text_key").cast("long"), F.lit(shares)))
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text, parts in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist(), strict=True):
-                data = text.encode()
-                gone = removed(len(data), parts or [])
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                out.append((len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
-            kinds = [pa.int64()] * 3 + [pa.string()] * 2
-            values = zip(*out, strict=True) if out else [[]] * 5
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(list(v), k) for v, k in zip(values, kinds, strict=True))], [c.split()[0] for c in columns.split(", ")])
-
-    return rows.join(found, ["doc_id", "text_key"], "left").mapInArrow(remove, columns)
+    def remove(share: pa.Table, found: pa.Table) -> pa.Table:
+        ranges, out = values_of(found["ranges"], OWNED_RANGE), []
+        for number, key, text in zip(*(share[name].to_pylist() for name in ("doc_id", "text_key", "text")), strict=True):
+            data = text.encode()
+            gone = removed(len(data), [ranges.get((number, key), b"")])
+            kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+            spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+            out.append((len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
+        kinds = [pa.int64()] * 3 + [pa.string()] * 2
+        values = zip(*out, strict=True) if out else [[]] * 5
+        return pa.table([share["doc_id"], *(pa.array(list(v), k) for v, k in zip(values, kinds, strict=True))], [c.split()[0] for c in columns.split(", ")])
+
+    return rows.groupBy("share").cogroup(repeated_ranges(rows, shares).groupBy("share")).applyInArrow(remove, columns)
 
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
