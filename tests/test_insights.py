@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import collect, duck, duck_rows, frame, rows, ts, write_table
 from townsquare.entities import ENTITIES, LIKE, LOCATION, MESSAGE, POST, USER
@@ -121,6 +122,14 @@ def test_influence_matches_a_dense_solution(spark, sf001):
     check_ranks(jobs.influence_rank(spark, sf001).collect(), dense([r.email for r in stored[USER].collect()], links))
 
 
+def test_influence_takes_few_steps(spark, sf001, monkeypatch):
+    """The rest of the series is estimated, so the terms needn't vanish first."""
+    steps, step = [], influence.step
+    monkeypatch.setattr(influence, "step", lambda *args: steps.append(1) or step(*args))
+    found = jobs.influence_rank(spark, sf001)
+    assert len(steps) <= 30 and abs(found.agg(F.sum("influence")).first()[0] - 1) < 1e-9
+
+
 def test_influence_of_rings_strangers_and_nobody(spark):
     """Made-up users: two who like only each other, which converges slowest, one they never meet, and one who is a dead end."""
     users = frame(spark, USER, [(e, T[0], "f", "l", "n", True) for e in "abcd"])
