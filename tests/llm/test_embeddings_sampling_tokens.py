@@ -3,8 +3,10 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -148,6 +150,26 @@ def test_token_files_match_the_library(spark, scratch):
     assert "PushedFilters: [In(doc_id" in some._jdf.queryExecution().toString()
 
 
+def test_pieces_of_texts_match_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, chance = Tokenizer.from_file(path), random.Random(4)
+    library.no_truncation(), library.no_padding()
+    # Made up for the test: texts of random characters, most of them at the borders of the split's classes.
+    odd = [*" \n\t'.,;-_²½ªµ×÷éßĠŁɏɐЖ҂҃ё漢ا😀", "\u0301", "\xa0", "\x00", "\x01", "\x1c", "\ue000", "'s", "'ll", "<|endoftext|>", "12", "river", "Über", "The"]
+    batch = ["".join(chance.choices(odd + [" "] * 12 + ["a", "stone"] * 4, k=chance.randrange(25))) for _ in range(6000)]
+    found = token_files.PieceTokenizer(Path(path).read_bytes()).encode(batch).to_pylist()
+    expected = [e.ids for e in library.encode_batch(batch, add_special_tokens=False)]
+    assert [text for text, a, b in zip(batch, found, expected, strict=True) if a != b] == []
+
+
+def test_words_are_tokenized_once_whatever_follows_them(monkeypatch):
+    tokenizer = token_files.PieceTokenizer(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_bytes())
+    given, encode = [], tokenizer.encode_pieces
+    monkeypatch.setattr(tokenizer, "encode_pieces", lambda pieces: given.extend(pieces.to_pylist()) or encode(pieces))
+    tokenizer.encode(["A river, a river. A river; a river", "a river! a river, a river"])
+    assert sorted(given) == sorted(["A", "a", " A", " a", " river", ",", ".", ";", "!"])
+
+
 def test_token_files_of_repeated_and_missing_ids_and_of_nothing(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(documents(spark, [(1, "b"), (None, "x"), (1, "a"), (1, "a"), (0, "c")]), path, f"{scratch}/some")

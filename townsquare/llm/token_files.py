@@ -7,6 +7,7 @@ small table tells where each file's tokens begin in the whole sequence.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import zlib
@@ -15,20 +16,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from townsquare.llm import texts
-from townsquare.llm.bpe import JOINED_SPACE, WHITE
+from townsquare.llm.bpe import JOINED_SPACE, WHITE, printable_bytes
 from townsquare.sources import fs
 
 #: The id that ends each document.
 END_ID = 0
-#: Entries of the word cache before it starts anew, which bounds a worker's memory.
-CACHE_WORDS = 1_000_000
-#: New words encoded as one line, and documents handled at once.
-LINE_WORDS, STEP_DOCUMENTS = 64, 256
+#: Words encoded as one line, and bytes of text handled at once; a longer document is handled alone.
+LINE_WORDS, STEP_BYTES = 64, 16 << 20
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -44,50 +45,83 @@ PARTS = "part int, n_documents long, n_tokens long, start long"
 
 #: A space that stands alone between other characters. The vocabulary's split always begins a new word there.
 LONE_SPACE = re.compile(rf"(?<![{WHITE}]) (?![{WHITE}]|\Z)")
+#: Latin and Cyrillic letters. The split also ends a word where a run of them meets another ASCII character.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u048a-\u052f"
+LETTERS_END = rf"^( ?[{LETTERS}]+)([^A-Za-z\x{{80}}-\x{{10ffff}}])"
+SPACED_LETTERS = rf"^ [{LETTERS}]+$"
+#: Control and private characters, one of which marks the cuts in texts that don't have it.
+MARKS = [*range(9), *range(0xE000, 0xF900), *range(0xF0000, 0x10FFFE)]
 
 
-class SpacedWords:
-    """The tokenizers library's ids of whole texts, with each distinct word given to the library once."""
+def lists(data: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(data))
+
+
+def joined(ids: pa.ListArray, groups: pa.ListArray, coded: pa.DictionaryArray) -> pa.ListArray:
+    """The ids of each group's pieces one after another; `coded` has the groups' pieces as numbers of `ids`."""
+    found = ids.take(coded.indices)
+    return pa.ListArray.from_arrays(found.offsets.take(groups.offsets), found.values)
+
+
+class PieceTokenizer:
+    """The tokenizers library's ids of whole texts, with each distinct piece of many texts given to the library once.
+
+    Texts are cut only where the vocabulary's split cuts them too, so the pieces' ids make up the text's.
+    """
 
     def __init__(self, blob: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.tokenizer = Tokenizer.from_str(blob.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, self.merger = (Tokenizer.from_str(blob.decode()) for _ in range(2))
+        for tokenizer in (self.tokenizer, self.merger):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        # Takes lines of words that are written in the vocabulary's characters for bytes.
+        self.merger.pre_tokenizer = CharDelimiterSplit("\n")
+        character = {byte: c for c, byte in printable_bytes().items()}
+        self.characters = "".join("\n" if byte == 0x0A else character[byte] for byte in range(256))
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.begins_word[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True  # a space
-        self.known: dict[str, bytes] = {}
-
-    def encoded(self, lines: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
-
-    def learn(self, words: set[str]) -> None:
-        """Encodes new words with the space before them: many at a time if they have no other white space."""
-        solid = [word for word in words if word.split() == [word]]
-        lines = ["".join(f" {word}" for word in solid[at : at + LINE_WORDS]) for at in range(0, len(solid), LINE_WORDS)]
-        data = b"".join(self.encoded(lines))
-        starts = (4 * np.flatnonzero(self.begins_word[np.frombuffer(data, "<i4")])).tolist()
-        self.known.update((word, data[a:b]) for word, a, b in zip(solid, starts, [*starts, len(data)][1:], strict=True))
-        others = list(words.difference(solid))
-        self.known.update(zip(others, self.encoded([f" {word}" for word in others]), strict=True))
-
-    def words(self, text: str) -> list[str]:
-        """A text's beginning, and what follows each space at which a new word begins."""
-        if any(token in text for token in self.special):
-            return [text]
-        return LONE_SPACE.split(text) if JOINED_SPACE.search(text) else text.split(" ")
+        self.begins_word[[number for token, number in vocabulary.items() if token.startswith(character[0x20])]] = True
 
-    def encode(self, batch: list[str]) -> list[np.ndarray]:
+    def has_special(self, pieces: pa.StringArray) -> pa.BooleanArray:
+        found = pa.array(np.zeros(len(pieces), bool))
+        for token in self.special:
+            found = pc.or_(found, pc.match_substring(pieces, token))
+        return found
+
+    def marked(self, text: str, mark: str) -> str:
+        """The text with a mark before each space at which a new word begins."""
+        if any(token in text for token in self.special):
+            return text
+        return LONE_SPACE.sub(f"{mark} ", text) if JOINED_SPACE.search(text) else text.replace(" ", f"{mark} ")
+
+    def merged(self, words: pa.StringArray) -> pa.ListArray:
+        """Ids of words that are a space and letters, many of them at a time."""
+        bounds = pa.array(np.append(np.arange(0, len(words), LINE_WORDS), len(words)).astype(np.int32))
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, words), "\n").to_pylist()
+        written = [codecs.charmap_decode(line.encode(), "strict", self.characters)[0] for line in lines]
+        encoded = self.merger.encode_batch_fast(written, add_special_tokens=False)
+        ids = np.concatenate([np.empty(0, np.int32), *(np.array(e.ids, np.int32) for e in encoded)])
+        return lists(ids, np.append(np.flatnonzero(self.begins_word[ids]), len(ids))[1:])
+
+    def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        letters = pc.and_not(pc.match_substring_regex(pieces, SPACED_LETTERS), self.has_special(pieces))
+        others = self.tokenizer.encode_batch_fast(pieces.filter(pc.invert(letters)).to_pylist(), add_special_tokens=False)
+        ids = pa.concat_arrays([self.merged(pieces.filter(letters)), pa.array([e.ids for e in others], pa.list_(pa.int32()))])
+        order = np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable")
+        return ids.take(pa.array(np.argsort(order)))
+
+    def encode(self, batch: list[str]) -> pa.ListArray:
         """Token ids of each text."""
-        parts = [self.words(text) for text in batch]
-        rest = [part[1:] for part in parts]
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        self.learn(set().union(*rest).difference(self.known))
-        heads = self.encoded([part[0] for part in parts])
-        return [np.frombuffer(head + b"".join(map(self.known.__getitem__, words)), "<i4") for head, words in zip(heads, rest)]
+        mark = next(c for c in map(chr, MARKS) if not any(c in text for text in batch))
+        texts_words = pc.split_pattern(pa.array([self.marked(text, mark) for text in batch], pa.string()), mark)
+        words = texts_words.values.dictionary_encode()
+        # Letters apart from the punctuation and line ends behind them are far fewer than both together.
+        cut = pc.replace_substring_regex(words.dictionary, LETTERS_END, rf"\1{mark}\2")
+        words_pieces = pc.split_pattern(pc.if_else(self.has_special(words.dictionary), words.dictionary, cut), mark)
+        pieces = words_pieces.values.dictionary_encode()
+        return joined(joined(self.encode_pieces(pieces.dictionary), words_pieces, pieces), texts_words, words)
 
 
 def write_tokens(
@@ -103,16 +137,19 @@ def write_tokens(
     blob = spark.sparkContext.broadcast(Path(vocabulary).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = texts.shared(blob.value, SpacedWords), TaskContext.get().partitionId(), 0
+        tokenizer, part, before = texts.shared(blob.value, PieceTokenizer), TaskContext.get().partitionId(), 0
         for whole in batches:
-            for at in range(0, len(whole), STEP_DOCUMENTS):
-                batch = whole.slice(at, STEP_DOCUMENTS)
-                ids = [np.append(found, np.int32(end_id)) for found in encoder.encode(batch["text"].to_pylist())]
-                lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-                ends = np.cumsum(lengths)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(np.concatenate(ids)))
-                columns = [batch["doc_id"], pa.array(np.full(len(ids), part, np.int32)), pa.array(before + ends - lengths), pa.array(lengths), lists]
-                before += int(ends[-1])
+            steps = np.cumsum(pc.binary_length(whole["text"]).to_numpy(), dtype=np.int64) // STEP_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(whole)]
+            for at, end in zip(cuts, cuts[1:]):
+                batch = whole.slice(at, end - at)
+                ids = tokenizer.encode(batch["text"].to_pylist())
+                ends = ids.offsets.to_numpy()[1:]
+                ended = lists(np.insert(ids.values.to_numpy(), ends, end_id), ends + np.arange(1, len(ends) + 1))
+                lengths = pc.list_value_length(ended).to_numpy().astype(np.int64)
+                starts = before + np.cumsum(lengths) - lengths
+                before += int(lengths.sum())
+                columns = [batch["doc_id"], pa.array(np.full(len(batch), part, np.int32)), pa.array(starts), pa.array(lengths), ended]
                 yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in TOKENS.split(", ")])
 
     # The hash deals rows that share one id to several files; it doesn't change the order of ids.
