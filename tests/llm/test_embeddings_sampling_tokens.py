@@ -155,7 +155,7 @@ def test_pieces_of_texts_match_the_library():
     library, chance = Tokenizer.from_file(path), random.Random(4)
     library.no_truncation(), library.no_padding()
     # Made up for the test: texts of random characters, most of them at the borders of the split's classes.
-    odd = [*" \n\t'.,;-_²½ªµ×÷éßĠŁɏɐЖ҂҃ё漢ا😀", "\u0301", "\xa0", "\x00", "\x01", "\x1c", "\ue000", "'s", "'ll", "<|endoftext|>", "12", "river", "Über", "The"]
+    odd = [*" \n\t'.,;-_²½ªµ×÷éßĠŁɏɐЖ҂ΆΩ϶אلًـ한҃ё漢ا😀", "\u0301", "\xa0", "\x00", "\x01", "\x1c", "\ue000", "'s", "'ll", "<|endoftext|>", "12", "river", "Über", "The"]
     batch = ["".join(chance.choices(odd + [" "] * 12 + ["a", "stone"] * 4, k=chance.randrange(25))) for _ in range(6000)]
     found = token_files.PieceTokenizer(Path(path).read_bytes()).encode(batch).to_pylist()
     expected = [e.ids for e in library.encode_batch(batch, add_special_tokens=False)]

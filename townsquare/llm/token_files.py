@@ -45,8 +45,12 @@ PARTS = "part int, n_documents long, n_tokens long, start long"
 
 #: A space that stands alone between other characters. The vocabulary's split always begins a new word there.
 LONE_SPACE = re.compile(rf"(?<![{WHITE}]) (?![{WHITE}]|\Z)")
-#: Latin and Cyrillic letters. The split also ends a word where a run of them meets another ASCII character.
-LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u048a-\u052f"
+#: Latin, Greek, Cyrillic, Hebrew, Arabic, Chinese and Korean letters.
+#: The split also ends a word where a run of them meets another ASCII character.
+LETTERS = (
+    "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u048a-\u052f"
+    "\u038e-\u03a1\u03a3-\u03f5\u0388-\u038a\u0386\u038c\u05d0-\u05ea\u0620-\u064a\u4e00-\u9fa5\uac00-\ud7a3"
+)
 LETTERS_END = rf"^( ?[{LETTERS}]+)([^A-Za-z\x{{80}}-\x{{10ffff}}])"
 SPACED_LETTERS = rf"^ [{LETTERS}]+$"
 #: Control and private characters, one of which marks the cuts in texts that don't have it.
